@@ -23,3 +23,17 @@ def safe_ratio(num: Column | str, den: Column | str, default: float = 1.0) -> Co
     d = F.col(den) if isinstance(den, str) else den
     r = F.try_divide(n.cast("double"), d.cast("double"))
     return F.when(is_finite(r), r).otherwise(F.lit(default))
+
+
+def ieee_divide(num: Column | str, den: Column | str) -> Column:
+    """``num / den`` with IEEE results for a zero divisor (signed infinity, or NaN
+    for ``0/0``) instead of an ANSI error; null when either side is null."""
+    n = (F.col(num) if isinstance(num, str) else num).cast("double")
+    d = (F.col(den) if isinstance(den, str) else den).cast("double")
+    return (
+        F.when(n.isNull() | d.isNull(), F.lit(None).cast("double"))
+        .when(d != 0, n / d)
+        .when(n > 0, F.lit(float("inf")))
+        .when(n < 0, F.lit(float("-inf")))
+        .otherwise(F.lit(float("nan")))
+    )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from marketbars.config import IngestConfig
 from marketbars.functions.parse import nan_to_null, parse_bar_date
-from marketbars.functions.ratios import safe_ratio
+from marketbars.functions.ratios import ieee_divide, safe_ratio
 from marketbars.functions.text import normalize_symbol
 from marketbars.functions.versions import pick_max
 
@@ -244,8 +244,9 @@ def adjustment_factor_steps(ingested: DataFrame, threshold: float = 0.001) -> Da
         F.lag("adjustment_factor").over(w).alias("prev_factor"),
         F.col("adjustment_factor").alias("factor"),
     )
-    change = F.abs(F.try_divide(F.col("factor"), F.col("prev_factor")) - 1.0)
-    return df.where(change > threshold).select(
+    # IEEE division: a step from or to a zero factor is infinite, so it is reported.
+    change = F.abs(ieee_divide("factor", "prev_factor") - 1.0)
+    return df.where(~F.isnan(change) & (change > threshold)).select(
         "symbol", "date", "prev_date", "prev_factor", "factor",
-        (F.try_divide(F.col("prev_factor"), F.col("factor")) - 1.0).alias("step"),
+        (ieee_divide("prev_factor", "factor") - 1.0).alias("step"),
     )

@@ -197,7 +197,12 @@ def regime_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 def market_regime_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every feature row annotated with its date's regime."""
     features = load_features(spark, tables_dir)
-    return apply_regime(features, load_regime(spark, tables_dir))
+    df = apply_regime(features, load_regime(spark, tables_dir))
+    lead = [
+        "symbol", "date", "adj_close", "sma200", "sma50", "regime_known", "regime_on",
+        "benchmark_adj_close", "benchmark_sma200", "regime_benchmark_symbol",
+    ]
+    return df.select(*lead, *[c for c in df.columns if c not in lead])
 
 
 def regime_report(spark: SparkSession, tables_dir: str) -> DataFrame:
