@@ -97,8 +97,12 @@ def ingest_bars(bars: DataFrame, requests: DataFrame, cfg: IngestConfig | None =
     One row per kept trade row, re-pulls and copies included. ``keep_order``
     adds ``run_id``, ``file_name`` and ``row_no`` (the arrival order).
     """
+    return ingest_typed(typed_feed_rows(bars, requests), cfg, keep_order)
+
+
+def ingest_typed(typed: DataFrame, cfg: IngestConfig | None = None, keep_order: bool = False) -> DataFrame:
+    """:func:`ingest_bars` from already typed rows (see :func:`typed_feed_rows`)."""
     cfg = cfg or IngestConfig()
-    typed = typed_feed_rows(bars, requests)
     trades = kept_rows(typed, cfg.trades_feed)
     adj = adjusted_closes(typed, cfg)
     joined = trades.join(adj, ["symbol", "date", "run_id"], "left")

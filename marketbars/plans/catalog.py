@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketbars.plans import feed_jobs as FJ
 from marketbars.plans import panel_jobs as PJ
+from marketbars.plans import storage_jobs as WJ
+from marketbars.plans import stream_jobs as TJ
 from marketbars.plans import strategy_jobs as SJ
 from marketbars.plans import universe_jobs as UJ
 
@@ -78,6 +80,14 @@ JOBS: dict[str, Job] = {
     "equity_curve": SJ.equity_curve,
     "curve_metrics": SJ.curve_metrics,
     "trade_metrics": SJ.trade_metrics,
+    # written layers and streams
+    "append_partitioned_layer": WJ.append_partitioned_layer,
+    "replace_partitions": WJ.replace_feature_partitions,
+    "incremental_indicator_refresh": WJ.incremental_indicator_refresh,
+    "universe_snapshot": WJ.universe_snapshot,
+    "daily_bar_chain": WJ.daily_bar_chain,
+    "stream_latest_bars": TJ.stream_latest_bars,
+    "stream_run_counts": TJ.stream_run_counts,
 }
 
 KEYS: dict[str, list[str]] = {
@@ -140,4 +150,12 @@ KEYS: dict[str, list[str]] = {
     "equity_curve": ["date"],
     "curve_metrics": [],
     "trade_metrics": [],
+    "append_partitioned_layer": ["symbol", "year", "month"],
+    "replace_partitions": ["symbol"],
+    "incremental_indicator_refresh": ["symbol", "date"],
+    "universe_snapshot": ["section", "ticker"],
+    "daily_bar_chain": ["symbol", "date"],
+    "stream_latest_bars": ["symbol", "date"],
+    "stream_run_counts": ["run_id", "what_to_show"],
+    "restart_ingest_after_stop": ["row_id"],
 }
