@@ -77,7 +77,9 @@ def first_exit(fills: DataFrame, sessions: DataFrame, cfg: StrategyConfig | None
     first = hits.groupBy("symbol", "signal_date").agg(
         F.min(F.struct("s", "code", "date", "next_date", "next_open")).alias("_x")
     )
-    reason = F.element_at(F.array(*[F.lit(r) for r in EXIT_REASONS]), F.col("_x.code"))
+    reason = F.lit(None).cast("string")
+    for i, name in enumerate(EXIT_REASONS, start=1):
+        reason = F.when(F.col("_x.code") == i, F.lit(name)).otherwise(reason)
     return filled.select("symbol", "signal_date").join(first, ["symbol", "signal_date"], "left").select(
         "symbol",
         "signal_date",
