@@ -21,6 +21,7 @@ JOBS: dict[str, Job] = {
     "resolve_universe": UJ.resolve_universe,
     "universe_summary": UJ.universe_summary,
     "universe_ingest_coverage": UJ.universe_ingest_coverage,
+    "unreadable_ticker_files": UJ.unreadable_ticker_files,
     # ingestion and cleaning
     "ingest_daily_bars": FJ.ingest_daily_bars,
     "bar_quarantine": FJ.bar_quarantine,
@@ -95,6 +96,7 @@ KEYS: dict[str, list[str]] = {
     "resolve_universe": ["ticker"],
     "universe_summary": [],
     "universe_ingest_coverage": ["symbol"],
+    "unreadable_ticker_files": ["file_name"],
     "ingest_daily_bars": ["row_id"],
     "bar_quarantine": ["row_id"],
     "ingest_run_report": ["run_id", "symbol"],

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-import math
-
+import numpy as np
 import pandas as pd
 
 
@@ -17,47 +16,37 @@ def _normalize(pdf: pd.DataFrame) -> pd.DataFrame:
             sample = s.dropna()
             if len(sample) and hasattr(sample.iloc[0], "isoformat") and not isinstance(sample.iloc[0], str):
                 out[c] = pd.to_datetime(s)
+        if pd.api.types.is_datetime64_any_dtype(out[c]):
+            out[c] = out[c].astype("datetime64[us]")
     return out
 
 
 def frames_match(actual: pd.DataFrame, expected: pd.DataFrame, key: list[str], tol: float = 1e-9) -> list[str]:
     """Differences between two frames as readable lines (empty when they match)."""
-    problems = []
     if list(actual.columns) != list(expected.columns):
         return [f"columns differ: {list(actual.columns)} vs {list(expected.columns)}"]
     a = _normalize(actual)
     e = _normalize(expected)
+    problems = []
     if len(a) != len(e):
         problems.append(f"row counts differ: {len(a)} vs {len(e)}")
     sort_cols = key or list(a.columns)
     a = a.sort_values(sort_cols, kind="mergesort").reset_index(drop=True)
     e = e.sort_values(sort_cols, kind="mergesort").reset_index(drop=True)
     n = min(len(a), len(e))
+    a, e = a.iloc[:n], e.iloc[:n]
     for c in a.columns:
-        for i in range(n):
-            x, y = a.at[i, c], e.at[i, c]
-            if _missing(x) and _missing(y):
-                continue
-            if _missing(x) != _missing(y):
-                problems.append(f"row {i} col {c}: {x!r} vs {y!r}")
-            elif isinstance(x, float) or isinstance(y, float):
-                if not math.isclose(float(x), float(y), rel_tol=tol, abs_tol=tol):
-                    problems.append(f"row {i} col {c}: {x!r} vs {y!r}")
-            elif pd.Timestamp(x) != pd.Timestamp(y) if _is_time(x) else x != y:
-                problems.append(f"row {i} col {c}: {x!r} vs {y!r}")
-            if len(problems) > 20:
-                return problems
+        x, y = a[c], e[c]
+        both_missing = x.isna().to_numpy() & y.isna().to_numpy()
+        if pd.api.types.is_float_dtype(x) or pd.api.types.is_float_dtype(y):
+            xv = pd.to_numeric(x, errors="coerce").to_numpy(dtype=float)
+            yv = pd.to_numeric(y, errors="coerce").to_numpy(dtype=float)
+            same = np.isclose(xv, yv, rtol=tol, atol=tol) | (np.isinf(xv) & np.isinf(yv) & (np.sign(xv) == np.sign(yv)))
+        else:
+            same = (x.astype(object).to_numpy() == y.astype(object).to_numpy())
+        bad = ~(same | both_missing)
+        for i in np.flatnonzero(bad)[:5]:
+            problems.append(f"row {i} col {c}: {x.iloc[i]!r} vs {y.iloc[i]!r}")
+        if len(problems) > 20:
+            break
     return problems
-
-
-def _missing(v) -> bool:
-    if v is None:
-        return True
-    try:
-        return bool(pd.isna(v))
-    except (TypeError, ValueError):
-        return False
-
-
-def _is_time(v) -> bool:
-    return hasattr(v, "isoformat") and not isinstance(v, str)
