@@ -46,9 +46,14 @@ RUN_COUNTS_SCHEMA = T.StructType(
 def read_landed_stream(
     spark: SparkSession, folder: str, file_glob: str = "*.parquet", max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Landed Parquet bar files in ``folder`` whose names match ``file_glob``, as a
-    stream with the declared schema. New files are picked up as they land."""
-    reader = spark.readStream.schema(FEED_BARS).option("pathGlobFilter", file_glob)
+    """Landed Parquet bar files below ``folder`` (at any depth) whose names match
+    ``file_glob``, as a stream with the declared schema. New files are picked up
+    as they land."""
+    reader = (
+        spark.readStream.schema(FEED_BARS)
+        .option("pathGlobFilter", file_glob)
+        .option("recursiveFileLookup", "true")
+    )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
