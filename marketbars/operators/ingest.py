@@ -82,15 +82,6 @@ def kept_rows(typed: DataFrame, feed: str | None = None) -> DataFrame:
     return kept
 
 
-def adjusted_closes(typed: DataFrame, cfg: IngestConfig) -> DataFrame:
-    """One adjusted close per ``(symbol, date, run_id)``: the latest pull, then the last
-    read. Repeated adjusted dates collapse here, before the join, so they cannot
-    multiply trade rows."""
-    adj = kept_rows(typed, cfg.adjusted_feed)
-    order = [F.col("pulled_at_utc").isNotNull(), F.col("pulled_at_utc"), F.col("file_name"), F.col("row_no"), F.col("row_id")]
-    return pick_max(adj, ["symbol", "date", "run_id"], order, ["close"]).withColumnRenamed("close", "adjusted_close")
-
-
 def ingest_bars(bars: DataFrame, requests: DataFrame, cfg: IngestConfig | None = None, keep_order: bool = False) -> DataFrame:
     """Typed trade bars with adjusted close, factor, method and provenance.
 
@@ -101,19 +92,32 @@ def ingest_bars(bars: DataFrame, requests: DataFrame, cfg: IngestConfig | None =
 
 
 def ingest_typed(typed: DataFrame, cfg: IngestConfig | None = None, keep_order: bool = False) -> DataFrame:
-    """:func:`ingest_bars` from already typed rows (see :func:`typed_feed_rows`)."""
+    """:func:`ingest_bars` from already typed rows (see :func:`typed_feed_rows`).
+
+    Both feeds are shuffled once by ``(symbol, run_id)``, which also spreads a
+    symbol requested in every run over many tasks. Within that partition a
+    same-date range frame finds the adjusted close (latest pull, then last read;
+    repeated adjusted dates collapse there and cannot multiply trade rows), and
+    a whole-partition frame tells whether any trade date of the run matched.
+    One scan and one exchange, no join.
+    """
     cfg = cfg or IngestConfig()
-    trades = kept_rows(typed, cfg.trades_feed)
-    adj = adjusted_closes(typed, cfg)
-    joined = trades.join(adj, ["symbol", "date", "run_id"], "left")
-    matched_any = F.bool_or(F.col("adjusted_close").isNotNull()).over(Window.partitionBy("symbol", "run_id"))
-    adj_close = F.coalesce(F.col("adjusted_close"), F.col("close"))
-    out = joined.select(
-        "*",
-        adj_close.alias("adj_close"),
-        F.when(matched_any, F.lit(cfg.adjusted_method)).otherwise(F.lit("none")).alias("adjustment_method"),
-    ).withColumns(
+    kept = kept_rows(typed).where(F.col("what_to_show").isin(cfg.trades_feed, cfg.adjusted_feed))
+    is_adj = F.col("what_to_show") == cfg.adjusted_feed
+    w = Window.partitionBy("symbol", "run_id").orderBy("date")
+    same_date = w.rangeBetween(Window.currentRow, Window.currentRow)
+    whole_run = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    order = F.struct(
+        F.col("pulled_at_utc").isNotNull(), F.col("pulled_at_utc"), F.col("file_name"), F.col("row_no"), F.col("row_id")
+    )
+    with_adj = kept.withColumn(
+        "adjusted_close", F.max_by(F.when(is_adj, F.col("close")), F.when(is_adj, order)).over(same_date)
+    )
+    matched = F.bool_or(F.when(~is_adj, F.col("adjusted_close").isNotNull())).over(whole_run)
+    out = with_adj.withColumn("_matched_any", matched).where(~is_adj)
+    out = out.withColumn("adj_close", F.coalesce(F.col("adjusted_close"), F.col("close"))).withColumns(
         {
+            "adjustment_method": F.when(F.col("_matched_any"), F.lit(cfg.adjusted_method)).otherwise(F.lit("none")),
             "adjustment_factor": safe_ratio("adj_close", "close"),
             "what_to_show": F.lit(cfg.trades_feed),
             "source": F.lit(cfg.source),

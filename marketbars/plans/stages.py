@@ -148,7 +148,7 @@ def ingest_stage(
     require_columns(requests, FEED_REQUESTS.fieldNames(), "feed requests")
     run = new_run_id(run_id)
     checkpoint_root(spark)
-    # Typed rows feed four writes; compute them once.
+    # Typed rows feed four writes and a report; compute them once.
     typed = I.typed_feed_rows(bars, requests).checkpoint(eager=True)
     parts = list(layout.partition_cols)
     raw = I.kept_rows(typed, cfg.trades_feed).drop("drop_reason", "landed_pulled_at_utc")
