@@ -378,3 +378,59 @@ def signal_stage(spark: SparkSession, layout: Layout, symbols=None, cfg: Strateg
     trend = _only(spark.read.parquet(layout.trend), wanted)
     df = entry_flags(setup_flags(trend, cfg), cfg)
     return rate_of_change(df, cfg.roc_period)
+
+
+# -- universe ----------------------------------------------------------------
+
+def resolve_universe_files(
+    spark: SparkSession,
+    tickers_file: str,
+    include_file: str | None = None,
+    exclude_file: str | None = None,
+) -> DataFrame:
+    """Resolve the universe from list files on storage: ``ticker`` and ``status``.
+
+    Raises when a named file is missing or has an unknown format.
+    """
+    from marketbars.operators.universe import resolve_universe
+    from marketbars.sources.ticker_lists import read_list_files
+
+    files = {"base": [tickers_file]}
+    if include_file:
+        files["include"] = [include_file]
+    if exclude_file:
+        files["exclude"] = [exclude_file]
+    return resolve_universe(read_list_files(spark, files))
+
+
+def universe_stage(spark: SparkSession, config: dict, base_dir: str | None = None) -> tuple[DataFrame, str | None]:
+    """Resolve the universe named by a ``universe`` config mapping
+    (``tickers_file``, optional ``include_file``, ``exclude_file`` and
+    ``resolved_output_file``) and write a snapshot when an output is named.
+
+    Relative paths resolve against ``base_dir``. Returns the statuses and the
+    snapshot folder.
+    """
+    from marketbars.plans.storage_jobs import write_universe_snapshot
+    from marketbars.sources.ticker_lists import read_list_files
+
+    if not config.get("tickers_file"):
+        raise ValueError("the universe config needs tickers_file")
+
+    def resolve(path):
+        if not path:
+            return None
+        return path if base_dir is None or "://" in path or path.startswith("/") else f"{base_dir.rstrip('/')}/{path}"
+
+    files = {"base": [resolve(config["tickers_file"])]}
+    for role, key in (("include", "include_file"), ("exclude", "exclude_file")):
+        if config.get(key):
+            files[role] = [resolve(config[key])]
+    lines = read_list_files(spark, files)
+    from marketbars.operators.universe import resolve_universe
+
+    statuses = resolve_universe(lines)
+    out = resolve(config.get("resolved_output_file"))
+    if out:
+        write_universe_snapshot(spark, lines, out)
+    return statuses, out
