@@ -158,3 +158,16 @@ def trade_metrics(trades: DataFrame, sessions: DataFrame, sessions_per_year: int
         F.col("mean_sessions_held").cast("double"),
         F.try_divide(F.col("closed_trades").cast("double"), n_sessions / F.lit(float(sessions_per_year))).alias("trades_per_year"),
     )
+
+
+def outcomes_by_reason(trades: DataFrame) -> DataFrame:
+    """Per exit reason of closed trades: ``trades``, ``win_rate``, ``mean_net_return``
+    and ``mean_sessions_held``. One small aggregate; partial aggregation runs map-side."""
+    closed = trades.where(F.col("status") == "closed")
+    r = F.col("net_return")
+    return closed.groupBy("exit_reason").agg(
+        F.count(F.lit(1)).alias("trades"),
+        (F.count_if(r > 0) / F.count(F.lit(1))).alias("win_rate"),
+        F.avg(r).alias("mean_net_return"),
+        F.avg("sessions_held").cast("double").alias("mean_sessions_held"),
+    )

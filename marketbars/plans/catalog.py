@@ -81,6 +81,7 @@ JOBS: dict[str, Job] = {
     "equity_curve": SJ.equity_curve,
     "curve_metrics": SJ.curve_metrics,
     "trade_metrics": SJ.trade_metrics,
+    "signal_outcomes_by_reason": SJ.signal_outcomes_by_reason,
     # written layers and streams
     "append_partitioned_layer": WJ.append_partitioned_layer,
     "replace_partitions": WJ.replace_feature_partitions,
@@ -152,6 +153,7 @@ KEYS: dict[str, list[str]] = {
     "equity_curve": ["date"],
     "curve_metrics": [],
     "trade_metrics": [],
+    "signal_outcomes_by_reason": ["exit_reason"],
     "append_partitioned_layer": ["symbol", "year", "month"],
     "replace_partitions": ["symbol"],
     "incremental_indicator_refresh": ["symbol", "date"],

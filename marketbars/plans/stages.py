@@ -21,6 +21,7 @@ from marketbars.functions.text import normalize_symbol
 from marketbars.functions.versions import nulls_lose, pick_max
 from marketbars.operators import ingest as I
 from marketbars.operators import quality as Q
+from marketbars.operators import universe as U
 from marketbars.operators.indicators import FEATURE_COLUMNS, feature_layer, indicator_summary
 from marketbars.operators.panel import current_panel
 from marketbars.operators.signals import apply_regime, entry_flags, rate_of_change, regime_table, setup_flags, trend_flags
@@ -28,6 +29,7 @@ from marketbars.session import checkpoint_root
 from marketbars.sources.layers import append_layer, layer_exists, read_layer, replace_partitions, with_date_parts
 from marketbars.sources.reports import new_run_id, utc_now_iso, write_report
 from marketbars.sources.tables import FEED_BARS, FEED_REQUESTS, PANEL_BARS, require_columns
+from marketbars.sources.ticker_lists import read_list_files
 
 log = logging.getLogger(__name__)
 
@@ -392,15 +394,44 @@ def resolve_universe_files(
 
     Raises when a named file is missing or has an unknown format.
     """
-    from marketbars.operators.universe import resolve_universe
-    from marketbars.sources.ticker_lists import read_list_files
-
     files = {"base": [tickers_file]}
     if include_file:
         files["include"] = [include_file]
     if exclude_file:
         files["exclude"] = [exclude_file]
-    return resolve_universe(read_list_files(spark, files))
+    return U.resolve_universe(read_list_files(spark, files))
+
+
+def write_universe_snapshot(spark: SparkSession, lines: DataFrame, folder: str) -> DataFrame:
+    """Write ticker, reject and metadata sections as CSV under ``folder`` and return the
+    ticker and reject sections read back.
+
+    ``folder`` must not exist yet: a snapshot is never written over another one.
+    """
+    statuses = U.resolve_universe(lines)
+    sections = U.snapshot_sections(statuses)
+    sections.write.mode("errorifexists").option("header", True).partitionBy("section").csv(f"{folder}/sections")
+    summary = U.universe_summary(lines)
+    files = lines.groupBy("file_name").agg(F.first("list_role").alias("list_role"))
+    metadata = (
+        summary.select(F.lit(utc_now_iso()).alias("resolved_at_utc"), "*")
+        .select(
+            F.explode(
+                F.array(
+                    *[
+                        F.struct(F.lit(c).alias("key"), F.col(c).cast("string").alias("value"))
+                        for c in ["resolved_at_utc", "valid_tickers", "rejected_tickers", "excluded_tickers",
+                                  "duplicate_entries", "candidate_files", "exclude_files"]
+                    ]
+                )
+            ).alias("kv")
+        )
+        .select("kv.key", "kv.value")
+        .unionByName(files.select(F.concat(F.lit("file:"), F.col("list_role")).alias("key"), F.col("file_name").alias("value")))
+    )
+    metadata.coalesce(1).write.mode("errorifexists").option("header", True).csv(f"{folder}/metadata")
+    back = spark.read.schema("ticker string, ordinal bigint, section string").option("header", True).csv(f"{folder}/sections")
+    return back.select("section", "ticker", "ordinal")
 
 
 def universe_stage(spark: SparkSession, config: dict, base_dir: str | None = None) -> tuple[DataFrame, str | None]:
@@ -408,12 +439,10 @@ def universe_stage(spark: SparkSession, config: dict, base_dir: str | None = Non
     (``tickers_file``, optional ``include_file``, ``exclude_file`` and
     ``resolved_output_file``) and write a snapshot when an output is named.
 
-    Relative paths resolve against ``base_dir``. Returns the statuses and the
-    snapshot folder.
+    Relative paths resolve against ``base_dir``. Each run writes its snapshot to
+    a new ``<resolved_output_file>/<run_id>`` folder, so earlier snapshots stay
+    readable. Returns the statuses and the snapshot folder.
     """
-    from marketbars.plans.storage_jobs import write_universe_snapshot
-    from marketbars.sources.ticker_lists import read_list_files
-
     if not config.get("tickers_file"):
         raise ValueError("the universe config needs tickers_file")
 
@@ -427,10 +456,9 @@ def universe_stage(spark: SparkSession, config: dict, base_dir: str | None = Non
         if config.get(key):
             files[role] = [resolve(config[key])]
     lines = read_list_files(spark, files)
-    from marketbars.operators.universe import resolve_universe
-
-    statuses = resolve_universe(lines)
+    statuses = U.resolve_universe(lines)
     out = resolve(config.get("resolved_output_file"))
     if out:
+        out = f"{out.rstrip('/')}/{new_run_id()}"
         write_universe_snapshot(spark, lines, out)
     return statuses, out

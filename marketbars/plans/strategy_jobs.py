@@ -18,7 +18,9 @@ from marketbars.operators import portfolio as PF
 from marketbars.operators import trades as TR
 from marketbars.operators.signals import rank_candidates as rank_top
 from marketbars.plans.panel_jobs import load_regime, load_signals
-from marketbars.session import checkpoint_root
+from marketbars.session import checkpoint_root, run_folder
+from marketbars.sources.layers import append_layer, read_layer
+from marketbars.sources.reports import new_run_id
 
 SIGNAL_COLUMNS = [
     "symbol", "date", "open", "close", "adj_close", "is_missing_bar", "ema20", "rsi14",
@@ -70,9 +72,26 @@ def apply_costs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_strategy(spark, tables_dir).costs
 
 
-def trade_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per selected signal with its outcome and status."""
-    return run_strategy(spark, tables_dir).trades
+def write_trade_log(trades: DataFrame, table: str, run_id: str | None = None) -> DataFrame:
+    """Append one run of the trade log to ``table`` as its own ``run_id`` partition and
+    return that run's rows read back. Earlier runs stay in the table untouched."""
+    run = new_run_id(run_id)
+    append_layer(trades.withColumn("run_id", F.lit(run)), table, ["run_id"])
+    stored = read_layer(trades.sparkSession, table, trades.schema, ["run_id"])
+    return stored.where(F.col("run_id") == run).drop("run_id")
+
+
+def trade_log(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
+    """One row per selected signal with its outcome and status, written to the trade
+    log table (``table``, by default a new folder below the shared checkpoint folder)."""
+    path = table or f"{run_folder(spark, 'trade_log')}/trades"
+    return write_trade_log(run_strategy(spark, tables_dir).trades, path)
+
+
+def signal_outcomes_by_reason(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Closed trades per exit reason: count, win rate, mean net return and mean
+    sessions held, to tune the stop, the target and the time limit."""
+    return PF.outcomes_by_reason(run_strategy(spark, tables_dir).trades)
 
 
 def holdings(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -24,7 +24,8 @@ def write_report(report: DataFrame, reports_dir: str, run_id: str, name: str) ->
     """Write a small report as JSON under ``<reports_dir>/<run_id>/<name>``.
 
     Reports hold one row or one row per symbol, so a single file is written.
+    An existing report is never replaced: reusing a run id fails instead.
     """
     path = f"{reports_dir.rstrip('/')}/{run_id}/{name}"
-    report.coalesce(1).write.mode("overwrite").json(path)
+    report.coalesce(1).write.mode("errorifexists").json(path)
     return path

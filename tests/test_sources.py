@@ -7,7 +7,7 @@ import tempfile
 
 import pytest
 
-from marketbars.plans.stages import resolve_universe_files, universe_stage
+from marketbars.plans.stages import resolve_universe_files, universe_stage, write_universe_snapshot
 from marketbars.sources.feeds import read_landed_bars
 from marketbars.sources.tables import FEED_BARS
 
@@ -56,3 +56,18 @@ def test_landed_csv_extract_reads_with_declared_schema(spark):
     write(os.path.join(d, "run=1"), "spy.csv", header + "\n" + row + "\n")
     df = read_landed_bars(spark, d, "csv")
     assert df.schema == FEED_BARS and df.first()["volume"] == 100
+
+
+def test_universe_snapshots_never_replace_each_other(spark):
+    d = tempfile.mkdtemp(prefix="marketbars-lists-")
+    write(d, "u.csv", "ticker\nAAPL\n")
+    config = {"tickers_file": "u.csv", "resolved_output_file": "snap"}
+    _, first = universe_stage(spark, config, base_dir=d)
+    _, second = universe_stage(spark, config, base_dir=d)
+    assert first != second and os.path.isdir(f"{first}/sections") and os.path.isdir(f"{second}/sections")
+    lines = spark.createDataFrame(
+        [(1, "u.csv", "csv", "base", 1, "ticker"), (2, "u.csv", "csv", "base", 2, "AAPL")],
+        "line_id bigint, file_name string, file_format string, list_role string, line_no int, line string",
+    )
+    with pytest.raises(Exception):
+        write_universe_snapshot(spark, lines, first)

@@ -114,3 +114,47 @@ def test_trade_log_statuses_on_landed_panel(spark, tables_dir):
         else:
             assert r["status"] == "closed" and r["net_return"] is not None
     assert run.candidates.groupBy("date").count().agg(F.max("count")).first()[0] <= run.cfg.max_new_signals
+
+
+TRADES_DDL = (
+    "symbol string, signal_date date, entry_date date, entry_price double, exit_date date, exit_price double, "
+    "exit_reason string, sessions_held int, net_return double, status string"
+)
+
+
+def made_up_trades(spark):
+    d = D0
+    return spark.createDataFrame(
+        [
+            ("AAA", d, d, 10.0, d, 9.0, "stop", 3, -0.1, "closed"),
+            ("BBB", d, d, 10.0, d, 9.5, "stop", 5, -0.05, "closed"),
+            ("CCC", d, d, 10.0, d, 11.0, "ema", 4, 0.1, "closed"),
+            ("DDD", d, d, 10.0, d, 10.0, "ema", 2, 0.0, "closed"),
+            ("EEE", d, d, 10.0, d, 12.0, "time", 20, 0.2, "closed"),
+            # An open trade (rule fired, no later bar) and an unfilled signal are left out.
+            ("FFF", d, d, 10.0, None, None, "time", 20, None, "open"),
+            ("GGG", d, None, None, None, None, None, None, None, "unfilled"),
+        ],
+        TRADES_DDL,
+    )
+
+
+def test_outcomes_by_reason_counts_closed_trades_only(spark):
+    got = {r["exit_reason"]: r.asDict() for r in PF.outcomes_by_reason(made_up_trades(spark)).collect()}
+    assert set(got) == {"stop", "ema", "time"}
+    assert got["stop"]["trades"] == 2 and got["stop"]["win_rate"] == 0.0
+    assert got["stop"]["mean_net_return"] == pytest.approx(-0.075)
+    assert got["stop"]["mean_sessions_held"] == pytest.approx(4.0)
+    assert got["ema"]["trades"] == 2 and got["ema"]["win_rate"] == 0.5
+    assert got["time"]["trades"] == 1 and got["time"]["mean_net_return"] == pytest.approx(0.2)
+
+
+def test_trade_log_table_keeps_earlier_runs(spark, tmp_path):
+    table = str(tmp_path / "trades")
+    trades = made_up_trades(spark)
+    first = SJ.write_trade_log(trades, table, run_id="r1")
+    second = SJ.write_trade_log(trades.where("status = 'closed'"), table, run_id="r2")
+    assert first.count() == 7 and second.count() == 5
+    assert sorted(first.columns) == sorted(trades.columns)
+    stored = spark.read.parquet(table)
+    assert {r["run_id"]: r["count"] for r in stored.groupBy("run_id").count().collect()} == {"r1": 7, "r2": 5}
