@@ -88,6 +88,7 @@ JOBS: dict[str, Job] = {
     "incremental_indicator_refresh": WJ.incremental_indicator_refresh,
     "universe_snapshot": WJ.universe_snapshot,
     "daily_bar_chain": WJ.daily_bar_chain,
+    "ingest_commit_log": WJ.ingest_commit_log,
     "stream_latest_bars": TJ.stream_latest_bars,
     "stream_run_counts": TJ.stream_run_counts,
 }
@@ -159,6 +160,7 @@ KEYS: dict[str, list[str]] = {
     "incremental_indicator_refresh": ["symbol", "date"],
     "universe_snapshot": ["section", "ticker"],
     "daily_bar_chain": ["symbol", "date"],
+    "ingest_commit_log": ["run_id"],
     "stream_latest_bars": ["symbol", "date"],
     "stream_run_counts": ["run_id", "what_to_show"],
     "restart_ingest_after_stop": ["row_id"],

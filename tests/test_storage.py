@@ -114,3 +114,27 @@ def test_stages_write_layers_and_reports(spark, small_tables_dir):
 def test_empty_cleaning_input_warns(spark):
     result = S.normalize_stage(spark, S.Layout(scratch()), ["AAA"])
     assert result.warnings == ["empty input"]
+
+
+def test_commit_log_has_one_commit_per_run_and_all_rows(spark, small_tables_dir):
+    from marketbars.plans.feed_jobs import ingest_daily_bars
+    from marketbars.sources.tables import read_table
+
+    log = WJ.ingest_commit_log(spark, small_tables_dir).collect()
+    runs = {r.run_id for r in read_table(spark, small_tables_dir, "feed_requests").select("run_id").distinct().collect()}
+    assert {r.run_id for r in log} == runs
+    assert all(r.commits == 1 and r.committed_at is not None for r in log)
+    assert sum(r.rows for r in log) == ingest_daily_bars(spark, small_tables_dir).count()
+
+
+def test_restart_adds_no_second_commit(spark, small_tables_dir):
+    from marketbars.sources.tables import read_table
+
+    layer = scratch()
+    bars = read_table(spark, small_tables_dir, "feed_bars")
+    requests = read_table(spark, small_tables_dir, "feed_requests")
+    first = WJ.ingest_runs(spark, bars, requests, layer, max_runs=1)
+    rest = WJ.ingest_runs(spark, bars, requests, layer)
+    again = WJ.ingest_runs(spark, bars, requests, layer)
+    assert len(first) == 1 and first[0] not in rest and again == []
+    assert all(r.commits == 1 for r in WJ.commit_log(spark, layer).collect())
