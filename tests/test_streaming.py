@@ -11,9 +11,10 @@ from marketbars.sources.tables import read_table
 from marketbars.streaming import feeds as SF
 
 
-def land(spark, bars, folder, parts):
-    """Land the feed as ``parts`` files, one per hash bucket of the row key."""
-    for i in range(parts):
+def land(spark, bars, folder, parts, only=None):
+    """Land the feed as ``parts`` files, one per hash bucket of the row key
+    (or just the buckets in ``only``)."""
+    for i in range(parts) if only is None else only:
         bars.where(F.pmod(F.xxhash64("row_id"), F.lit(parts)) == i).coalesce(1).write.parquet(f"{folder}/part{i:02d}")
 
 
@@ -25,10 +26,11 @@ def batch_latest(bars):
 def test_latest_bars_stream_equals_batch_and_resumes(spark, small_tables_dir):
     bars = read_table(spark, small_tables_dir, "feed_bars")
     base = tempfile.mkdtemp(prefix="marketbars-stream-")
-    land(spark, bars, f"{base}/landing", 4)
     target, checkpoint = f"{base}/table", f"{base}/checkpoint"
-    for _ in range(2):
-        # The second run restarts from the checkpoint and must not count anything twice.
+    for landed in ([0, 1], [2, 3], []):
+        # Each run restarts from the checkpoint after more files land (none the last
+        # time): nothing may be lost and nothing counted twice.
+        land(spark, bars, f"{base}/landing", 4, landed)
         stream = SF.read_landed_stream(spark, f"{base}/landing", "*.parquet", max_files_per_trigger=1)
         SF.run_to_table(SF.latest_bars(stream), target, checkpoint, ["symbol", "date"], ["symbol"], SF.LATEST_SCHEMA, "latest_test")
     got = spark.read.schema(SF.LATEST_SCHEMA).parquet(target).select(*SF.LATEST_SCHEMA.fieldNames())
@@ -40,9 +42,11 @@ def test_run_counts_stream_equals_batch(spark, small_tables_dir):
     bars = read_table(spark, small_tables_dir, "feed_bars")
     requests = read_table(spark, small_tables_dir, "feed_requests")
     base = tempfile.mkdtemp(prefix="marketbars-stream-")
-    land(spark, bars, f"{base}/landing", 3)
-    stream = SF.read_landed_stream(spark, f"{base}/landing", "*.parquet", max_files_per_trigger=1)
-    SF.run_to_table(SF.run_counts(stream, requests), f"{base}/t", f"{base}/c", ["run_id", "what_to_show"], ["what_to_show"], SF.RUN_COUNTS_SCHEMA, "counts_test")
+    for landed in ([0], [1, 2]):
+        # The second run resumes from the checkpoint after the rest of the files land.
+        land(spark, bars, f"{base}/landing", 3, landed)
+        stream = SF.read_landed_stream(spark, f"{base}/landing", "*.parquet", max_files_per_trigger=1)
+        SF.run_to_table(SF.run_counts(stream, requests), f"{base}/t", f"{base}/c", ["run_id", "what_to_show"], ["what_to_show"], SF.RUN_COUNTS_SCHEMA, "counts_test")
     got = spark.read.schema(SF.RUN_COUNTS_SCHEMA).parquet(f"{base}/t").select(*SF.RUN_COUNTS_SCHEMA.fieldNames())
     want = SF.run_counts(bars, requests).select(*SF.RUN_COUNTS_SCHEMA.fieldNames())
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
