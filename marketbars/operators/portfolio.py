@@ -35,9 +35,11 @@ def holdings(trades: DataFrame, sessions: DataFrame, cfg: StrategyConfig | None
     exit_no = sessions.select(F.col("date").alias("exit_date"), F.col("session_no").alias("_exit_no"))
     spans = held.join(entry_no, "entry_date").join(exit_no, "exit_date", "left")
     end_no = F.when(F.col("exit_date").isNull(), last_no).otherwise(F.col("_exit_no") - 1)
+    # sequence(a, b) counts down when b < a, so an empty span yields a null array
+    # (no rows) instead.
+    held_nos = F.when(end_no >= F.col("_entry_no"), F.sequence(F.col("_entry_no"), end_no))
     rows = spans.select(
-        "symbol", "signal_date", "entry_date", "status",
-        F.explode(F.sequence(F.col("_entry_no"), F.greatest(end_no, F.col("_entry_no") - 1))).alias("session_no"),
+        "symbol", "signal_date", "entry_date", "status", F.explode(held_nos).alias("session_no"),
     ).where(F.col("session_no") <= last_no)
     rows = rows.join(sessions, "session_no")
     per_date = Window.partitionBy("date")

@@ -82,17 +82,25 @@ def load_features(
     return compute_features(current, cfg, need)
 
 
-def load_regime(spark: SparkSession, tables_dir: str, benchmark: str = "SPY") -> DataFrame:
+def load_regime(
+    spark: SparkSession, tables_dir: str, benchmark: str = "SPY", cutoff: dt.date | None = None
+) -> DataFrame:
     """Regime dimension from the benchmark's rows only (pushed into the scan)."""
-    current = load_current_panel(spark, tables_dir, columns=bar_columns_for({"sma200"}), symbol=benchmark)
+    current = load_current_panel(spark, tables_dir, cutoff, columns=bar_columns_for({"sma200"}), symbol=benchmark)
     return build_regime(compute_features(current, need={"sma200"}))
 
 
-def load_signals(spark: SparkSession, tables_dir: str, cfg: StrategyConfig | None = None) -> DataFrame:
-    """Features with regime, trend, setup, entry and rate of change on every row."""
+def load_signals(
+    spark: SparkSession, tables_dir: str, cfg: StrategyConfig | None = None, cutoff: dt.date | None = None
+) -> DataFrame:
+    """Features with regime, trend, setup, entry and rate of change on every row.
+
+    ``cutoff`` keeps stored bars dated on or before it; every step looks back
+    only, so the flags on those dates equal the full-history ones.
+    """
     cfg = cfg or StrategyConfig()
-    features = load_features(spark, tables_dir)
-    regime = load_regime(spark, tables_dir, cfg.benchmark_symbol)
+    features = load_features(spark, tables_dir, cutoff=cutoff)
+    regime = load_regime(spark, tables_dir, cfg.benchmark_symbol, cutoff)
     df = trend_flags(apply_regime(features, regime, cfg.benchmark_symbol))
     df = entry_flags(setup_flags(df, cfg), cfg)
     return add_roc(df, cfg.roc_period)
