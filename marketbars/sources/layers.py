@@ -3,7 +3,8 @@
 Writes go through a ``rebalance`` hint on the partition columns, so adaptive
 execution gives each output partition few, well-sized files and splits a hot
 partition (one symbol holding a large share of the rows) across several tasks
-instead of sending it to one.
+instead of sending it to one. Rows inside each file are in ``(symbol, date)``
+order.
 """
 
 from __future__ import annotations
@@ -23,8 +24,18 @@ def with_date_parts(df: DataFrame, date_col: str = "date") -> DataFrame:
     )
 
 
+SORT_COLUMNS = ["symbol", "date"]
+
+
 def _balanced(df: DataFrame, partition_cols: list[str]) -> DataFrame:
-    return df.hint("rebalance", *partition_cols) if partition_cols else df
+    """Rebalance on the partition columns, then sort each task's rows by partition
+    columns, symbol and date. The local sort is the one the file writer needs for
+    partition columns anyway, extended so every file is in ``(symbol, date)``
+    order and its Parquet statistics let date filters skip row groups."""
+    if partition_cols:
+        df = df.hint("rebalance", *partition_cols)
+    order = list(partition_cols) + [c for c in SORT_COLUMNS if c in df.columns and c not in partition_cols]
+    return df.sortWithinPartitions(*order) if order else df
 
 
 def append_layer(df: DataFrame, path: str, partition_cols: list[str]) -> None:

@@ -138,3 +138,13 @@ def test_restart_adds_no_second_commit(spark, small_tables_dir):
     again = WJ.ingest_runs(spark, bars, requests, layer)
     assert len(first) == 1 and first[0] not in rest and again == []
     assert all(r.commits == 1 for r in WJ.commit_log(spark, layer).collect())
+
+
+def test_layer_files_are_in_symbol_date_order(spark):
+    path = scratch()
+    rows = [("B", dt.date(2026, 1, d), float(d)) for d in (5, 2, 9, 1)] + [("A", dt.date(2026, 1, d), 1.0) for d in (3, 1)]
+    df = spark.createDataFrame(rows, ROWS_DDL).repartition(3)
+    append_layer(df, path, [])
+    for f in files_under(path):
+        keys = [(r.symbol, r.date) for r in spark.read.parquet(f).collect()]
+        assert keys == sorted(keys)
