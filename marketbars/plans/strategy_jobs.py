@@ -3,7 +3,9 @@ the trade log and portfolio views. Each takes ``(spark, tables_dir)``.
 
 The signal frame feeds several branches (candidates, sessions, marks), so it is
 computed once and checkpointed into the shared checkpoint folder; every branch
-then reads that copy instead of re-running the indicator pass.
+then reads that copy instead of re-running the indicator pass. The numbered
+real sessions, which fills, exits and holdings all join, are checkpointed the
+same way.
 """
 
 from __future__ import annotations
@@ -47,7 +49,9 @@ def run_strategy(spark: SparkSession, tables_dir: str, cfg: StrategyConfig | Non
     cfg = cfg or StrategyConfig()
     checkpoint_root(spark)
     signals = load_signals(spark, tables_dir, cfg).select(*SIGNAL_COLUMNS).checkpoint(eager=True)
-    sessions = TR.real_sessions(signals)
+    # Fills, exits and holdings all meet the numbered real sessions; one copy keeps
+    # each branch from re-running the per-symbol window and its shuffle.
+    sessions = TR.real_sessions(signals).checkpoint(eager=True)
     candidates = rank_top(signals.where("is_entry"), cfg.max_new_signals)
     fills = TR.next_open_fill(candidates, sessions)
     exits = TR.first_exit(fills, sessions, cfg)
