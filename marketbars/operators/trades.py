@@ -53,8 +53,8 @@ def first_exit(fills: DataFrame, sessions: DataFrame, cfg: StrategyConfig | None
     On session ``s`` (the fill row is session 1) with ``c = adj_close``: stop if
     ``c <= entry*(1-stop)``, target (when enabled) if ``c >= entry*(1+target)``,
     ema if ``c < ema20``, time if ``s = time_limit``. Same-session precedence is
-    stop, target, ema, time. ``exit_date`` and ``exit_price`` are null when no
-    later real row exists; every exit column is null when no rule fired yet.
+    stop, target, ema, time. Every exit column is null when no rule fired yet
+    or when no later real row exists to fill the exit.
     """
     cfg = cfg or StrategyConfig()
     filled = fills.where(F.col("fill_price").isNotNull())
@@ -80,14 +80,17 @@ def first_exit(fills: DataFrame, sessions: DataFrame, cfg: StrategyConfig | None
     reason = F.lit(None).cast("string")
     for i, name in enumerate(EXIT_REASONS, start=1):
         reason = F.when(F.col("_x.code") == i, F.lit(name)).otherwise(reason)
+    # An exit exists only once it can be filled: a rule firing on the last real
+    # row leaves every exit column null and the trade open.
+    filled_exit = F.col("_x.next_date").isNotNull()
     return filled.select("symbol", "signal_date").join(first, ["symbol", "signal_date"], "left").select(
         "symbol",
         "signal_date",
-        F.col("_x.date").alias("exit_signal_date"),
-        reason.alias("exit_reason"),
+        F.when(filled_exit, F.col("_x.date")).alias("exit_signal_date"),
+        F.when(filled_exit, reason).alias("exit_reason"),
         F.col("_x.next_date").alias("exit_date"),
-        F.col("_x.next_open").alias("exit_price"),
-        F.col("_x.s").cast("int").alias("sessions_held"),
+        F.when(filled_exit, F.col("_x.next_open")).alias("exit_price"),
+        F.when(filled_exit, F.col("_x.s").cast("int")).alias("sessions_held"),
     )
 
 

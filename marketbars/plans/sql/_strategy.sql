@@ -29,9 +29,12 @@ cand AS (
         SELECT *, row_number() OVER (PARTITION BY symbol, signal_date ORDER BY s, code) AS rn FROM hits WHERE code IS NOT NULL
     ) WHERE rn = 1
 ), exits AS (
-    SELECT f.symbol, f.signal_date, h.date AS exit_signal_date,
-        CASE h.code WHEN 1 THEN 'stop' WHEN 2 THEN 'target' WHEN 3 THEN 'ema' WHEN 4 THEN 'time' END AS exit_reason,
-        nx.date AS exit_date, nx.open * nx.ratio AS exit_price, CAST(h.s AS INTEGER) AS sessions_held
+    SELECT f.symbol, f.signal_date, CASE WHEN nx.date IS NOT NULL THEN h.date END AS exit_signal_date,
+        CASE WHEN nx.date IS NOT NULL THEN
+            CASE h.code WHEN 1 THEN 'stop' WHEN 2 THEN 'target' WHEN 3 THEN 'ema' WHEN 4 THEN 'time' END
+        END AS exit_reason,
+        nx.date AS exit_date, nx.open * nx.ratio AS exit_price,
+        CASE WHEN nx.date IS NOT NULL THEN CAST(h.s AS INTEGER) END AS sessions_held
     FROM fills f
     LEFT JOIN first_hit h USING (symbol, signal_date)
     LEFT JOIN realrows nx ON nx.symbol = f.symbol AND nx.sn = h.sn + 1

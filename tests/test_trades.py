@@ -71,6 +71,12 @@ def test_no_rule_yet_leaves_the_trade_open(spark):
     assert log["status"] == "open"
 
 
+def test_rule_on_the_last_row_leaves_every_exit_column_null(spark):
+    # Fill at 100 on day 2; day 3 (the last row) closes at 90: a stop with no later bar.
+    _, ex = run_exit(spark, [100, 100, 90], StrategyConfig())
+    assert all(ex[c] is None for c in ("exit_signal_date", "exit_reason", "exit_date", "exit_price", "sessions_held"))
+
+
 def test_no_later_bar_means_no_fill(spark):
     f = features(spark, "AAA", [100])
     fills = TR.next_open_fill(spark.createDataFrame([("AAA", D0)], "symbol string, date date"), TR.real_sessions(f))
