@@ -12,7 +12,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -305,6 +305,19 @@ def _latest_rows(df: DataFrame) -> DataFrame:
     return pick_max(df, ["symbol", "date"], order, keep)
 
 
+def _observed(df: DataFrame, **metrics) -> tuple[DataFrame, Observation]:
+    """Attach named aggregate ``metrics`` that Spark computes while the frame is
+    written, so a stage's report needs no second read of what it wrote."""
+    observation = Observation()
+    return df.observe(observation, *[m.alias(name) for name, m in metrics.items()]), observation
+
+
+def _report_row(spark: SparkSession, labels: dict[str, str], counts: dict[str, int]) -> DataFrame:
+    """One report row: text ``labels`` then integer ``counts``."""
+    fields = [T.StructField(k, T.StringType()) for k in labels] + [T.StructField(k, T.LongType()) for k in counts]
+    return spark.createDataFrame([tuple(labels.values()) + tuple(int(v) for v in counts.values())], T.StructType(fields))
+
+
 def regime_stage(
     spark: SparkSession,
     layout: Layout,
@@ -326,13 +339,14 @@ def regime_stage(
         raise ValueError(f"benchmark {cfg.benchmark_symbol} has no feature rows")
     targets = _latest_rows(_only(features, wanted))
     annotated = apply_regime(targets, regime, cfg.benchmark_symbol)
+    annotated, counts = _observed(
+        annotated,
+        total_rows=F.count(F.lit(1)),
+        regime_known_rows=F.count_if("regime_known"),
+        regime_on_rows=F.count_if("regime_on"),
+    )
     replace_partitions(annotated, layout.regime, parts, cfg.write_mode)
-    written = _only(spark.read.parquet(layout.regime), wanted)
-    report_df = written.agg(
-        F.count(F.lit(1)).alias("total_rows"),
-        F.count_if("regime_known").alias("regime_known_rows"),
-        F.count_if("regime_on").alias("regime_on_rows"),
-    ).select(F.lit(run).alias("run_id"), F.lit(cfg.benchmark_symbol).alias("benchmark_symbol"), "*")
+    report_df = _report_row(spark, {"run_id": run, "benchmark_symbol": cfg.benchmark_symbol}, counts.get)
     report = write_report(report_df, layout.reports, run, "regime_report")
     return StageResult(run, layout.regime, report, report_df.first().asDict())
 
@@ -361,14 +375,14 @@ def trend_stage(
         elif not signals.isEmpty():
             source = signals
     require_columns(source, ["symbol", "date", "adj_close", "sma200", "sma50"], "trend input")
-    flagged = trend_flags(_latest_rows(source))
+    flagged, counts = _observed(
+        trend_flags(_latest_rows(source)),
+        total_rows=F.count(F.lit(1)),
+        trend_known_rows=F.count_if("trend_known"),
+        trend_eligible_rows=F.count_if("trend_eligible"),
+    )
     replace_partitions(flagged, layout.trend, parts, cfg.write_mode)
-    written = _only(spark.read.parquet(layout.trend), wanted)
-    report_df = written.agg(
-        F.count(F.lit(1)).alias("total_rows"),
-        F.count_if("trend_known").alias("trend_known_rows"),
-        F.count_if("trend_eligible").alias("trend_eligible_rows"),
-    ).select(F.lit(run).alias("run_id"), "*")
+    report_df = _report_row(spark, {"run_id": run}, counts.get)
     report = write_report(report_df, layout.reports, run, "trend_report")
     return StageResult(run, layout.trend, report, report_df.first().asDict())
 

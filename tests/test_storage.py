@@ -104,8 +104,14 @@ def test_stages_write_layers_and_reports(spark, small_tables_dir):
     S.indicators_stage(spark, layout, symbols)
     regime = S.regime_stage(spark, layout, symbols)
     assert regime.counts["total_rows"] > 0
+    written = spark.read.parquet(layout.regime)
+    assert regime.counts["total_rows"] == written.count()
+    assert regime.counts["regime_on_rows"] == written.where("regime_on").count()
     trend = S.trend_stage(spark, layout, symbols)
     assert trend.counts["trend_known_rows"] <= trend.counts["total_rows"]
+    written = spark.read.parquet(layout.trend)
+    assert trend.counts["total_rows"] == written.count()
+    assert trend.counts["trend_eligible_rows"] == written.where("trend_eligible").count()
     assert os.path.isdir(os.path.join(layout.reports, trend.run_id, "trend_report"))
     with pytest.raises(ValueError):
         S.regime_stage(spark, layout, symbols, cfg=S.RegimeConfig(benchmark_symbol="NOPE"))
