@@ -163,6 +163,8 @@ def ingest_stage(
     append_layer(normalized, layout.normalized, parts)
     per_symbol = I.run_symbol_report(normalized, typed, requests, cfg)
     report = write_report(per_symbol, layout.reports, run, "ingestion_symbols")
+    # The run summary reads the small written report instead of running ingestion again.
+    per_symbol = spark.read.schema(per_symbol.schema).json(report)
     summary = per_symbol.agg(
         F.count(F.lit(1)).alias("requested"),
         F.count_if("succeeded").alias("succeeded"),

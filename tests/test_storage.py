@@ -97,6 +97,9 @@ def test_stages_write_layers_and_reports(spark, small_tables_dir):
     requests = read_table(spark, small_tables_dir, "feed_requests")
     ingest = S.ingest_stage(spark, bars, requests, layout)
     assert ingest.counts["requested"] > 0 and os.path.isdir(layout.normalized)
+    pairs = requests.select("run_id", F.upper(F.trim("symbol")).alias("symbol")).distinct().count()
+    assert ingest.counts["requested"] == pairs
+    assert ingest.counts["succeeded"] + ingest.counts["failed"] == pairs
     symbols = [r["symbol"] for r in requests.select("symbol").distinct().collect()]
     clean = S.normalize_stage(spark, layout, symbols)
     c = clean.counts
