@@ -236,7 +236,8 @@ def normalize_stage(
         summary.select(F.lit(run).alias("run_id"), F.lit(utc_now_iso()).alias("created_at_utc"), "*"),
         layout.reports, run, "normalization_report",
     )
-    return StageResult(run, layout.cleaned, report, summary.first().asDict())
+    written = spark.read.schema(summary.schema).json(report)
+    return StageResult(run, layout.cleaned, report, written.first().asDict())
 
 
 # -- indicators, regime, trend ----------------------------------------------
@@ -274,7 +275,7 @@ def indicators_stage(
         summary.withColumns({"run_id": F.lit(run), "sma_long": F.lit(cfg.sma_long), "sma_short": F.lit(cfg.sma_short)}),
         layout.reports, run, "indicators_report",
     )
-    total = summary.where(F.col("symbol").isNull()).first()
+    total = spark.read.schema(summary.schema).json(report).where(F.col("symbol").isNull()).first()
     return StageResult(run, layout.features, report, {"total_rows": total["total_rows"], "indicator_ready_rows": total["indicator_ready_rows"]})
 
 
