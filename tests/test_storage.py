@@ -110,6 +110,9 @@ def test_stages_write_layers_and_reports(spark, small_tables_dir):
     written = spark.read.parquet(layout.regime)
     assert regime.counts["total_rows"] == written.count()
     assert regime.counts["regime_on_rows"] == written.where("regime_on").count()
+    # A symbol without features writes nothing, touches no partition and reports zero rows.
+    assert S.regime_stage(spark, layout, ["ZZZZ"]).counts["total_rows"] == 0
+    assert spark.read.parquet(layout.regime).count() == written.count()
     trend = S.trend_stage(spark, layout, symbols)
     assert trend.counts["trend_known_rows"] <= trend.counts["total_rows"]
     written = spark.read.parquet(layout.trend)
