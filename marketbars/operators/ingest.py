@@ -215,8 +215,10 @@ def repull_corrections(ingested: DataFrame) -> DataFrame:
     read = [F.col("file_name"), F.col("row_no"), F.col("row_id")]
     micros = F.unix_micros(F.col("pulled_at_utc"))
     payload = F.struct("pulled_at_utc", *[F.col(c) for c in ["open", "high", "low", "close", "volume"]])
+    # Two or more distinct pull times is min < max; a plain aggregate, where a
+    # distinct count next to other aggregates would expand every row.
     per_key = ingested.groupBy("symbol", "date").agg(
-        F.count_distinct("pulled_at_utc").alias("_pulls"),
+        (F.min("pulled_at_utc") < F.max("pulled_at_utc")).alias("_repulled"),
         F.max(F.struct((-micros).alias("k"), *read, payload.alias("v"))).alias("_first"),
         F.max(F.struct(micros.alias("k"), *read, payload.alias("v"))).alias("_last"),
     )
@@ -224,7 +226,7 @@ def repull_corrections(ingested: DataFrame) -> DataFrame:
     differs = F.lit(False)
     for c in ["open", "high", "low", "close", "volume"]:
         differs = differs | ~first[c].eqNullSafe(last[c])
-    return per_key.where((F.col("_pulls") >= 2) & differs).select(
+    return per_key.where(F.coalesce(F.col("_repulled"), F.lit(False)) & differs).select(
         "symbol",
         "date",
         first["pulled_at_utc"].alias("first_pull"),

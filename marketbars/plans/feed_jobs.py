@@ -48,7 +48,7 @@ def ingest_run_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per run and requested symbol: rows ingested, method, success and warning."""
     bars, requests = load_feeds(spark, tables_dir)
     typed = I.typed_feed_rows(bars, requests)
-    ingested = I.ingest_bars(bars, requests, keep_order=True)
+    ingested = I.ingest_typed(typed, keep_order=True)
     return I.run_symbol_report(ingested, typed, requests)
 
 
