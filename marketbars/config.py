@@ -11,6 +11,8 @@ WRITE_MODES = ("upsert_latest", "append")
 class IngestConfig:
     """Landed vendor feeds: which feed carries raw and adjusted bars."""
 
+    # Vendor label stamped on ingested rows as ``source`` and used in the
+    # adjustment method name; the landed feeds are that broker's daily bars.
     source: str = "ibkr"
     trades_feed: str = "TRADES"
     adjusted_feed: str = "ADJUSTED_LAST"
