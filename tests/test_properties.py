@@ -85,3 +85,60 @@ def test_current_version_is_the_brute_force_maximum(spark, rows):
         if (s, d) not in best or rank > best[(s, d)][0]:
             best[(s, d)] = (rank, rid)
     assert got == {k: v[1] for k, v in best.items()}
+
+
+def loop_first_exit(rows, stop, time_limit):
+    """The first exit of a signal on row 0: fill at the next real row's open, then
+    walk real rows (the fill row is session 1) until stop, ema or time fires, and
+    fill the exit at the following real row's open. None when nothing fills."""
+    real = [r for r in rows if r[1] is not None]
+    if len(real) < 2:
+        return None, None
+    entry = real[1][1]
+    for s in range(1, time_limit + 1):
+        i = s
+        if i >= len(real):
+            return entry, None
+        day, c, ema = real[i]
+        reason = "stop" if c <= entry * (1 - stop) else "ema" if c < ema else "time" if s == time_limit else None
+        if reason:
+            if i + 1 >= len(real):
+                return entry, None
+            return entry, (day, reason, real[i + 1][0], real[i + 1][1], s)
+    return entry, None
+
+
+closes = st.lists(st.one_of(st.none(), st.floats(min_value=50.0, max_value=150.0)), min_size=1, max_size=25)
+
+
+@SETTINGS
+@given(
+    first=st.floats(min_value=50.0, max_value=150.0),
+    rest=closes,
+    ema=st.floats(min_value=40.0, max_value=160.0),
+    time_limit=st.integers(min_value=1, max_value=5),
+)
+def test_first_exit_matches_loop(spark, first, rest, ema, time_limit):
+    from marketbars.config import StrategyConfig
+    from marketbars.operators import trades as TR
+
+    values = [first] + rest
+    rows = [(D0 + dt.timedelta(days=i), v, ema) for i, v in enumerate(values)]
+    frame = spark.createDataFrame(
+        [("AAA", d, v, v, v, None if v is None else e, v is None) for d, v, e in rows],
+        "symbol string, date date, open double, close double, adj_close double, ema20 double, is_missing_bar boolean",
+    )
+    cfg = StrategyConfig(stop_loss=0.05, time_limit=time_limit)
+    sessions = TR.real_sessions(frame)
+    fills = TR.next_open_fill(spark.createDataFrame([("AAA", D0)], "symbol string, date date"), sessions)
+    got = TR.first_exit(fills, sessions, cfg).collect()
+    entry, want = loop_first_exit(rows, 0.05, time_limit)
+    if entry is None:
+        assert got == []
+        return
+    assert len(got) == 1
+    g = got[0]
+    have = None if g["exit_reason"] is None else (
+        g["exit_signal_date"], g["exit_reason"], g["exit_date"], g["exit_price"], g["sessions_held"]
+    )
+    assert have == want
