@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from marketbars.llm.byte_pairs import encode_texts, vocabulary
 from marketbars.llm.line_rules import clean_lines
 from marketbars.llm.mixing import with_mix
+from marketbars.llm.repeated_passages import drop_repeated_passages
 from marketbars.llm.secret_scan import find_secrets
 from marketbars.llm.similar_documents import group_similar
 from marketbars.llm.similar_lines import drop_repeated_lines
@@ -77,3 +78,9 @@ def distinct_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The probability of each document in a mix of sources, languages and topics, and whether it was drawn."""
     return with_mix(table(spark, tables_dir, "documents")).select("doc_id", "source", "lang", "_mix.*")
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each document goes because an earlier one has the same 13 words in a row, and a digest of the rest."""
+    left = drop_repeated_passages(table(spark, tables_dir, "documents"), size=13)
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))

@@ -115,14 +115,17 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
-def hash_windows(hashes: np.ndarray, first: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all runs of ``size`` words inside one text, and the index of each run's first word."""
+def hash_windows(hashes: np.ndarray, first: np.ndarray, size: int, factor: int = 0x9E3779B97F4A7C15) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all runs of ``size`` words inside one text, and the index of each run's first word.
+
+    Another odd ``factor`` gives hashes that collide independently.
+    """
     n = len(hashes) - size + 1
     if n <= 0:
         return np.empty(0, np.uint64), np.empty(0, np.int64)
     total = np.zeros(n, np.uint64)
     for k in range(size):
-        total *= np.uint64(0x9E3779B97F4A7C15)
+        total *= np.uint64(factor)
         total += hashes[k : k + n]
     last = np.repeat(first[1:], np.diff(first))[:n]
     at = np.flatnonzero(np.arange(size, size + n) <= last)
@@ -133,3 +136,19 @@ def covered(at: np.ndarray, size: int, n_words: int) -> np.ndarray:
     """Which of ``n_words`` words lie in a run of ``size`` words that starts at one of ``at``."""
     steps = np.bincount(at, minlength=n_words + 1)[: n_words + 1] - np.bincount(at + size, minlength=n_words + 1)[: n_words + 1]
     return np.cumsum(steps)[:n_words] > 0
+
+
+def joined(words: Words, keep: np.ndarray) -> pa.Array:
+    """The texts made of the words to ``keep``, one space between them."""
+    doc = np.repeat(np.arange(len(words.first) - 1), words.counts())[keep]
+    start, length = words.start[keep], words.end[keep] - words.start[keep]
+    last = np.ones(len(doc), bool)
+    last[:-1] = doc[1:] != doc[:-1]
+    taken = length + ~last  # with the space after it
+    stop = np.cumsum(taken)
+    source = np.arange(taken.sum()) + np.repeat(start - (stop - taken), taken)
+    data = words.data[np.minimum(source, len(words.data) - 1)] if len(source) else np.empty(0, np.uint8)
+    data[stop[~last] - 1] = 32
+    offsets = np.concatenate([[0], np.cumsum(np.bincount(doc, weights=taken, minlength=len(words.first) - 1))]).astype(np.int64)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_string(), len(offsets) - 1, buffers).cast(pa.string())
