@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 
 from marketbars.llm.byte_pairs import encode_texts, vocabulary
 from marketbars.llm.line_rules import clean_lines
+from marketbars.llm.language_model import score_texts
 from marketbars.llm.mixing import with_mix
 from marketbars.llm.repeated_passages import drop_repeated_passages
 from marketbars.llm.secret_scan import find_secrets
 from marketbars.llm.similar_documents import group_similar
 from marketbars.llm.similar_lines import drop_repeated_lines
+from marketbars.llm.similar_vectors import link_vectors
 from marketbars.llm.toxicity import fit_toxicity, score_toxicity
 
 
@@ -84,3 +86,15 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of each document goes because an earlier one has the same 13 words in a row, and a digest of the rest."""
     left = drop_repeated_passages(table(spark, tables_dir, "documents"), size=13)
     return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def text_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely a word-pair model finds each document; a seventh of them is held out from learning."""
+    held_out = F.coalesce(id_remainder(7) == 2, F.lit(False))
+    scores = score_texts(table(spark, tables_dir, "documents"), train=~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links and groups of embeddings of one label with a cosine of 0.93 or more."""
+    return link_vectors(table(spark, tables_dir, "embeddings"), least=0.93)
