@@ -11,7 +11,7 @@ Wilder ATR:
   does not restart that count.
 
 Window frames cannot refer to their own output, so the recursion runs in one
-Arrow-batched ``applyInPandas`` pass per symbol. All other columns pass through
+``applyInArrow`` pass per symbol. All other columns pass through
 unchanged, so no join is needed to bring the results back. One group is one
 symbol's series, whose length is bounded by the number of sessions in the
 history (about 25,000 for a century of daily bars), so groups stay small.
@@ -21,6 +21,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
@@ -62,14 +64,14 @@ def smooth_per_series(
     out_schema = T.StructType(
         list(df.schema.fields) + [T.StructField(t, T.DoubleType(), True) for _, t, _, _ in plan]
     )
-    columns = df.columns
 
-    # Self-contained closure: workers only need pandas, not this package.
-    def smooth_group(pdf):
-        pdf = pdf.sort_values(order, kind="mergesort").reset_index(drop=True)
+    # Only the smoothed columns leave Arrow, so all others pass through bit by bit.
+    def smooth_group(table: pa.Table) -> pa.Table:
+        table = table.take(pc.sort_indices(table[order]))
         for source, target, alpha, warmup in plan:
-            values = pdf[source].astype("float64")
-            pdf[target] = values.ewm(alpha=alpha, adjust=False, min_periods=warmup, ignore_na=False).mean()
-        return pdf[columns + [t for _, t, _, _ in plan]]
+            values = table[source].cast(pa.float64()).to_pandas()
+            smooth = values.ewm(alpha=alpha, adjust=False, min_periods=warmup, ignore_na=False).mean()
+            table = table.append_column(target, pa.array(smooth, pa.float64(), from_pandas=True))
+        return table
 
-    return df.groupBy(key).applyInPandas(smooth_group, schema=out_schema)
+    return df.groupBy(key).applyInArrow(smooth_group, schema=out_schema)

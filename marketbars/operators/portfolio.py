@@ -22,6 +22,18 @@ def numbered_sessions(dates: DataFrame) -> DataFrame:
     return d.withColumn("session_no", F.row_number().over(Window.orderBy("date")))
 
 
+def first_session_from(trades: DataFrame, sessions: DataFrame, column: str) -> DataFrame:
+    """For each date in ``column``, the first session on or after it (``session_no``, ``session_date``).
+
+    Both kinds of dates are merged and ordered: one row for each date, whatever the trades.
+    """
+    dates = trades.select(F.col(column).alias("date")).where("date is not null").distinct()
+    merged = dates.join(sessions, "date", "full")
+    following = Window.orderBy("date").rowsBetween(0, Window.unboundedFollowing)
+    found = F.first(F.when(F.col("session_no").isNotNull(), F.struct("session_no", "date")), ignorenulls=True).over(following)
+    return merged.select(F.col("date").alias(column), found.alias("_s")).select(column, "_s.session_no", F.col("_s.date").alias("session_date"))
+
+
 def holdings(trades: DataFrame, sessions: DataFrame, cfg: StrategyConfig | None = None) -> DataFrame:
     """Each held trade on each date it is held, with its weight and the date's cash share.
 
@@ -31,10 +43,10 @@ def holdings(trades: DataFrame, sessions: DataFrame, cfg: StrategyConfig | None
     cfg = cfg or StrategyConfig()
     held = trades.where(F.col("status").isin("open", "closed"))
     last_no = sessions.select(F.max("session_no")).scalar()
-    entry_no = sessions.select(F.col("date").alias("entry_date"), F.col("session_no").alias("_entry_no"))
-    exit_no = sessions.select(F.col("date").alias("exit_date"), F.col("session_no").alias("_exit_no"))
+    entry_no = first_session_from(held, sessions, "entry_date").select("entry_date", F.col("session_no").alias("_entry_no"))
+    exit_no = first_session_from(held, sessions, "exit_date").select("exit_date", F.col("session_no").alias("_exit_no"))
     spans = held.join(entry_no, "entry_date").join(exit_no, "exit_date", "left")
-    end_no = F.when(F.col("exit_date").isNull(), last_no).otherwise(F.col("_exit_no") - 1)
+    end_no = F.coalesce(F.col("_exit_no") - 1, last_no)  # open, or closed after the last session
     # sequence(a, b) counts down when b < a, so an empty span yields a null array
     # (no rows) instead.
     held_nos = F.when(end_no >= F.col("_entry_no"), F.sequence(F.col("_entry_no"), end_no))
@@ -76,10 +88,10 @@ def holding_changes(held: DataFrame, sessions: DataFrame) -> DataFrame:
     )
 
 
-def position_returns(held: DataFrame, trades: DataFrame, marks: DataFrame) -> DataFrame:
+def position_returns(held: DataFrame, trades: DataFrame, marks: DataFrame, sessions: DataFrame) -> DataFrame:
     """Daily return of each held trade: from the entry fill to the first close, then
     close to close (a gap day returns 0), plus the exit leg from the last close to
-    the exit fill on the exit date, at the last held weight."""
+    the exit fill on the exit's session, at the last held weight."""
     t = trades.select("symbol", "signal_date", "entry_price", "exit_date", "exit_price")
     rows = held.select("date", "symbol", "signal_date", "weight").join(t, ["symbol", "signal_date"]).join(
         marks, ["symbol", "date"], "left"
@@ -93,8 +105,9 @@ def position_returns(held: DataFrame, trades: DataFrame, marks: DataFrame) -> Da
     exits = (
         t.where(F.col("exit_price").isNotNull())
         .join(last, ["symbol", "signal_date"])
+        .join(first_session_from(trades, sessions, "exit_date").where("session_no is not null"), "exit_date")
         .select(
-            F.col("exit_date").alias("date"), "symbol", "signal_date",
+            F.col("session_date").alias("date"), "symbol", "signal_date",
             F.col("_l.weight").alias("weight"),
             (F.col("exit_price") / F.col("_l._mark") - 1.0).alias("ret"),
         )

@@ -26,7 +26,7 @@ from marketbars.operators.indicators import FEATURE_COLUMNS, feature_layer, indi
 from marketbars.operators.panel import current_panel
 from marketbars.operators.signals import apply_regime, entry_flags, rate_of_change, regime_table, setup_flags, trend_flags
 from marketbars.session import checkpoint_root
-from marketbars.sources.layers import append_layer, layer_exists, read_layer, replace_partitions, with_date_parts
+from marketbars.sources.layers import append_layer, layer_exists, read_layer, read_stored, replace_partitions, with_date_parts
 from marketbars.sources.reports import new_run_id, utc_now_iso, write_report
 from marketbars.sources.tables import FEED_BARS, FEED_REQUESTS, PANEL_BARS, require_columns
 from marketbars.sources.ticker_lists import read_list_files
@@ -88,7 +88,8 @@ class StageResult:
     warnings: list[str] = field(default_factory=list)
 
 
-def _symbols_frame(spark: SparkSession, symbols) -> DataFrame | None:
+def _wanted(symbols) -> DataFrame | list[str] | None:
+    """The requested symbols, normalized: all (None), a frame, or a list that partitions are pruned by."""
     if symbols is None:
         return None
     if isinstance(symbols, DataFrame):
@@ -96,11 +97,13 @@ def _symbols_frame(spark: SparkSession, symbols) -> DataFrame | None:
     cleaned = sorted({s.strip().upper() for s in symbols if s and s.strip()})
     if not cleaned:
         raise ValueError("the symbol list is empty")
-    return spark.createDataFrame([(s,) for s in cleaned], "symbol string")
+    return cleaned
 
 
-def _only(df: DataFrame, symbols: DataFrame | None) -> DataFrame:
-    return df if symbols is None else df.join(symbols, "symbol", "left_semi")
+def _only(df: DataFrame, symbols: DataFrame | list[str] | None) -> DataFrame:
+    if symbols is None:
+        return df
+    return df.where(F.col("symbol").isin(symbols)) if isinstance(symbols, list) else df.join(symbols, "symbol", "left_semi")
 
 
 # -- ingestion ---------------------------------------------------------------
@@ -216,10 +219,12 @@ def normalize_stage(
         log.warning("normalized layer %s does not exist; nothing to clean", layout.normalized)
         return StageResult(run, layout.cleaned, None, {"aligned_rows": 0}, ["empty input"])
     layer = read_layer(spark, layout.normalized, NORMALIZED_SCHEMA, list(layout.partition_cols))
-    require_columns(layer, Q.REQUIRED_COLUMNS, "normalized layer")
-    wanted = _symbols_frame(spark, symbols)
+    require_columns(read_stored(spark, layout.normalized, list(layout.partition_cols)), Q.REQUIRED_COLUMNS, "normalized layer")
+    wanted = _wanted(symbols)
     bars = _only(layer, wanted)
-    requested = wanted if wanted is not None else bars.select("symbol").distinct()
+    requested = bars.select("symbol").distinct() if wanted is None else wanted
+    if isinstance(requested, list):
+        requested = spark.createDataFrame([(s,) for s in requested], "symbol string")
     if bars.isEmpty():
         log.warning("no normalized rows for the requested symbols; nothing to clean")
         return StageResult(run, layout.cleaned, None, {"aligned_rows": 0}, ["empty input"])
@@ -258,10 +263,10 @@ def indicators_stage(
     touched symbol partitions of the feature layer. Empty input fails."""
     cfg = cfg or IndicatorConfig()
     run = new_run_id(run_id)
-    wanted = _symbols_frame(spark, symbols)
+    wanted = _wanted(symbols)
     parts = list(layout.partition_cols)
     panel = _current_from_layer(spark, layout.cleaned, CLEANED_SCHEMA, parts, wanted)
-    require_columns(panel, ["symbol", "date", "open", "high", "low", "close", "adj_close", "volume", "is_missing_bar"], "cleaned layer")
+    require_columns(read_stored(spark, layout.cleaned, parts), ["symbol", "date", "open", "high", "low", "close", "adj_close", "volume", "is_missing_bar"], "cleaned layer")
     panel = panel.select(*PANEL_BARS.fieldNames())
     if panel.isEmpty():
         raise ValueError("no cleaned rows for the requested symbols")
@@ -294,7 +299,7 @@ def _features_schema() -> T.StructType:
 
 def _read_versions(spark: SparkSession, path: str, schema: T.StructType | None, parts: list[str]) -> DataFrame:
     """A layer with the source file and row position of every row (``_f``, ``_r``)."""
-    layer = read_layer(spark, path, schema, parts) if schema is not None else spark.read.parquet(path)
+    layer = read_layer(spark, path, schema, parts) if schema is not None else read_stored(spark, path, parts)
     return layer.select("*", F.col("_metadata.file_path").alias("_f"), F.col("_metadata.row_index").alias("_r"))
 
 
@@ -319,10 +324,10 @@ def regime_stage(
     their partitions of the regime layer. Fails when the benchmark has no rows."""
     cfg = cfg or RegimeConfig()
     run = new_run_id(run_id)
-    wanted = _symbols_frame(spark, symbols)
+    wanted = _wanted(symbols)
     parts = list(layout.partition_cols)
     features = _read_versions(spark, layout.features, _features_schema(), parts)
-    require_columns(features, ["symbol", "date", "adj_close", "sma200"], "feature layer")
+    require_columns(read_stored(spark, layout.features, parts), ["symbol", "date", "adj_close", "sma200"], "feature layer")
     bench = _latest_rows(features.where(F.col("symbol") == cfg.benchmark_symbol))
     regime = regime_table(bench)
     if regime.isEmpty():
@@ -330,7 +335,7 @@ def regime_stage(
     targets = _latest_rows(_only(features, wanted))
     annotated = apply_regime(targets, regime, cfg.benchmark_symbol)
     replace_partitions(annotated, layout.regime, parts, cfg.write_mode)
-    written = _only(spark.read.parquet(layout.regime), wanted)
+    written = _only(read_stored(spark, layout.regime, list(layout.partition_cols)), wanted)
     report_df = written.agg(
         F.count(F.lit(1)).alias("total_rows"),
         F.count_if("regime_known").alias("regime_known_rows"),
@@ -352,7 +357,7 @@ def trend_stage(
     row for any requested symbol (per symbol with ``per_symbol_fallback``)."""
     cfg = cfg or TrendConfig()
     run = new_run_id(run_id)
-    wanted = _symbols_frame(spark, symbols)
+    wanted = _wanted(symbols)
     parts = list(layout.partition_cols)
     features = _only(_read_versions(spark, layout.features, _features_schema(), parts), wanted)
     source = features
@@ -364,9 +369,11 @@ def trend_stage(
         elif not signals.isEmpty():
             source = signals
     require_columns(source, ["symbol", "date", "adj_close", "sma200", "sma50"], "trend input")
+    if source.isEmpty():
+        raise ValueError("no feature or regime rows for the requested symbols")
     flagged = trend_flags(_latest_rows(source))
     replace_partitions(flagged, layout.trend, parts, cfg.write_mode)
-    written = _only(spark.read.parquet(layout.trend), wanted)
+    written = _only(read_stored(spark, layout.trend, list(layout.partition_cols)), wanted)
     report_df = written.agg(
         F.count(F.lit(1)).alias("total_rows"),
         F.count_if("trend_known").alias("trend_known_rows"),
@@ -379,8 +386,8 @@ def trend_stage(
 def signal_stage(spark: SparkSession, layout: Layout, symbols=None, cfg: StrategyConfig | None = None) -> DataFrame:
     """Setups, entries and momentum over the trend layer (lazy; no write)."""
     cfg = cfg or StrategyConfig()
-    wanted = _symbols_frame(spark, symbols)
-    trend = _only(spark.read.parquet(layout.trend), wanted)
+    wanted = _wanted(symbols)
+    trend = _only(read_stored(spark, layout.trend, list(layout.partition_cols)), wanted)
     df = entry_flags(setup_flags(trend, cfg), cfg)
     return rate_of_change(df, cfg.roc_period)
 

@@ -120,7 +120,7 @@ def holding_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _curve(run: StrategyRun) -> DataFrame:
     held = PF.holdings(run.trades, run.bench_sessions, run.cfg)
     marks = run.signals.select("symbol", "date", "adj_close")
-    returns = PF.position_returns(held, run.trades, marks)
+    returns = PF.position_returns(held, run.trades, marks, run.bench_sessions)
     return PF.equity_curve(returns, held, run.bench_sessions.select("date"))
 
 

@@ -8,22 +8,25 @@ from marketbars.session import run_folder
 from marketbars.sources.tables import read_table
 from marketbars.streaming import feeds as SF
 
+# A pattern, so that the table may be one file or a folder of part files.
+FEED_PATTERN = "feed_bars.parque[t]"
+
 
 def stream_latest_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest trade bar per symbol and session, maintained from the feed as a stream."""
     folder = run_folder(spark, "stream_latest_bars")
-    stream = SF.read_landed_stream(spark, tables_dir, "feed_bars.parquet")
+    stream = SF.read_landed_stream(spark, f"{tables_dir}/{FEED_PATTERN}")
     SF.run_to_table(
         SF.latest_bars(stream), f"{folder}/table", f"{folder}/checkpoint",
-        ["symbol", "date"], ["symbol"], SF.LATEST_SCHEMA, "stream_latest_bars",
+        ["symbol", "date"], ["symbol", "month"], SF.LATEST_SCHEMA, "stream_latest_bars",
     )
-    return spark.read.schema(SF.LATEST_SCHEMA).parquet(f"{folder}/table").select(*SF.LATEST_SCHEMA.fieldNames())
+    return spark.read.schema(SF.LATEST_SCHEMA).parquet(f"{folder}/table").drop("month")
 
 
 def stream_run_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running landed, kept and dropped row counts per run and feed, from the feed as a stream."""
     folder = run_folder(spark, "stream_run_counts")
-    stream = SF.read_landed_stream(spark, tables_dir, "feed_bars.parquet")
+    stream = SF.read_landed_stream(spark, f"{tables_dir}/{FEED_PATTERN}")
     requests = read_table(spark, tables_dir, "feed_requests")
     SF.run_to_table(
         SF.run_counts(stream, requests), f"{folder}/table", f"{folder}/checkpoint",

@@ -83,6 +83,11 @@ def read_layer(
     return spark.read.schema(T.StructType(fields)).parquet(path)
 
 
+def read_stored(spark: SparkSession, path: str, partition_cols: list[str]) -> DataFrame:
+    """Read a layer with the columns that its files have; partition values stay text."""
+    return read_layer(spark, path, spark.read.parquet(path).schema, partition_cols)
+
+
 def layer_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists (checked through the Hadoop file system of the session)."""
     jvm = spark.sparkContext._jvm

@@ -28,6 +28,7 @@ LATEST_SCHEMA = T.StructType(
         T.StructField("close", T.DoubleType()),
         T.StructField("pulled_at_utc", T.TimestampType()),
         T.StructField("versions", T.LongType()),
+        T.StructField("month", T.StringType()),  # keeps a batch from rewriting a symbol's whole history
     ]
 )
 
@@ -81,7 +82,7 @@ def latest_bars(stream: DataFrame, cfg: IngestConfig | None = None) -> DataFrame
         F.struct("row_id", "close", "pulled_at_utc").alias("row"),
     )
     agg = kept.groupBy("symbol", "date").agg(F.max(order).alias("_best"), F.count(F.lit(1)).alias("versions"))
-    return agg.select("symbol", "date", "_best.row.row_id", "_best.row.close", "_best.row.pulled_at_utc", "versions")
+    return agg.select("symbol", "date", "_best.row.row_id", "_best.row.close", "_best.row.pulled_at_utc", "versions", F.date_format("date", "yyyy-MM").alias("month"))
 
 
 def run_counts(stream: DataFrame, requests: DataFrame) -> DataFrame:

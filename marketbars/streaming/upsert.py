@@ -12,8 +12,11 @@ store in the query's checkpoint resumes counts without loss or double counting.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketbars.sources.layers import layer_exists, replace_partitions
@@ -26,14 +29,18 @@ def upsert_batch(
 
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        changed = batch.select(*schema.fieldNames())
+        changed = batch.select(*schema.fieldNames()).persist()  # used three times below
         if layer_exists(spark, target):
             touched = changed.select(*partition_cols).distinct()
             current = spark.read.schema(schema).parquet(target).join(touched, partition_cols, "left_semi")
-            kept = current.join(changed.select(*keys), keys, "left_anti")
+            # Null keys are keys too: a null must replace the null stored before.
+            new = changed.select(*(F.col(k).alias(f"_new_{k}") for k in keys))
+            same = reduce(and_, (F.col(k).eqNullSafe(F.col(f"_new_{k}")) for k in keys))
+            kept = current.join(new, same, "left_anti")
             merged = kept.unionByName(changed)
         else:
             merged = changed
         replace_partitions(merged, target, partition_cols)
+        changed.unpersist()
 
     return run

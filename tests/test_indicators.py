@@ -123,3 +123,12 @@ def test_rsi_stays_within_bounds(spark, tables_dir):
     features = feature_layer(load_current_panel(spark, tables_dir, columns=BAR_COLUMNS))
     bad = features.where((F.col("rsi14") < 0) | (F.col("rsi14") > 100)).count()
     assert bad == 0
+
+
+def test_smoothing_passes_other_columns_through_unchanged(spark):
+    from marketbars.functions.smoothing import exponential, smooth_per_series
+
+    rows = [("0700", dt.date(2026, 1, 5), 2**53 + 1, dt.datetime(2500, 1, 1), 1.0), ("0700", dt.date(2026, 1, 6), None, None, 2.0)]
+    df = spark.createDataFrame(rows, "symbol string, date date, volume long, pulled_at_utc timestamp, close double")
+    out = smooth_per_series(df, [exponential("close", "ema", 1)])
+    assert out.drop("ema").exceptAll(df).count() == 0 and df.exceptAll(out.drop("ema")).count() == 0

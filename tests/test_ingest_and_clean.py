@@ -19,23 +19,22 @@ def ingest(spark, bars, reqs=REQS):
     return I.ingest_bars(bars_frame(spark, bars), requests_frame(spark, reqs), keep_order=True)
 
 
-def test_adjusted_close_from_adjusted_feed(spark):
+def test_adjusted_close_needs_the_same_run_and_date(spark):
     rows = ingest(spark, [
-        (1, 1, "spy", "TRADES", "20260224", 100.0), (2, 1, "spy", "TRADES", "20260225", 110.0),
-        (3, 2, "SPY", "ADJUSTED_LAST", "20260224", 95.0), (4, 2, "SPY", "ADJUSTED_LAST", "20260225", 108.9),
+        (1, 1, " spy ", "TRADES", "20250602", 40.0), (2, 1, "SPY", "TRADES", "2025-06-03", 44.0), (3, 1, "SPY", "TRADES", "20250604", 48.0),
+        (4, 2, "SPY", "ADJUSTED_LAST", "20250604", 12.0), (5, 2, "SPY", "ADJUSTED_LAST", "20250602", 10.0),
     ]).orderBy("date").collect()
-    assert [r["symbol"] for r in rows] == ["SPY", "SPY"]
-    assert [r["adj_close"] for r in rows] == [95.0, 108.9]
-    assert {r["adjustment_method"] for r in rows} == {"ibkr_adjusted_last_factor"}
-    assert rows[0]["adjustment_factor"] == 0.95
+    assert {r["symbol"] for r in rows} == {"SPY"}
+    assert (rows[0]["adj_close"], rows[0]["adjustment_factor"]) == (10.0, 0.25)
+    assert (rows[2]["adj_close"], rows[2]["adjustment_factor"]) == (12.0, 0.25)
 
 
-def test_empty_adjusted_feed_keeps_close_and_warns(spark):
+def test_a_run_without_adjusted_bars_keeps_its_closes_and_warns(spark):
     reqs = [(1, 10, "SPY", "TRADES", "ok"), (2, 10, "SPY", "ADJUSTED_LAST", "empty")]
-    bars = bars_frame(spark, [(1, 1, "SPY", "TRADES", "20260224", 100.0), (2, 1, "SPY", "TRADES", "20260225", 110.0)])
+    bars = bars_frame(spark, [(7, 1, "SPY", "TRADES", "20250605", 51.5)])
     requests = requests_frame(spark, reqs)
     ingested = I.ingest_bars(bars, requests, keep_order=True)
-    assert [r["adj_close"] for r in ingested.orderBy("date").collect()] == [100.0, 110.0]
+    assert [r["adj_close"] for r in ingested.collect()] == [51.5]
     report = I.run_symbol_report(ingested, I.typed_feed_rows(bars, requests), requests).first()
     assert report["adjustment_method"] == "none" and report["warning"] == "empty_feed" and report["succeeded"]
 

@@ -71,7 +71,7 @@ def spark_curve(spark, cfg):
         [(s, D[i], v) for s, vs in MARKS.items() for i, v in enumerate(vs)], "symbol string, date date, adj_close double"
     )
     held = PF.holdings(trades, sessions, cfg)
-    return PF.equity_curve(PF.position_returns(held, trades, marks), held, sessions.select("date"))
+    return PF.equity_curve(PF.position_returns(held, trades, marks, sessions), held, sessions.select("date"))
 
 
 @pytest.mark.parametrize("max_positions", [2, 10])
@@ -100,3 +100,19 @@ def test_curve_metrics_match_loop(spark):
     assert got["max_drawdown"] == pytest.approx(min(r["drawdown"] for r in want), abs=1e-12)
     assert got["sharpe"] == pytest.approx(mean / sd * math.sqrt(252), rel=1e-9)
     assert got["exposure"] == pytest.approx(sum(r["invested_weight"] for r in want) / n, abs=1e-12)
+
+
+@pytest.mark.parametrize("absent", [1, 2, 4])
+def test_trades_are_held_when_the_benchmark_lacks_a_date(spark, absent):
+    """Entry on day 1, exit on day 4: a missing session moves each to the next one there is."""
+    days = [d for i, d in enumerate(D[:7]) if i != absent]
+    sessions = PF.numbered_sessions(spark.createDataFrame([(d,) for d in days], "date date"))
+    trades = spark.createDataFrame(TRADES[:1], TRADES_DDL)
+    held = PF.holdings(trades, sessions)
+    assert sorted(r["date"] for r in held.collect()) == [d for d in days if D[1] <= d < D[4]]
+    changes = {r["change"]: r["date"] for r in PF.holding_changes(held, sessions).collect()}
+    left = min(d for d in days if d >= D[4])
+    assert changes == {"added": min(d for d in days if d >= D[1]), "removed": left}
+    marks = spark.createDataFrame([("AAA", d, 10.0) for d in days], "symbol string, date date, adj_close double")
+    returns = {r["date"]: r["ret"] for r in PF.position_returns(held, trades, marks, sessions).collect()}
+    assert returns[left] == pytest.approx(0.2)

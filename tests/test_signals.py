@@ -20,14 +20,16 @@ def stored(pid, symbol, close, pulled, file_name="f", row_no=1, gap=False, day=D
     return (pid, symbol, day, close - 1, close + 1, close - 2, close, close, 1000, False, pulled, file_name, row_no)
 
 
-def test_latest_pull_wins(spark):
+def test_latest_pull_wins_whatever_the_file_order(spark):
+    noon = dt.datetime(2026, 5, 4, 12)
     rows = [
-        stored(1, "AAA", 310.0, dt.datetime(2026, 2, 10, 9)),
-        stored(2, "AAA", 310.0, dt.datetime(2026, 2, 10, 10)),
-        stored(3, "AAA", 315.0, dt.datetime(2026, 2, 10, 12)),
+        stored(1, "K9", 41.5, noon + dt.timedelta(days=3), "a", 2),
+        stored(2, "K9", 40.0, noon, "z", 7),
+        stored(3, "K9", 43.25, noon + dt.timedelta(hours=1), "m", 1),
+        stored(4, "0700", 8.0, noon),
     ]
-    cur = current_panel(spark.createDataFrame(rows, PANEL_DDL)).collect()
-    assert len(cur) == 1 and cur[0]["close"] == 315.0
+    cur = {r["symbol"]: r["close"] for r in current_panel(spark.createDataFrame(rows, PANEL_DDL)).collect()}
+    assert cur == {"K9": 41.5, "0700": 8.0}
 
 
 def test_null_pull_loses_so_a_filled_gap_shows(spark):
@@ -51,15 +53,13 @@ def test_tied_pull_goes_to_last_read(spark):
 FEATURES_DDL = "symbol string, date date, adj_close double, sma200 double, sma50 double"
 
 
-def test_regime_on_equal_and_unknown(spark):
-    days = [D, D + dt.timedelta(days=1), D + dt.timedelta(days=2)]
-    spy = spark.createDataFrame(
-        [("SPY", days[0], 100.0, 90.0, None), ("SPY", days[1], 90.0, 90.0, None), ("SPY", days[2], 95.0, None, None)],
-        FEATURES_DDL,
-    )
-    aapl = spark.createDataFrame([("AAPL", d, 1.0, 1.0, 1.0) for d in days], FEATURES_DDL)
-    out = apply_regime(aapl, regime_table(spy)).orderBy("date").collect()
-    assert [(r["regime_known"], r["regime_on"]) for r in out] == [(True, True), (True, False), (False, False)]
+def test_regime_needs_a_close_strictly_above_a_known_average(spark):
+    cases = [(62.5, 62.4, True, True), (62.5, 62.5, True, False), (61.0, 62.5, True, False), (None, 62.5, False, False), (62.5, None, False, False)]
+    days = [D + dt.timedelta(days=i) for i in range(len(cases))]
+    bench = spark.createDataFrame([("SPY", d, close, mean, 1.0) for d, (close, mean, _, _) in zip(days, cases)], FEATURES_DDL)
+    other = spark.createDataFrame([("K9", d, 3.0, 2.0, 1.0) for d in reversed(days)], FEATURES_DDL)
+    out = apply_regime(other, regime_table(bench)).orderBy("date").collect()
+    assert [(r["regime_known"], r["regime_on"]) for r in out] == [c[2:] for c in cases]
 
 
 def test_date_missing_from_benchmark_is_off_without_carry_forward(spark):
@@ -69,11 +69,8 @@ def test_date_missing_from_benchmark_is_off_without_carry_forward(spark):
     assert (row["regime_known"], row["regime_on"], row["benchmark_adj_close"]) == (False, False, None)
 
 
-def test_trend_truth_table(spark):
-    rows = [(105.0, 100.0, 101.0), (100.0, 100.0, 101.0), (110.0, 110.0, 111.0), (None, 100.0, 101.0)]
-    df = spark.createDataFrame(
-        [("AAA", D + dt.timedelta(days=i), a, s200, s50) for i, (a, s200, s50) in enumerate(rows)], FEATURES_DDL
-    )
-    out = trend_flags(df).orderBy("date").collect()
-    assert [r["trend_known"] for r in out] == [True, True, True, False]
-    assert [r["trend_eligible"] for r in out] == [True, False, False, False]
+def test_trend_needs_close_and_short_average_above_the_long_one(spark):
+    cases = [(9.0, 7.0, 8.0, True, True), (9.0, 8.0, 7.0, True, False), (7.5, 8.0, 8.5, True, False), (8.0, 7.0, 7.0, True, False), (9.0, 7.0, None, False, False)]
+    rows = [("K9", D + dt.timedelta(days=i), close, long, short) for i, (close, long, short, _, _) in enumerate(cases)]
+    out = trend_flags(spark.createDataFrame(rows, FEATURES_DDL)).orderBy("date").collect()
+    assert [(r["trend_known"], r["trend_eligible"]) for r in out] == [c[3:] for c in cases]

@@ -51,3 +51,14 @@ def test_run_counts_stream_equals_batch(spark, small_tables_dir):
     want = SF.run_counts(bars, requests).select(*SF.RUN_COUNTS_SCHEMA.fieldNames())
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     assert got.agg(F.sum("rows")).first()[0] == bars.count()
+
+
+def test_streams_read_a_table_that_is_a_folder(spark, small_tables_dir, tmp_path):
+    from marketbars.plans import stream_jobs as TJ
+
+    for name in ("feed_bars", "feed_requests"):
+        spark.read.parquet(f"{small_tables_dir}/{name}.parquet").repartition(3).write.parquet(f"{tmp_path}/{name}.parquet")
+    for job in (TJ.stream_latest_bars, TJ.stream_run_counts):
+        one, many = job(spark, small_tables_dir), job(spark, str(tmp_path))
+        assert one.count() > 0
+        assert one.exceptAll(many).count() == 0 and many.exceptAll(one).count() == 0

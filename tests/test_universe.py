@@ -7,6 +7,7 @@ import io
 import json
 import re
 
+from marketbars.functions.text import is_valid_ticker, normalize_symbol
 from marketbars.operators import universe as U
 from marketbars.sources.tables import read_table
 
@@ -29,27 +30,36 @@ def statuses(spark, files):
     return {r["ticker"]: r["status"] for r in U.resolve_universe(lines_frame(spark, files)).collect()}
 
 
-def test_csv_with_header_repeat_and_reject(spark):
-    files = [("m.csv", "csv", "base", "ticker\nAAPL\nMSFT\nAAPL\nbad!")]
-    assert statuses(spark, files) == {"AAPL": "valid", "MSFT": "valid", "BAD!": "rejected"}
+def test_listings_repeated_across_files_count_once(spark):
+    files = [
+        ("east.csv", "csv", "base", "symbol,name\nk9,One\n7203,Two\n K9 ,One again"),
+        ("west.txt", "txt", "base", "7203\n\n-LEAD\n0700"),
+    ]
+    assert statuses(spark, files) == {"K9": "valid", "7203": "valid", "0700": "valid", "-LEAD": "rejected"}
     summary = U.universe_summary(lines_frame(spark, files)).first()
-    assert summary["duplicate_entries"] == 1 and summary["rejected_tickers"] == 1
+    assert summary["duplicate_entries"] == 2 and summary["rejected_tickers"] == 1
 
 
-def test_include_and_exclude(spark):
+def test_exclusion_beats_inclusion_and_unlisted_exclusions_do_nothing(spark):
     files = [
-        ("m.csv", "csv", "base", "AAPL\nMSFT"),
-        ("i.txt", "txt", "include", "NVDA\nMETA"),
-        ("x.json", "json", "exclude", '["MSFT"]'),
+        ("base.txt", "txt", "base", "P1\nP2\nP3"),
+        ("more.csv", "csv", "include", "P4\nP2\nP5"),
+        ("less.txt", "txt", "exclude", "p5\nP1\nP9"),
     ]
     got = statuses(spark, files)
-    assert {t for t, s in got.items() if s == "valid"} == {"AAPL", "META", "NVDA"}
-    assert got["MSFT"] == "excluded"
+    assert {t for t, s in got.items() if s == "valid"} == {"P2", "P3", "P4"}
+    assert got["P1"] == got["P5"] == "excluded"
+
+
+def test_json_object_mixes_texts_and_objects(spark):
+    files = [("nest.json", "json", "base", '{"tickers":\n ["x-1", {"symbol": "y.2"},\n "x-1"]}')]
+    assert statuses(spark, files) == {"X-1": "valid", "Y.2": "valid"}
 
 
-def test_json_object_with_tickers(spark):
-    files = [("w.json", "json", "base", '{"tickers": ["brk.b", "bf.b", "spy"]}')]
-    assert sorted(t for t, s in statuses(spark, files).items() if s == "valid") == ["BF.B", "BRK.B", "SPY"]
+def test_edge_controls_are_stripped_and_never_valid_inside(spark):
+    df = spark.createDataFrame([("\x1cQ7\x85",), ("Q\x857",)], "t string")
+    got = [tuple(r) for r in df.select(normalize_symbol("t"), is_valid_ticker("t"), is_valid_ticker(normalize_symbol("t"))).collect()]
+    assert got == [("Q7", False, True), ("Q\x857", False, False)]
 
 
 def test_quoted_csv_with_bom_priority_column_and_edge_whitespace(spark):
