@@ -41,7 +41,7 @@ WORD_COUNTS = 6  # as predicted word: tokens, distinct words before; as first wo
 
 def _pack(values: np.ndarray, width: int) -> bytes:
     """The low bytes of numbers, bytes of equal weight together, so that small numbers compress to little."""
-    return np.ascontiguousarray(values).view(np.uint8).reshape(len(values), -1)[:, :width].T.tobytes()
+    return np.ascontiguousarray(values).view(np.uint8).reshape(len(values), values.itemsize)[:, :width].T.tobytes()
 
 
 def _unpack(data: bytes, width: int) -> np.ndarray:
