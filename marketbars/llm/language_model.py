@@ -29,8 +29,8 @@ from pyspark.sql import functions as F
 
 from marketbars.llm.words import hash_words, mix, split_words, text_chunks
 
-BATCH_BYTES = 8 << 20
-SHARD_TOKENS = 2_000_000
+BATCH_BYTES = 6 << 20
+SHARD_TOKENS = 1_200_000
 SPREAD_BITS = 3  # shards for the words that follow one word: 2 to this power
 WORD_BYTES = 6  # of a word's hash
 BEGIN, END = np.uint64(1), np.uint64(2)
