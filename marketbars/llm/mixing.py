@@ -43,15 +43,18 @@ def count_words(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
 
 
-def rake(cells: DataFrame, targets: dict[str, dict[str, float] | float], rounds: int = 8) -> DataFrame:
+def rake(cells: DataFrame, targets: dict[str, dict[str, float] | float], rounds: int = 6) -> DataFrame:
     """Add ``weight`` to ``cells``, a small written table of ``words`` by the columns of ``targets``.
 
     Of the words times weights, each category then has its target share. Categories that
     a dictionary of shares doesn't list divide what it leaves over as they do now.
     """
     of = lambda name, what: F.sum(what).over(Window.partitionBy(name))
-    total = cells.agg(F.sum("words")).first()[0] or 1
-    fitted = cells.withColumn("weight", F.lit(1.0))
+    total, n = cells.agg(F.sum("words"), F.count("*")).first()
+    total = total or 1
+    # A table that is counted to be small is fitted in one task, without a shuffle for every column and round.
+    together = (lambda df: df.coalesce(1)) if n <= 100_000 else (lambda df: df)
+    fitted = together(cells).withColumn("weight", F.lit(1.0))
     goals = {}
     for name, target in targets.items():
         share = of(name, "words") / total
@@ -70,7 +73,7 @@ def rake(cells: DataFrame, targets: dict[str, dict[str, float] | float], rounds:
         for name, goal in goals.items():
             now = of(name, F.col("words") * F.col("weight"))
             fitted = fitted.withColumn("weight", F.when(now > 0, F.col("weight") * F.col(goal) / now).otherwise(F.col("weight")))
-        fitted = written(fitted, "mix-weights")
+        fitted = together(written(fitted, "mix-weights"))
     return fitted.drop(*goals.values())
 
 
