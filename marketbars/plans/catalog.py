@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketbars.plans import feed_jobs as FJ
 from marketbars.plans import panel_jobs as PJ
+from marketbars.plans import stage_jobs as DJ
 from marketbars.plans import storage_jobs as WJ
 from marketbars.plans import stream_jobs as TJ
 from marketbars.plans import strategy_jobs as SJ
@@ -23,9 +24,9 @@ JOBS: dict[str, Job] = {
     "universe_ingest_coverage": UJ.universe_ingest_coverage,
     "unreadable_ticker_files": UJ.unreadable_ticker_files,
     # ingestion and cleaning
-    "ingest_daily_bars": FJ.ingest_daily_bars,
+    "ingest_daily_bars": DJ.ingest_daily_bars,
     "bar_quarantine": FJ.bar_quarantine,
-    "ingest_run_report": FJ.ingest_run_report,
+    "ingest_run_report": DJ.ingest_run_report,
     "adjusted_feed_overlap": FJ.adjusted_feed_overlap,
     "feed_request_health": FJ.feed_request_health,
     "retry_queue": FJ.retry_queue,
@@ -33,8 +34,8 @@ JOBS: dict[str, Job] = {
     "adjustment_factor_steps": FJ.adjustment_factor_steps,
     "dedupe_keep_last_read": FJ.dedupe_keep_last_read,
     "valid_bars": FJ.valid_bars,
-    "clean_daily_bars": FJ.clean_daily_bars,
-    "quality_report": FJ.quality_report,
+    "clean_daily_bars": DJ.clean_daily_bars,
+    "quality_report": DJ.quality_report,
     "outlier_jumps": FJ.outlier_jumps,
     "observed_calendar": FJ.observed_calendar,
     "missing_bar_runs": FJ.missing_bar_runs,
@@ -53,15 +54,15 @@ JOBS: dict[str, Job] = {
     "rsi": PJ.rsi,
     "true_range": PJ.true_range,
     "atr": PJ.atr,
-    "compute_indicators": PJ.compute_indicators,
+    "compute_indicators": DJ.compute_indicators,
     "indicator_report": PJ.indicator_report,
     "features_as_of": PJ.features_as_of,
     # regime, trend and signals
     "regime_table": PJ.regime_table,
-    "market_regime_filter": PJ.market_regime_filter,
+    "market_regime_filter": DJ.market_regime_filter,
     "regime_report": PJ.regime_report,
     "regime_spells": PJ.regime_spells,
-    "trend_eligibility_filter": PJ.trend_eligibility_filter,
+    "trend_eligibility_filter": DJ.trend_eligibility_filter,
     "trend_report": PJ.trend_report,
     "regime_uptrend_symbols": PJ.regime_uptrend_symbols,
     "pullback_setup": PJ.pullback_setup,

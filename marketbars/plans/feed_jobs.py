@@ -4,7 +4,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from marketbars.config import CleanConfig, IngestConfig
 from marketbars.functions.text import normalize_symbol
@@ -34,24 +33,11 @@ def load_cleaning(spark: SparkSession, tables_dir: str, cfg: CleanConfig | None
 
 # -- ingestion ---------------------------------------------------------------
 
-def ingest_daily_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed trade bars with adjusted close, factor, method and provenance."""
-    return load_ingested(spark, tables_dir, keep_order=False)
-
-
 def bar_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed rows that ingestion drops, with the first failing check."""
     return I.quarantine(read_table(spark, tables_dir, "feed_bars"))
 
 
-def ingest_run_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per run and requested symbol: rows ingested, method, success and warning."""
-    bars, requests = load_feeds(spark, tables_dir)
-    typed = I.typed_feed_rows(bars, requests)
-    ingested = I.ingest_typed(typed, keep_order=True)
-    return I.run_symbol_report(ingested, typed, requests)
-
-
 def adjusted_feed_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per run and symbol: coverage of the trade feed against the adjusted feed."""
     bars, requests = load_feeds(spark, tables_dir)
@@ -90,16 +76,6 @@ def valid_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.valid_bars(load_ingested(spark, tables_dir, keep_order=False))
 
 
-def clean_daily_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The cleaned, calendar-aligned layer."""
-    return load_cleaning(spark, tables_dir).aligned()
-
-
-def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Counts of the cleaning run."""
-    return load_cleaning(spark, tables_dir).summary()
-
-
 def outlier_jumps(spark: SparkSession, tables_dir: str, threshold: float = 0.20) -> DataFrame:
     """Day-over-day adjusted-close jumps above ``threshold`` in the valid bars."""
     cleaning = load_cleaning(spark, tables_dir)

@@ -10,9 +10,9 @@ it touches, and re-running a stage after a stop gives the same layer.
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,11 +22,19 @@ from marketbars.functions.versions import nulls_lose, pick_max
 from marketbars.operators import ingest as I
 from marketbars.operators import quality as Q
 from marketbars.operators import universe as U
-from marketbars.operators.indicators import FEATURE_COLUMNS, feature_layer, indicator_summary
+from marketbars.operators.indicators import FEATURE_COLUMNS, feature_layer
 from marketbars.operators.panel import current_panel
 from marketbars.operators.signals import apply_regime, entry_flags, rate_of_change, regime_table, setup_flags, trend_flags
 from marketbars.session import checkpoint_root
-from marketbars.sources.layers import append_layer, layer_exists, read_layer, read_stored, replace_partitions, with_date_parts
+from marketbars.sources.layers import (
+    append_layer,
+    layer_exists,
+    read_layer,
+    read_stored,
+    replace_partitions,
+    stored_columns,
+    with_date_parts,
+)
 from marketbars.sources.reports import new_run_id, utc_now_iso, write_report
 from marketbars.sources.tables import FEED_BARS, FEED_REQUESTS, PANEL_BARS, require_columns
 from marketbars.sources.ticker_lists import read_list_files
@@ -106,6 +114,23 @@ def _only(df: DataFrame, symbols: DataFrame | list[str] | None) -> DataFrame:
     return df.where(F.col("symbol").isin(symbols)) if isinstance(symbols, list) else df.join(symbols, "symbol", "left_semi")
 
 
+def _require_stored(spark: SparkSession, path: str, parts: list[str], required: list[str], what: str) -> None:
+    """Check the columns that a layer's files have; a layer without files has none to check."""
+    columns = stored_columns(spark, path, parts)
+    if columns is not None:
+        require_columns(columns, required, what)
+
+
+def _report_counts(written: DataFrame, counts: dict[str, Column], about: dict, path: str, run: str, name: str) -> tuple[str, dict]:
+    """Write ``counts`` of each symbol, and of all rows under a null symbol, with the time
+    and settings of the run; return the report's path and the counts of all rows."""
+    rows = written.rollup("symbol").agg(*[c.alias(k) for k, c in counts.items()])
+    stamp = {"run_id": run, "created_at_utc": utc_now_iso(), **about}
+    report = write_report(rows.withColumns({k: F.lit(v) for k, v in stamp.items()}), path, run, name)
+    total = written.sparkSession.read.schema(rows.schema).json(report).where(F.col("symbol").isNull()).first()
+    return report, {k: total[k] if total else 0 for k in counts}
+
+
 # -- ingestion ---------------------------------------------------------------
 
 NORMALIZED_SCHEMA = T.StructType(
@@ -166,25 +191,20 @@ def ingest_stage(
     append_layer(normalized, layout.normalized, parts)
     per_symbol = I.run_symbol_report(normalized, typed, requests, cfg)
     report = write_report(per_symbol, layout.reports, run, "ingestion_symbols")
-    # The run summary reads the small written report instead of running ingestion again.
+    # The summaries read the small written report instead of running ingestion again.
     per_symbol = spark.read.schema(per_symbol.schema).json(report)
-    summary = per_symbol.agg(
+    failures = per_symbol.where(~F.col("succeeded")).select("run_id", "symbol", F.lit("no trade bars").alias("reason"))
+    write_report(failures, layout.reports, run, "ingestion_failures")
+    per_run = per_symbol.groupBy("run_id").agg(
         F.count(F.lit(1)).alias("requested"),
         F.count_if("succeeded").alias("succeeded"),
         F.count_if(~F.col("succeeded")).alias("failed"),
     )
-    failures = per_symbol.where(~F.col("succeeded")).agg(
-        F.map_from_entries(
-            F.collect_list(F.struct(F.concat_ws(":", F.col("run_id").cast("string"), "symbol"), F.lit("no trade bars")))
-        ).alias("failures")
-    )
-    meta = summary.select(
-        F.lit(run).alias("run_id"), F.lit(utc_now_iso()).alias("created_at_utc"), "*",
-        failures.select("failures").scalar().alias("failures"),
-    )
-    write_report(meta, layout.reports, run, "ingestion_run")
-    counts = meta.first().asDict()
-    return StageResult(run, layout.normalized, report, {k: counts[k] for k in ("requested", "succeeded", "failed")})
+    stamp = {"ingest_run": F.lit(run), "created_at_utc": F.lit(utc_now_iso())}
+    runs = write_report(per_run.withColumns(stamp), layout.reports, run, "ingestion_runs")
+    names = ["requested", "succeeded", "failed"]
+    total = spark.read.schema(per_run.schema).json(runs).agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in names])
+    return StageResult(run, layout.normalized, report, total.first().asDict())
 
 
 # -- cleaning ----------------------------------------------------------------
@@ -208,27 +228,33 @@ def normalize_stage(
     cfg: CleanConfig | None = None,
     run_id: str | None = None,
 ) -> StageResult:
-    """Clean the normalized layer and append the aligned result to the cleaned layer.
-
-    Empty input only warns. Each stored row carries the run stamp as its
-    ``file_name``, so later version picks order runs by time.
-    """
-    cfg = cfg or CleanConfig()
-    run = new_run_id(run_id)
-    if not layer_exists(spark, layout.normalized):
-        log.warning("normalized layer %s does not exist; nothing to clean", layout.normalized)
-        return StageResult(run, layout.cleaned, None, {"aligned_rows": 0}, ["empty input"])
-    layer = read_layer(spark, layout.normalized, NORMALIZED_SCHEMA, list(layout.partition_cols))
-    require_columns(read_stored(spark, layout.normalized, list(layout.partition_cols)), Q.REQUIRED_COLUMNS, "normalized layer")
+    """Clean the normalized layer with :func:`write_cleaned`; a missing layer counts as empty."""
+    parts = list(layout.partition_cols)
+    if layer_exists(spark, layout.normalized):
+        _require_stored(spark, layout.normalized, parts, Q.REQUIRED_COLUMNS, "normalized layer")
+        layer = read_layer(spark, layout.normalized, NORMALIZED_SCHEMA, parts)
+    else:
+        layer = spark.createDataFrame([], NORMALIZED_SCHEMA)
     wanted = _wanted(symbols)
     bars = _only(layer, wanted)
     requested = bars.select("symbol").distinct() if wanted is None else wanted
     if isinstance(requested, list):
         requested = spark.createDataFrame([(s,) for s in requested], "symbol string")
-    if bars.isEmpty():
-        log.warning("no normalized rows for the requested symbols; nothing to clean")
-        return StageResult(run, layout.cleaned, None, {"aligned_rows": 0}, ["empty input"])
-    cleaning = Q.Cleaning(bars, requested, cfg)
+    return write_cleaned(bars, requested, layout, cfg, run_id)
+
+
+def write_cleaned(
+    bars: DataFrame, requested: DataFrame, layout: Layout, cfg: CleanConfig | None = None, run_id: str | None = None
+) -> StageResult:
+    """Clean ingested bars, append the aligned rows to the cleaned layer and write the
+    quality report.
+
+    Empty input gives a warning and a report of zeros, not a failure. Each stored row
+    carries the run stamp as its ``file_name``, so later version picks order runs by time.
+    """
+    require_columns(bars, Q.REQUIRED_COLUMNS, "ingested bars")
+    run = new_run_id(run_id)
+    cleaning = Q.Cleaning(bars, requested, cfg or CleanConfig())
     aligned = cleaning.aligned().select(
         F.xxhash64(F.lit(run), "symbol", "date").alias("panel_row_id"),
         "symbol", "date", "open", "high", "low", "close", "adj_close", "volume", "is_missing_bar",
@@ -237,21 +263,20 @@ def normalize_stage(
     )
     append_layer(aligned, layout.cleaned, list(layout.partition_cols))
     summary = cleaning.summary()
+    warning = F.when(F.col("source_rows") == 0, F.lit("empty input")).alias("warning")
     report = write_report(
-        summary.select(F.lit(run).alias("run_id"), F.lit(utc_now_iso()).alias("created_at_utc"), "*"),
+        summary.select(F.lit(run).alias("run_id"), F.lit(utc_now_iso()).alias("created_at_utc"), "*", warning),
         layout.reports, run, "normalization_report",
     )
-    written = spark.read.schema(summary.schema).json(report)
-    return StageResult(run, layout.cleaned, report, written.first().asDict())
+    counts = bars.sparkSession.read.schema(summary.schema).json(report).first().asDict()
+    warnings = [] if counts["source_rows"] else ["empty input"]
+    if warnings:
+        log.warning("no ingested rows for the requested symbols; nothing to clean")
+    return StageResult(run, layout.cleaned, report, counts, warnings)
 
 
 # -- indicators, regime, trend ----------------------------------------------
 
-def _current_from_layer(spark: SparkSession, path: str, schema: T.StructType, parts: list[str], symbols) -> DataFrame:
-    layer = read_layer(spark, path, schema, parts)
-    return _only(layer, symbols)
-
-
 def indicators_stage(
     spark: SparkSession,
     layout: Layout,
@@ -259,42 +284,45 @@ def indicators_stage(
     cfg: IndicatorConfig | None = None,
     run_id: str | None = None,
 ) -> StageResult:
-    """Compute features from the current version of every cleaned key and replace the
-    touched symbol partitions of the feature layer. Empty input fails."""
+    """Compute features from the cleaned layer with :func:`write_features`."""
+    parts = list(layout.partition_cols)
+    _require_stored(spark, layout.cleaned, parts, INDICATOR_INPUT, "cleaned layer")
+    panel = _only(read_layer(spark, layout.cleaned, CLEANED_SCHEMA, parts), _wanted(symbols))
+    return write_features(panel.select(*PANEL_BARS.fieldNames()), layout, cfg, run_id)
+
+
+INDICATOR_INPUT = ["symbol", "date", "open", "high", "low", "close", "adj_close", "volume", "is_missing_bar"]
+
+
+def write_features(
+    panel: DataFrame, layout: Layout, cfg: IndicatorConfig | None = None, run_id: str | None = None
+) -> StageResult:
+    """Compute features from the current version of every stored key, replace the symbol
+    partitions they touch in the feature layer and write the indicator report.
+
+    Empty input fails, so a broken read never passes for a run without changes.
+    """
     cfg = cfg or IndicatorConfig()
     run = new_run_id(run_id)
-    wanted = _wanted(symbols)
+    spark = panel.sparkSession
     parts = list(layout.partition_cols)
-    panel = _current_from_layer(spark, layout.cleaned, CLEANED_SCHEMA, parts, wanted)
-    require_columns(read_stored(spark, layout.cleaned, parts), ["symbol", "date", "open", "high", "low", "close", "adj_close", "volume", "is_missing_bar"], "cleaned layer")
-    panel = panel.select(*PANEL_BARS.fieldNames())
+    require_columns(panel, INDICATOR_INPUT, "cleaned rows")
     if panel.isEmpty():
         raise ValueError("no cleaned rows for the requested symbols")
-    current = current_panel(panel)
-    features = feature_layer(current, cfg)
-    replace_partitions(features, layout.features, parts, cfg.write_mode)
-    written = read_layer(spark, layout.features, _features_schema(), parts)
-    written = _only(written, wanted) if wanted is not None else written
-    summary = indicator_summary(written)
-    report = write_report(
-        summary.withColumns({"run_id": F.lit(run), "sma_long": F.lit(cfg.sma_long), "sma_short": F.lit(cfg.sma_short)}),
-        layout.reports, run, "indicators_report",
-    )
-    total = spark.read.schema(summary.schema).json(report).where(F.col("symbol").isNull()).first()
-    return StageResult(run, layout.features, report, {"total_rows": total["total_rows"], "indicator_ready_rows": total["indicator_ready_rows"]})
+    replace_partitions(feature_layer(current_panel(panel), cfg), layout.features, parts, cfg.write_mode)
+    written = _only(read_layer(spark, layout.features, FEATURES_SCHEMA, parts), panel.select("symbol").distinct())
+    periods = {k: v for k, v in asdict(cfg).items() if k != "write_mode"}
+    counts = {
+        "total_rows": F.count(F.lit(1)),
+        "indicator_ready_rows": F.count_if("indicator_ready"),
+        "first_ready_date": F.min(F.when(F.col("indicator_ready"), F.col("date"))),
+    }
+    report, total = _report_counts(written, counts, periods, layout.reports, run, "indicators_report")
+    return StageResult(run, layout.features, report, total)
 
 
-def _features_schema() -> T.StructType:
-    types = {f.name: f.dataType for f in PANEL_BARS.fields}
-    fields = []
-    for name in FEATURE_COLUMNS:
-        if name in types:
-            fields.append(T.StructField(name, types[name]))
-        elif name == "indicator_ready":
-            fields.append(T.StructField(name, T.BooleanType()))
-        else:
-            fields.append(T.StructField(name, T.DoubleType()))
-    return T.StructType(fields)
+_BAR_TYPES = {f.name: f.dataType for f in PANEL_BARS.fields} | {"indicator_ready": T.BooleanType()}
+FEATURES_SCHEMA = T.StructType([T.StructField(c, _BAR_TYPES.get(c, T.DoubleType())) for c in FEATURE_COLUMNS])
 
 
 def _read_versions(spark: SparkSession, path: str, schema: T.StructType | None, parts: list[str]) -> DataFrame:
@@ -326,8 +354,8 @@ def regime_stage(
     run = new_run_id(run_id)
     wanted = _wanted(symbols)
     parts = list(layout.partition_cols)
-    features = _read_versions(spark, layout.features, _features_schema(), parts)
-    require_columns(read_stored(spark, layout.features, parts), ["symbol", "date", "adj_close", "sma200"], "feature layer")
+    _require_stored(spark, layout.features, parts, ["symbol", "date", "adj_close", "sma200"], "feature layer")
+    features = _read_versions(spark, layout.features, FEATURES_SCHEMA, parts)
     bench = _latest_rows(features.where(F.col("symbol") == cfg.benchmark_symbol))
     regime = regime_table(bench)
     if regime.isEmpty():
@@ -336,13 +364,14 @@ def regime_stage(
     annotated = apply_regime(targets, regime, cfg.benchmark_symbol)
     replace_partitions(annotated, layout.regime, parts, cfg.write_mode)
     written = _only(read_stored(spark, layout.regime, list(layout.partition_cols)), wanted)
-    report_df = written.agg(
-        F.count(F.lit(1)).alias("total_rows"),
-        F.count_if("regime_known").alias("regime_known_rows"),
-        F.count_if("regime_on").alias("regime_on_rows"),
-    ).select(F.lit(run).alias("run_id"), F.lit(cfg.benchmark_symbol).alias("benchmark_symbol"), "*")
-    report = write_report(report_df, layout.reports, run, "regime_report")
-    return StageResult(run, layout.regime, report, report_df.first().asDict())
+    counts = {
+        "total_rows": F.count(F.lit(1)),
+        "regime_known_rows": F.count_if("regime_known"),
+        "regime_on_rows": F.count_if("regime_on"),
+    }
+    about = {"benchmark_symbol": cfg.benchmark_symbol}
+    report, total = _report_counts(written, counts, about, layout.reports, run, "regime_report")
+    return StageResult(run, layout.regime, report, total)
 
 
 def trend_stage(
@@ -359,7 +388,9 @@ def trend_stage(
     run = new_run_id(run_id)
     wanted = _wanted(symbols)
     parts = list(layout.partition_cols)
-    features = _only(_read_versions(spark, layout.features, _features_schema(), parts), wanted)
+    needed = ["symbol", "date", "adj_close", "sma200", "sma50"]
+    _require_stored(spark, layout.features, parts, needed, "feature layer")
+    features = _only(_read_versions(spark, layout.features, FEATURES_SCHEMA, parts), wanted)
     source = features
     if layer_exists(spark, layout.regime):
         signals = _only(_read_versions(spark, layout.regime, None, parts), wanted)
@@ -368,19 +399,19 @@ def trend_stage(
             source = signals.unionByName(missing, allowMissingColumns=True)
         elif not signals.isEmpty():
             source = signals
-    require_columns(source, ["symbol", "date", "adj_close", "sma200", "sma50"], "trend input")
+    require_columns(source, needed, "trend input")
     if source.isEmpty():
         raise ValueError("no feature or regime rows for the requested symbols")
     flagged = trend_flags(_latest_rows(source))
     replace_partitions(flagged, layout.trend, parts, cfg.write_mode)
     written = _only(read_stored(spark, layout.trend, list(layout.partition_cols)), wanted)
-    report_df = written.agg(
-        F.count(F.lit(1)).alias("total_rows"),
-        F.count_if("trend_known").alias("trend_known_rows"),
-        F.count_if("trend_eligible").alias("trend_eligible_rows"),
-    ).select(F.lit(run).alias("run_id"), "*")
-    report = write_report(report_df, layout.reports, run, "trend_report")
-    return StageResult(run, layout.trend, report, report_df.first().asDict())
+    counts = {
+        "total_rows": F.count(F.lit(1)),
+        "trend_known_rows": F.count_if("trend_known"),
+        "trend_eligible_rows": F.count_if("trend_eligible"),
+    }
+    report, total = _report_counts(written, counts, {}, layout.reports, run, "trend_report")
+    return StageResult(run, layout.trend, report, total)
 
 
 def signal_stage(spark: SparkSession, layout: Layout, symbols=None, cfg: StrategyConfig | None = None) -> DataFrame:

@@ -9,6 +9,7 @@ order.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -88,6 +89,16 @@ def read_stored(spark: SparkSession, path: str, partition_cols: list[str]) -> Da
     return read_layer(spark, path, spark.read.parquet(path).schema, partition_cols)
 
 
+def stored_columns(spark: SparkSession, path: str, partition_cols: list[str]) -> list[str] | None:
+    """The columns that a layer's files have, partition columns included; None without files."""
+    try:
+        return list(dict.fromkeys(spark.read.parquet(path).columns + partition_cols))
+    except AnalysisException as error:
+        if error.getCondition() in ("UNABLE_TO_INFER_SCHEMA", "PATH_NOT_FOUND"):
+            return None
+        raise
+
+
 def layer_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists (checked through the Hadoop file system of the session)."""
     jvm = spark.sparkContext._jvm

@@ -93,8 +93,16 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
 
-def require_columns(df: DataFrame, required: list[str] | tuple[str, ...], what: str) -> None:
+def read_whole_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """:func:`read_table`, but raise when the stored files lack a declared column
+    instead of reading it as nulls."""
+    require_columns(spark.read.parquet(table_path(tables_dir, name)), SCHEMAS[name].fieldNames(), name)
+    return read_table(spark, tables_dir, name)
+
+
+def require_columns(found: DataFrame | list[str], required: list[str] | tuple[str, ...], what: str) -> None:
     """Raise ``ValueError`` naming the missing columns; runs no Spark job."""
-    missing = [c for c in required if c not in df.columns]
+    columns = found.columns if isinstance(found, DataFrame) else found
+    missing = [c for c in required if c not in columns]
     if missing:
         raise ValueError(f"{what} is missing required columns: {', '.join(missing)}")

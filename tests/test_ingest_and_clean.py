@@ -107,7 +107,7 @@ def test_outlier_flag_and_report(spark):
 
 
 def test_quality_law_on_landed_tables(spark, tables_dir):
-    r = FJ.quality_report(spark, tables_dir).first()
+    r = FJ.load_cleaning(spark, tables_dir).summary().first()
     assert r["source_rows"] - r["duplicate_rows_removed"] - r["invalid_rows_removed"] == r["aligned_rows"] - r["missing_bar_rows"]
 
 

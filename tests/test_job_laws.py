@@ -37,7 +37,7 @@ def test_return_quantiles_ranks_within_one_percent(spark, tables_dir):
 def test_universe_ingest_coverage_matches_python(spark, tables_dir):
     got = {r.symbol: (r.in_universe, r.ingested, r.trade_rows) for r in UJ.universe_ingest_coverage(spark, tables_dir).collect()}
     universe = {r.ticker.strip().upper() for r in UJ.resolve_universe(spark, tables_dir).where("status = 'valid'").collect()}
-    rows = Counter(r.symbol for r in FJ.ingest_daily_bars(spark, tables_dir).select("symbol").collect())
+    rows = Counter(r.symbol for r in FJ.load_ingested(spark, tables_dir).select("symbol").collect())
     want = {s: (s in universe, s in rows, rows.get(s, 0)) for s in universe | set(rows)}
     assert got == want
     assert any(not v[0] for v in want.values()) or any(not v[1] for v in want.values())
@@ -45,7 +45,7 @@ def test_universe_ingest_coverage_matches_python(spark, tables_dir):
 
 def test_replace_partitions_job_keeps_untouched_symbols(spark, small_tables_dir):
     got = {r.symbol: r for r in WJ.replace_feature_partitions(spark, small_tables_dir).collect()}
-    full = PJ.compute_indicators(spark, small_tables_dir).select("symbol", "date", "ema20").collect()
+    full = PJ.load_features(spark, small_tables_dir).select("symbol", "date", "ema20").collect()
     by_symbol = defaultdict(list)
     for r in full:
         by_symbol[r.symbol].append(r)
@@ -62,7 +62,7 @@ def test_replace_partitions_job_keeps_untouched_symbols(spark, small_tables_dir)
 
 def test_appended_layer_holds_every_ingested_row_by_month(spark, small_tables_dir):
     parts = WJ.append_partitioned_layer(spark, small_tables_dir).collect()
-    assert sum(p.rows for p in parts) == FJ.ingest_daily_bars(spark, small_tables_dir).count()
+    assert sum(p.rows for p in parts) == FJ.load_ingested(spark, small_tables_dir).count()
     for p in parts:
         assert len(p.year) == 4 and len(p.month) == 2
         assert p.first_date.year == int(p.year) and p.first_date.month == int(p.month)

@@ -21,7 +21,7 @@ def test_scan_reads_only_needed_columns(spark, tables_dir):
 
 
 def test_no_row_at_a_time_python(spark, tables_dir):
-    for job in (PJ.compute_indicators, PJ.entry_signal, PJ.regime_uptrend_symbols):
+    for job in (PJ.load_features, PJ.entry_signal, PJ.regime_uptrend_symbols):
         plan = physical_plan(job(spark, tables_dir))
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
@@ -34,7 +34,7 @@ def test_flagship_stays_native(spark, tables_dir):
 def test_regime_join_is_broadcast_after_execution(spark, tables_dir):
     # The regime dimension is not hinted: adaptive execution broadcasts it once its
     # measured size is known, and would keep a sort-merge join beyond the threshold.
-    df = PJ.market_regime_filter(spark, tables_dir)
+    df = PJ.load_signals(spark, tables_dir)
     df.collect()
     final = physical_plan(df)
     assert "isFinalPlan=true" in final and "BroadcastHashJoin" in final

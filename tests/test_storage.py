@@ -15,6 +15,8 @@ from marketbars.plans import storage_jobs as WJ
 from marketbars.plans.panel_jobs import load_features
 from marketbars.sources.layers import append_layer, read_layer, replace_partitions, with_date_parts
 
+from tests.feeds import bars_frame, requests_frame
+
 ROWS_DDL = "symbol string, date date, v double"
 
 
@@ -126,10 +128,12 @@ def test_stages_write_layers_and_reports(spark, small_tables_dir):
 def test_empty_cleaning_input_warns(spark):
     result = S.normalize_stage(spark, S.Layout(scratch()), ["AAA"])
     assert result.warnings == ["empty input"]
+    report = spark.read.json(result.report).first()
+    assert (report.symbols_requested, report.source_rows, report.aligned_rows, report.warning) == (1, 0, 0, "empty input")
 
 
 def test_commit_log_has_one_commit_per_run_and_all_rows(spark, small_tables_dir):
-    from marketbars.plans.feed_jobs import ingest_daily_bars
+    from marketbars.plans.stage_jobs import ingest_daily_bars
     from marketbars.sources.tables import read_table
 
     log = WJ.ingest_commit_log(spark, small_tables_dir).collect()
@@ -152,6 +156,31 @@ def test_restart_adds_no_second_commit(spark, small_tables_dir):
     assert all(r.commits == 1 for r in WJ.commit_log(spark, layer).collect())
 
 
+def test_a_stop_keeps_committed_groups_of_runs(spark, monkeypatch):
+    requests = requests_frame(spark, [(i, i, "AAA", "TRADES", "ok") for i in (1, 2, 3)])
+    # The bar of request 9 has no request row.
+    bars = bars_frame(spark, [(i, i, "AAA", "TRADES", "20260224", 50.0 + i) for i in (1, 2, 3, 9)])
+    layer = scratch()
+    write = WJ.replace_partitions
+    calls = []
+
+    def stop_at_second(*args):
+        calls.append(args)
+        if len(calls) == 2:
+            raise RuntimeError("stopped")
+        write(*args)
+
+    monkeypatch.setattr(WJ, "replace_partitions", stop_at_second)
+    with pytest.raises(RuntimeError):
+        WJ.ingest_runs(spark, bars, requests, layer, runs_per_commit=2)
+    assert WJ.committed_runs(spark, layer) == {1, 2}
+    monkeypatch.setattr(WJ, "replace_partitions", write)
+    assert WJ.ingest_runs(spark, bars, requests, layer, runs_per_commit=2) == [3, None]
+    assert WJ.ingest_runs(spark, bars, requests, layer) == []
+    assert sorted(r.row_id for r in WJ.read_ingested_runs(spark, layer).collect()) == [1, 2, 3, 9]
+    assert {r.run_id: r.rows for r in WJ.commit_log(spark, layer).collect()} == {1: 1, 2: 1, 3: 1, None: 1}
+
+
 def test_layer_files_are_in_symbol_date_order(spark):
     path = scratch()
     rows = [("B", dt.date(2026, 1, d), float(d)) for d in (5, 2, 9, 1)] + [("A", dt.date(2026, 1, d), 1.0) for d in (3, 1)]
