@@ -16,8 +16,8 @@ from marketbars.llm.rarity import bucket
 from marketbars.llm.words import hash_windows, hash_words, mix, split_words
 
 
-def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the distinct runs of ``size`` words in each text, and each text's offsets into them.
+def shingles(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all runs of ``size`` words in the texts, in no order, and the text of each.
 
     Letters A to Z are lower-cased. A text of fewer words has one run, of all its words;
     one without words has none.
@@ -32,13 +32,18 @@ def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
         found.append(mix(runs[only] + np.uint64(n)))
         where.append(at[only])
     runs, at = np.concatenate(found), np.concatenate(where)
-    doc = np.searchsorted(words.first, at, side="right") - 1
+    return runs, np.repeat(np.arange(len(counts)), counts)[at]
+
+
+def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the distinct :func:`shingles` of each text, and each text's offsets into them."""
+    runs, doc = shingles(texts, size)
     order = np.argsort(runs)
-    order = order[np.argsort(doc[order].astype(np.uint16 if len(counts) < 1 << 16 else np.int64), kind="stable")]
+    order = order[np.argsort(doc[order].astype(np.uint16 if len(texts) < 1 << 16 else np.int64), kind="stable")]
     runs, doc = runs[order], doc[order]
     new = np.ones(len(runs), bool)
     new[1:] = (runs[1:] != runs[:-1]) | (doc[1:] != doc[:-1])
-    return runs[new], np.searchsorted(doc[new], np.arange(len(counts) + 1))
+    return runs[new], np.searchsorted(doc[new], np.arange(len(texts) + 1))
 
 
 def signatures(members: np.ndarray, bounds: np.ndarray, rarity: np.ndarray, percent: int) -> tuple[np.ndarray, pa.Array]:

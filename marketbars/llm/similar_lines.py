@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketbars.llm.components import in_blocks
-from marketbars.llm.rarity import bucket, count_buckets
-from marketbars.llm.shingles import candidate_groups, shingle_sets, signatures
+from marketbars.llm.rarity import count_buckets
+from marketbars.llm.shingles import candidate_groups, shingle_sets, shingles, signatures
 from marketbars.llm.storage import broadcast_if_small, written
 from marketbars.llm.words import text_chunks
 
@@ -43,7 +43,7 @@ def repeated_lines(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     docs = docs.select("doc_id", "text").where("doc_id is not null")
 
     def all_runs(texts: pa.Array) -> np.ndarray:
-        return np.concatenate([shingle_sets(_lines(x)[0], size)[0] for _, x in text_chunks(texts)] or [np.empty(0, np.uint64)])
+        return np.concatenate([shingles(_lines(x)[0], size)[0] for _, x in text_chunks(texts)] or [np.empty(0, np.uint64)])
 
     rarity = count_buckets(docs, all_runs)
 
@@ -69,52 +69,73 @@ def repeated_lines(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     )
     members = in_blocks(found, ["leader"], "set_id", BLOCK)
 
-    def match(table: pa.Table) -> pa.Table:
-        return pa.table({"set_id": later_matches(table, size, percent, rarity)})
-
-    later = members.groupBy("leader", "left", "right").applyInArrow(match, "set_id long").distinct().withColumn("later", F.lit(True))
+    # Most groups are tiny, so a task walks through its sorted groups instead of being called for each.
+    group = ["leader", "left", "right"]
+    dealt = members.repartition(*group).sortWithinPartitions(*group, "doc_id", "line_no")
+    matches = dealt.mapInArrow(lambda batches: later_matches(batches, size, percent, rarity), "set_id long")
+    later = matches.distinct().withColumn("later", F.lit(True))
     # A line stays if it is the first of its set and no earlier set is similar.
     judged = lines.select("set_id", "doc_id", "line_no").join(first.join(later, "set_id", "left"), "set_id")
     return judged.where("later or first <> struct(doc_id, line_no)").select("doc_id", "line_no").distinct()
 
 
-def later_matches(table: pa.Table, size: int, percent: int, rarity: np.ndarray) -> np.ndarray:
-    """The ``set_id`` of each line in the group that is similar to an earlier one."""
-    table = table.sort_by([("doc_id", "ascending"), ("line_no", "ascending")])
-    ids = table["set_id"].to_numpy()
-    parts = [shingle_sets(x, size) for _, x in text_chunks(table["line"])]
-    members = np.concatenate([m for m, _ in parts])
-    lengths = np.concatenate([np.diff(b) for _, b in parts])
-    owner = np.repeat(np.arange(len(ids)), lengths)
-    order = np.lexsort((members, rarity[bucket(members)], owner))
-    rows = [x.tolist() for x in np.split(members[order], np.cumsum(lengths)[:-1])]
-    sets = [frozenset(x) for x in rows]
-    index: dict[int, list[tuple[int, int]]] = {}  # prefix member: earlier lines that have it, and its position there
-    found = []
-    for i, row in enumerate(rows):
-        n = len(row)
+def later_matches(batches: Iterator[pa.RecordBatch], size: int, percent: int, rarity: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The ``set_id`` of each line that is similar to an earlier one of its group.
+
+    Rows come sorted by group (``leader``, ``left``, ``right``), document and line.
+    """
+    group = None
+    for batch in batches:
+        found = []
+        for at, lines in text_chunks(batch["line"]):
+            part = batch.slice(at, len(lines))
+            members, bounds = shingle_sets(lines, size)
+            ids, prefixes = signatures(members, bounds, rarity, percent)
+            members, bounds = members.view(np.int64).tolist(), bounds.tolist()
+            keys = zip(*(part[c].to_pylist() for c in ("leader", "left", "right")))
+            # Where ids of documents repeat, a row may hold another text than the one meant.
+            meant = (ids == part["set_id"].to_numpy()).tolist()
+            for i, (key, set_id, prefix) in enumerate(zip(keys, ids.tolist(), prefixes.to_pylist())):
+                if key != group:
+                    group, earlier = key, _Earlier(percent)
+                if meant[i] and earlier.has_similar(set_id, frozenset(members[bounds[i] : bounds[i + 1]]), prefix):
+                    found.append(set_id)
+        yield pa.RecordBatch.from_pydict({"set_id": pa.array(found, pa.int64())})
+
+
+class _Earlier:
+    """The sets of a group seen so far, found by the members of their prefixes."""
+
+    def __init__(self, percent: int) -> None:
+        self.percent = percent
+        self.sets: dict[int, frozenset[int]] = {}
+        self.index: dict[int, list[tuple[int, int]]] = {}  # member: sets with it in their prefix, and its position there
+
+    def has_similar(self, set_id: int, members: frozenset[int], prefix: list[int]) -> bool:
+        """Whether an earlier set is similar to this one, which then counts as earlier too."""
+        if set_id in self.sets:
+            return False
+        similar = self._meets(members, prefix)
+        self.sets[set_id] = members
+        for p, member in enumerate(prefix):
+            self.index.setdefault(member, []).append((set_id, p))
+        return similar
+
+    def _meets(self, members: frozenset[int], prefix: list[int]) -> bool:
+        n, percent = len(members), self.percent
         tried: set[int] = set()
-        match = False
-        prefix = row[: n - (percent * n + 99) // 100 + 1]
         for p, member in enumerate(prefix):
-            for j, q in index.get(member, ()):
-                m = len(rows[j])
-                if j in tried or 100 * min(n, m) < percent * max(n, m):
+            for other, q in self.index.get(member, ()):
+                m = len(self.sets[other])
+                if other in tried or 100 * min(n, m) < percent * max(n, m):
                     continue
                 # This is the first member in common, so no more can follow than what is left of the shorter rest.
                 if (100 + percent) * min(n - p, m - q) < percent * (n + m):
                     continue
-                tried.add(j)
-                if (100 + percent) * len(sets[i] & sets[j]) >= percent * (n + m):
-                    match = True
-                    break
-            if match:
-                break
-        if match:
-            found.append(ids[i])
-        for p, member in enumerate(prefix):
-            index.setdefault(member, []).append((i, p))
-    return np.array(found, np.int64)
+                tried.add(other)
+                if (100 + percent) * len(members & self.sets[other]) >= percent * (n + m):
+                    return True
+        return False
 
 
 def drop_repeated_lines(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
