@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from marketbars.llm.components import connected, in_blocks
 from marketbars.llm.rarity import bucket, count_buckets
-from marketbars.llm.shingles import candidate_groups, shingle_sets, signatures
+from marketbars.llm.shingles import candidate_groups, shingle_sets, shingles, signatures
 from marketbars.llm.storage import broadcast_if_small, written
 from marketbars.llm.words import text_chunks
 
@@ -37,7 +37,7 @@ def group_similar(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFram
     at least ``percent``; ``component_id`` is the smallest id reachable over links.
     """
     docs = docs.select("doc_id", "text")
-    rarity = count_buckets(docs, lambda texts: np.concatenate([shingle_sets(x, size)[0] for _, x in text_chunks(texts)] or [np.empty(0, np.uint64)]))
+    rarity = count_buckets(docs, lambda texts: np.concatenate([shingles(x, size)[0] for _, x in text_chunks(texts)] or [np.empty(0, np.uint64)]))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
