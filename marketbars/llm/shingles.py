@@ -27,10 +27,10 @@ def shingles(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     runs, at = hash_windows(hashes, words.first, size)
     found, where = [runs], [at]
     for n in np.unique(counts[(counts > 0) & (counts < size)]).tolist():
-        runs, at = hash_windows(hashes, words.first, n)
-        only = np.isin(at, words.first[:-1][counts == n])
-        found.append(mix(runs[only] + np.uint64(n)))
-        where.append(at[only])
+        begins = words.first[:-1][counts == n]
+        runs, _ = hash_windows(hashes[begins[:, None] + np.arange(n)].ravel(), np.arange(len(begins) + 1) * n, n)
+        found.append(mix(runs + np.uint64(n)))
+        where.append(begins)
     runs, at = np.concatenate(found), np.concatenate(where)
     return runs, np.repeat(np.arange(len(counts)), counts)[at]
 

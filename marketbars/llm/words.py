@@ -16,16 +16,24 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 CHUNK_BYTES = 1 << 20
-# Positions inside a word with a random number of their own; later ones reuse them, scaled.
-_POSITIONS = 64
+# A word's hash is a polynomial in this number over random values of its bytes, modulo 2 ** 64.
+_BASE = 0xD1342543DE82EF95
 
 
 def _tables(seed: int) -> np.ndarray:
-    """Random 64-bit numbers for each position in a word and byte value."""
-    return np.random.Generator(np.random.PCG64(seed)).integers(0, 1 << 64, _POSITIONS * 256, dtype=np.uint64)
+    """A random 64-bit number for each byte value."""
+    return np.random.Generator(np.random.PCG64(seed)).integers(0, 1 << 64, 256, dtype=np.uint64)
+
+
+def _powers(base: int, n: int) -> np.ndarray:
+    """The powers 0 to ``n`` of ``base``."""
+    out = np.full(n + 1, base, np.uint64)
+    out[0] = 1
+    return np.cumprod(out)
 
 
 _TABLES = {seed: _tables(seed) for seed in (1, 2)}
+_POWERS = [_powers(base, 1 << 16) for base in (_BASE, pow(_BASE, -1, 1 << 64))]
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _SPACE = np.zeros(256, dtype=bool)
@@ -86,24 +94,28 @@ def split_words(texts: pa.Array, lower: bool = False) -> Words:
     start = np.flatnonzero(begins)
     stops = ~inside
     stops[offsets] = True
-    stop = np.flatnonzero(stops)
-    end = stop[np.searchsorted(stop, start, side="right")] if len(start) else start
+    end = np.flatnonzero(stops[1:] & inside[:-1]) + 1
     return Words(data, start, end, np.searchsorted(start, offsets), offsets)
 
 
 def hash_words(words: Words, seed: int = 1) -> np.ndarray:
-    """A 64-bit hash of each word's bytes."""
-    if not len(words.start):
-        return np.empty(0, np.uint64)
-    length = words.end - words.start
-    begin = np.zeros(len(length) + 1, np.int64)
-    np.cumsum(length, out=begin[1:])
-    place = np.arange(begin[-1]) - np.repeat(begin[:-1], length)
-    value = words.data[place + np.repeat(words.start, length)]
-    terms = _TABLES[seed][(place % _POSITIONS) * 256 + value]
-    if length.max() > _POSITIONS:
-        terms *= (place // _POSITIONS * 2 + 1).astype(np.uint64)
-    return mix(np.add.reduceat(terms, begin[:-1]) + length.astype(np.uint64))
+    """A 64-bit hash of each word's bytes.
+
+    Running sums over a stretch of text give the polynomial of every word in it; dividing
+    by the power at the word's start makes it the same wherever the word stands.
+    """
+    out = np.empty(len(words.start), np.uint64)
+    at = 0
+    while at < len(out):
+        begin = words.start[at]
+        to = max(at + 1, int(np.searchsorted(words.end, begin + len(_POWERS[0]), side="left")))
+        start, end = words.start[at:to] - begin, words.end[at:to] - begin
+        power, inverse = _POWERS if end[-1] < len(_POWERS[0]) else (_powers(int(x[1]), int(end[-1])) for x in _POWERS)
+        sums = np.zeros(end[-1] + 1, np.uint64)
+        np.cumsum(_TABLES[seed][words.data[begin : begin + end[-1]]] * power[: end[-1]], out=sums[1:])
+        out[at:to] = (sums[end] - sums[start]) * inverse[start]
+        at = to
+    return mix(out + (words.end - words.start).astype(np.uint64))
 
 
 def mix(values: np.ndarray) -> np.ndarray:
