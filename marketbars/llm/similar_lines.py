@@ -62,11 +62,10 @@ def repeated_lines(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     groups = written(candidate_groups(lines).join(first, "set_id").select("leader", "set_id", "first.*"), "line-groups")
 
     # Fetch the first occurrence of each candidate line.
-    wanted = groups.select(F.col("doc_id").alias("of"), "line_no", "leader", "set_id")
-    texts = docs.join(broadcast_if_small(groups.select("doc_id").distinct()), "doc_id", "left_semi")
-    found = texts.join(wanted, F.col("doc_id") == F.col("of")).select(
-        "leader", "set_id", "doc_id", "line_no", F.get(F.split("text", "\n"), F.col("line_no").cast("int")).alias("line")
-    )
+    place = ["doc_id", "line_no"]
+    texts = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line")).withColumn("line_no", F.col("line_no").cast("long"))
+    texts = texts.join(broadcast_if_small(groups.select(place).distinct(), 1_000_000), place, "left_semi")
+    found = texts.join(groups, place).select("leader", "set_id", *place, "line")
     members = in_blocks(found, ["leader"], "set_id", BLOCK)
 
     # Most groups are tiny, so a task walks through its sorted groups instead of being called for each.

@@ -13,7 +13,8 @@ from marketbars.session import checkpoint_root
 def written(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new table and read it back: computed once, and safe from lost executors."""
     path = f"{checkpoint_root(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    # Hashes and texts seldom repeat, so building dictionaries of them is wasted.
+    df.write.option("parquet.enable.dictionary", "false").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
