@@ -1,6 +1,7 @@
 """Near-duplicate documents by an exact n-gram Jaccard join over prefix trees.
 
-Documents whose rarest word runs meet form candidate groups. In each group the sets,
+Documents whose rarest word runs meet form candidate groups, less those that differ too
+much by length or by a few bits that stand for their sets. In each group the sets,
 in one global order, make a prefix tree. One walk down the tree counts the overlap of
 every set with all others, shared by all sets below a branch; branches that can no
 longer reach the similarity, by what remains of their length, are cut.
@@ -13,6 +14,7 @@ and the text are read.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -44,13 +46,18 @@ def group_similar(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFram
             for at, texts in text_chunks(batch["text"]):
                 members, bounds = shingle_sets(texts, size)
                 ids, prefixes = signatures(members, bounds, rarity, percent)
-                columns = [batch["doc_id"].slice(at, len(texts)), pa.array(np.diff(bounds)), pa.array(ids), prefixes]
-                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_shingles", "set_id", "prefix"])
+                columns = [batch["doc_id"].slice(at, len(texts)), pa.array(np.diff(bounds)), pa.array(ids), prefixes, parities(members, bounds)]
+                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_shingles", "set_id", "prefix", "parity"])
 
-    sets = written(docs.mapInArrow(sign, "doc_id long, n_shingles long, set_id long, prefix array<long>"), "document-sets")
+    sets = written(docs.mapInArrow(sign, "doc_id long, n_shingles long, set_id long, prefix array<long>, parity binary"), "document-sets")
     compared = sets.where("doc_id is not null and n_shingles > 0")
-    first = compared.groupBy("set_id").agg(F.min("doc_id").alias("first_id"))
-    groups = written(candidate_groups(compared).join(first, "set_id"), "document-groups")
+    first = compared.groupBy("set_id").agg(F.min("doc_id").alias("first_id"), F.min("n_shingles").alias("length"), F.first("parity").alias("parity"))
+    # Texts are large, so they are fetched only for sets that may still be similar by their parity bits.
+    group = ["leader", "left", "right"]
+    candidates = in_blocks(written(candidate_groups(compared).join(first, "set_id"), "document-candidates"), ["leader"], "set_id", BLOCK)
+    dealt = candidates.repartition(*group).sortWithinPartitions(*group)
+    near = dealt.mapInArrow(lambda batches: with_near_parity(batches, percent), "leader long, set_id long, first_id long")
+    groups = written(near.distinct(), "document-groups")
     texts = docs.join(broadcast_if_small(groups.select("first_id").distinct()), F.col("doc_id") == F.col("first_id"), "left_semi")
     # A repeated id may have several texts; only the one whose set is in the group belongs there.
     members = in_blocks(groups, ["leader"], "set_id", BLOCK).join(texts, F.col("first_id") == F.col("doc_id"))
@@ -67,6 +74,49 @@ def group_similar(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFram
     return joined.select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
+def parities(members: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """For each set, one bit for each of at least as many buckets as it has members: whether the bucket holds an odd number.
+
+    Where the bits of two sets differ, the sets differ too, by at least one member for each bit.
+    """
+    lengths = np.diff(bounds)
+    bits = 1 << np.ceil(np.log2(np.maximum(lengths, 64))).astype(np.int64)
+    ends = np.concatenate([[0], np.cumsum(bits)])
+    place = np.repeat(ends[:-1], lengths) + (members & np.repeat(bits - 1, lengths).astype(np.uint64)).astype(np.int64)
+    odd = np.packbits(np.bincount(place, minlength=ends[-1]) & 1, bitorder="little")
+    return pa.Array.from_buffers(pa.large_binary(), len(lengths), [None, pa.py_buffer(ends // 8), pa.py_buffer(odd)]).cast(pa.binary())
+
+
+def _fold(parity: int, bits: int, fewer: int) -> int:
+    """The parities of ``fewer`` buckets, from those of ``bits`` buckets."""
+    while bits > fewer:
+        bits //= 2
+        parity = (parity >> bits) ^ (parity & ((1 << bits) - 1))
+    return parity
+
+
+def with_near_parity(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Those rows that another row of their group may be similar to, by length and parity bits.
+
+    Rows come sorted by group (``leader``, ``left``, ``right``), which :func:`in_blocks` keeps small.
+    """
+    columns = ("leader", "left", "right", "length", "set_id", "first_id", "parity")
+    rows = (row for batch in batches for row in zip(*(batch[c].to_pylist() for c in columns)))
+    for (leader, _, _), group in itertools.groupby(rows, key=lambda row: row[:3]):
+        sets = sorted((n, set_id, first_id, int.from_bytes(parity, "little"), 8 * len(parity)) for *_, n, set_id, first_id, parity in group)
+        near = [False] * len(sets)
+        for i, (n, _, _, x, bits) in enumerate(sets):
+            for j in range(i + 1, len(sets)):
+                m, _, _, y, more = sets[j]
+                if percent * m > 100 * n:
+                    break
+                if not (near[i] and near[j]) and (100 + percent) * (x ^ _fold(y, more, bits)).bit_count() <= (100 - percent) * (n + m):
+                    near[i] = near[j] = True
+        found = [s for s, is_near in zip(sets, near) if is_near]
+        if found:
+            yield pa.RecordBatch.from_pydict({"leader": pa.array([leader] * len(found)), "set_id": pa.array([s[1] for s in found]), "first_id": pa.array([s[2] for s in found])})
+
+
 def tree_links(table: pa.Table, size: int, percent: int, rarity: np.ndarray) -> np.ndarray:
     """Links that connect the similar documents of one group: no link is given between documents already connected.
 
