@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketbars.llm.rarity import bucket
-from marketbars.llm.storage import broadcast_if_small, written
 from marketbars.llm.words import hash_windows, hash_words, mix, split_words
 
 
@@ -75,5 +74,4 @@ def candidate_groups(sets: DataFrame) -> DataFrame:
     """
     postings = sets.select("set_id", F.explode("prefix").alias("member"))
     shared = postings.groupBy("member").agg(F.min("set_id").alias("leader"), F.max("set_id").alias("last")).where("leader < last")
-    shared = broadcast_if_small(written(shared.select("member", "leader"), "shared-members"), 1_000_000)
     return postings.join(shared, "member").select("leader", "set_id").distinct()
