@@ -2,8 +2,10 @@
 
 Iterative proportional fitting: words are summed for each combination of the columns,
 and the sums are scaled to the target shares of one column after the other until all
-fit. The scale of a combination is the weight of its documents. Weights are brought down
-so that the largest is 1 and then are the probabilities to keep a document.
+fit. The scale of a combination is the weight of its documents. Weights are scaled to
+the wanted size of the sample and cut off at 1, and then are the probabilities to keep a
+document. So a combination too rare for its target is kept whole and falls short of it,
+while the others keep their shares among each other.
 
 Only DataFrame functions are used. Null values are a category of their own. Null and
 blank texts have no words: they don't count in the fit and share the probability of
@@ -26,6 +28,8 @@ TOPICS = {
 }
 # Shares by category, or the power of a category's present share that its target follows: 1 keeps it, 0 makes all equal.
 TARGETS: dict[str, dict[str, float] | float] = {"source": 0.8, "lang": 0.8, "topic": {"table": 0.01}}
+# Share of all words that a sample for training keeps.
+SAMPLE_RATE = 0.75
 
 
 def topic_of(text: Column) -> Column:
@@ -77,14 +81,35 @@ def rake(cells: DataFrame, targets: dict[str, dict[str, float] | float], rounds:
     return fitted.drop(*goals.values())
 
 
-def with_mix(docs: DataFrame, targets: dict[str, dict[str, float] | float] = TARGETS, seed: int = 11) -> DataFrame:
-    """``docs`` with ``_mix``: topic, words, probability, and whether the document is kept."""
+def sample_scale(weights: DataFrame, rate: float | None) -> float:
+    """What to multiply ``weight`` by, so that with 1 as the limit the share ``rate`` of all ``words`` is expected to be kept."""
+    weighted = F.col("words") * F.col("weight")
+    words, rest, largest = weights.where("words > 0").agg(F.sum("words"), F.sum(weighted), F.max("weight")).first()
+    if not rest:
+        return 1.0
+    if rate is None:
+        return 1 / largest
+    wanted, whole, scale = rate * words, 0, rate * words / rest
+    while True:
+        # What combinations kept whole can't give, the others make up for.
+        full = F.col("weight") * scale >= 1
+        now, rest = weights.agg(F.sum(F.when(full, F.col("words"))), F.sum(F.when(~full, weighted))).first()
+        if not rest or (now or 0) <= whole:
+            return scale
+        whole, scale = now, max(scale, (wanted - now) / rest)
+
+
+def with_mix(docs: DataFrame, targets: dict[str, dict[str, float] | float] = TARGETS, seed: int = 11, rate: float | None = None) -> DataFrame:
+    """``docs`` with ``_mix``: topic, words, probability, and whether the document is kept.
+
+    ``rate`` is the share of all words to keep. Without it the sample is the largest one
+    that meets every target in full, which a single rare category can make very small.
+    """
     categories = {name: topic_of(F.col("text")) if name == "topic" else F.col(name).cast("string") for name in targets}
     words = count_words(F.col("text"))
     cells = docs.select(words.alias("words"), *(c.alias(name) for name, c in categories.items())).groupBy(*targets).agg(F.sum("words").alias("words"))
     weights = rake(written(cells, "mix-cells"), targets)
-    largest = weights.where("words > 0").agg(F.max("weight")).first()[0] or 1.0
-    chance = F.when(F.col("words") > 0, F.least(F.lit(1.0), F.col("weight") / largest)).otherwise(1.0)
+    chance = F.when(F.col("words") > 0, F.least(F.lit(1.0), F.col("weight") * sample_scale(weights, rate))).otherwise(1.0)
     weights = written(weights.select(F.struct(*targets).alias("_cell"), chance.alias("_chance")), "mix-chances")
     found = docs.withColumn("_key", F.struct(*(c.alias(name) for name, c in categories.items())))
     found = found.join(broadcast_if_small(weights), F.col("_key").eqNullSafe(F.col("_cell")), "left")

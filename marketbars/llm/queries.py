@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from marketbars.llm.byte_pairs import encode_texts, vocabulary
 from marketbars.llm.line_rules import clean_lines
 from marketbars.llm.language_model import score_texts
-from marketbars.llm.mixing import with_mix
+from marketbars.llm.mixing import SAMPLE_RATE, with_mix
 from marketbars.llm.repeated_passages import drop_repeated_passages
 from marketbars.llm.secret_scan import find_secrets
 from marketbars.llm.similar_documents import group_similar
@@ -79,7 +79,7 @@ def distinct_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The probability of each document in a mix of sources, languages and topics, and whether it was drawn."""
-    return with_mix(table(spark, tables_dir, "documents")).select("doc_id", "source", "lang", "_mix.*")
+    return with_mix(table(spark, tables_dir, "documents"), rate=SAMPLE_RATE).select("doc_id", "source", "lang", "_mix.*")
 
 
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketbars.llm.byte_pairs import encode_texts, vocabulary
-from marketbars.llm.mixing import with_mix
+from marketbars.llm.mixing import SAMPLE_RATE, with_mix
 from marketbars.llm.similar_documents import group_similar
 from marketbars.llm.similar_lines import drop_repeated_lines
 from marketbars.llm.toxicity import fit_toxicity, score_toxicity
@@ -37,7 +37,7 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 def sample_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """A sample that is closer to even shares of sources and languages."""
-    return with_mix(docs).where("_mix.kept").select(docs.columns)
+    return with_mix(docs, rate=SAMPLE_RATE).where("_mix.kept").select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
