@@ -15,11 +15,16 @@ alone, so rows that repeat an id and fall in one combination stay or go together
 
 from __future__ import annotations
 
+import logging
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketbars.llm.storage import broadcast_if_small, written
 
+log = logging.getLogger(__name__)
+
 # A topic is the first one of which a text holds a phrase.
 TOPICS = {
     "licensed": ("Licensed under", "licensed under", "License.", "All rights reserved"),
@@ -30,6 +35,9 @@ TOPICS = {
 TARGETS: dict[str, dict[str, float] | float] = {"source": 0.8, "lang": 0.8, "topic": {"table": 0.01}}
 # Share of all words that a sample for training keeps.
 SAMPLE_RATE = 0.75
+# Fitting ends when the shares of a column are off their targets by no more than this part of them.
+TOLERANCE = 0.001
+ROUNDS = 5  # between two looks at how well the shares fit
 
 
 def topic_of(text: Column) -> Column:
@@ -47,11 +55,12 @@ def count_words(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
 
 
-def rake(cells: DataFrame, targets: dict[str, dict[str, float] | float], rounds: int = 6) -> DataFrame:
+def rake(cells: DataFrame, targets: dict[str, dict[str, float] | float], tolerance: float = TOLERANCE) -> DataFrame:
     """Add ``weight`` to ``cells``, a small written table of ``words`` by the columns of ``targets``.
 
     Of the words times weights, each category then has its target share. Categories that
-    a dictionary of shares doesn't list divide what it leaves over as they do now.
+    a dictionary of shares doesn't list divide what it leaves over as they do now. Targets
+    that contradict each other are fitted until more rounds hardly help, and logged.
     """
     of = lambda name, what: F.sum(what).over(Window.partitionBy(name))
     total, n = cells.agg(F.sum("words"), F.count("*")).first()
@@ -73,12 +82,22 @@ def rake(cells: DataFrame, targets: dict[str, dict[str, float] | float], rounds:
             goal = F.pow(share, F.lit(target))
         goals[name] = f"_goal_{name}"
         fitted = fitted.withColumn(goals[name], goal)
-    for _ in range(rounds):
-        for name, goal in goals.items():
-            now = of(name, F.col("words") * F.col("weight"))
-            fitted = fitted.withColumn("weight", F.when(now > 0, F.col("weight") * F.col(goal) / now).otherwise(F.col("weight")))
+    # What each category was last multiplied by: the same for all of a column once its shares fit.
+    steps = {name: f"_step_{name}" for name in targets}
+    spread = [F.max(step) / F.min(F.when(F.col(step) > 0, F.col(step))) - 1 for step in steps.values()]
+    off = math.inf
+    while off > tolerance:
+        for _ in range(ROUNDS):
+            for name, goal in goals.items():
+                now = of(name, F.col("words") * F.col("weight"))
+                fitted = fitted.withColumn(steps[name], F.when(now > 0, F.col(goal) / now))
+                fitted = fitted.withColumn("weight", F.col("weight") * F.coalesce(steps[name], F.lit(1.0)))
         fitted = together(written(fitted, "mix-weights"))
-    return fitted.drop(*goals.values())
+        before, off = off, max((x for x in fitted.agg(*spread).first() if x is not None), default=0.0)
+        if off > tolerance and off > 0.99 * before:
+            log.warning("targets of %s contradict each other: shares stay up to %.2g%% off", ", ".join(targets), 100 * off)
+            break
+    return fitted.drop(*goals.values(), *steps.values())
 
 
 def sample_scale(weights: DataFrame, rate: float | None) -> float:
