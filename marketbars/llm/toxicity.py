@@ -8,8 +8,10 @@ nor trees have seen turns their margin into a probability.
 
 Null texts count as empty and get the score of a text without any sign of toxicity.
 Labels that are null, or of documents without a row, are left out; a repeated label
-counts once, as toxic if any copy is. Without labels of both classes every score is the
-share of toxic labels (0 if there are none). Only the text is ever an input of a score.
+counts once, as toxic if any copy is. Toxic documents can be rare, so of many labels each
+class is drawn for itself, and the calibration weighs its rows to undo that. With fewer
+than four labels of a class every score is the share of toxic labels (0 if there are
+none). Only the text is ever an input of a score.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ import pyarrow as pa
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
@@ -39,7 +41,10 @@ NEAR = 5  # words between a lexicon word and a second person
 
 @dataclass(frozen=True)
 class ToxicityConfig:
-    """``max_labelled`` bounds the labelled rows that the model learns from; they are picked by a hash of the id."""
+    """``max_labelled`` bounds the labelled documents that the model learns from: up to half of each class, or more if the other has fewer.
+
+    They are picked by a hash of the id.
+    """
 
     max_labelled: int = 20_000
     max_terms: int = 5_000
@@ -175,14 +180,24 @@ def measure(docs: DataFrame, model: ToxicityModel, keep: tuple[str, ...] = ("doc
 def fit_toxicity(docs: DataFrame, labels: DataFrame, config: ToxicityConfig = ToxicityConfig()) -> ToxicityModel:
     """Learn from the texts of ``docs`` that ``labels`` (``doc_id``, ``toxic``) covers."""
     known = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    # At most max_labelled rows of two numbers: small enough to send everywhere.
-    known = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(config.max_labelled)
-    part = F.pmod(F.xxhash64("doc_id", F.lit(config.seed)), F.lit(4)).alias("part")
-    labelled = written(docs.select("doc_id", "text").join(F.broadcast(known), "doc_id").select("doc_id", "text", "toxic", part), "labelled-texts")
-
-    counts = {(r.part, r.toxic): r["count"] for r in labelled.groupBy("part", "toxic").count().collect()}
-    toxic, clean = (sum(v for (_, t), v in counts.items() if t == k) for k in (1, 0))
+    known = written(known.where("toxic in (0, 1)").join(docs.select("doc_id"), "doc_id", "left_semi"), "known-labels")
+    of_class = {r.toxic: r["count"] for r in known.groupBy("toxic").count().collect()}
+    toxic, clean = of_class.get(1, 0), of_class.get(0, 0)
     base_rate = toxic / max(toxic + clean, 1)
+    half = config.max_labelled // 2
+    drawn = {1: min(toxic, max(half, config.max_labelled - clean)), 0: min(clean, max(half, config.max_labelled - toxic))}
+
+    def draw(label: int) -> DataFrame:
+        """Documents of one class, dealt evenly over four parts; each stands for ``weight`` of them."""
+        order = [F.xxhash64("doc_id", F.lit(config.seed)), F.col("doc_id")]
+        taken = known.where(F.col("toxic") == label).orderBy(*order).limit(drawn[label])
+        part = F.row_number().over(Window.partitionBy("toxic").orderBy(*order)) % 4
+        return taken.select("doc_id", "toxic", part.alias("part"), F.lit(of_class.get(label, 0) / max(drawn[label], 1)).alias("weight"))
+
+    # At most max_labelled rows of a few numbers: small enough to send everywhere.
+    sample = F.broadcast(draw(1).union(draw(0)))
+    labelled = written(docs.select("doc_id", "text").join(sample, "doc_id").select("doc_id", "text", "toxic", "part", "weight"), "labelled-texts")
+    counts = {(r.part, r.toxic): r["count"] for r in labelled.groupBy("part", "toxic").count().collect()}
     nothing = ToxicityModel(np.empty(0, np.uint64), np.empty(0), base_rate)
     if not all(counts.get((p, t)) for p in range(4) for t in (0, 1)):
         return nothing
@@ -199,13 +214,13 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, config: ToxicityConfig = To
     order = np.argsort(hashes)
     lexicon = ToxicityModel(hashes[order], terms["weight"].to_numpy(np.float64)[order], base_rate)
 
-    rows = measure(labelled.where("part >= 2"), lexicon, ("part", "toxic")).coalesce(8)
-    rows = rows.select("part", F.col("toxic").cast("double").alias("label"), array_to_vector("_features").alias("_features")).persist()
+    rows = measure(labelled.where("part >= 2"), lexicon, ("part", "toxic", "weight")).coalesce(8)
+    rows = rows.select("part", "weight", F.col("toxic").cast("double").alias("label"), array_to_vector("_features").alias("_features")).persist()
     trees = GBTClassifier(
         featuresCol="_features", predictionCol="_class", maxIter=config.trees, maxDepth=config.depth, stepSize=0.3, seed=config.seed
     ).fit(rows.where("part = 2"))
     trees.setRawPredictionCol("_raw").setProbabilityCol("_probability")
-    calibration = IsotonicRegression(featuresCol="_margin", predictionCol="_predicted").fit(_margin(rows.where("part = 3"), trees))
+    calibration = IsotonicRegression(featuresCol="_margin", predictionCol="_predicted", weightCol="weight").fit(_margin(rows.where("part = 3"), trees))
     rows.unpersist()
     return ToxicityModel(lexicon.terms, lexicon.weights, base_rate, trees, calibration)
 
