@@ -74,7 +74,7 @@ def similar_document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def distinct_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document that has lines of its own left once similar later lines are gone, with what is left of it."""
-    return drop_repeated_lines(table(spark, tables_dir, "documents")).select("doc_id", "text")
+    return drop_repeated_lines(table(spark, tables_dir, "documents"), size=1).select("doc_id", "text")
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Line deduplication by an exact set-similarity join.
 
-A line is the set of its word runs, ordered by how rare they are in the corpus. A line
+A line is the set of its word runs (with a ``size`` of 1, of its words), ordered by how rare they are in the corpus. A line
 goes if an earlier one, by document id and place, has a similar set. Lines whose rarest
 runs meet form candidate groups, where prefix, length and position filters leave few
 pairs to verify, and a line is done with its first match.

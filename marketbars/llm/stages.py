@@ -25,8 +25,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def drop_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents without lines that repeat an earlier one."""
-    return drop_repeated_lines(docs).select(docs.columns)
+    """Documents without lines that have nearly the same words as an earlier one."""
+    return drop_repeated_lines(docs, size=1).select(docs.columns)
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
