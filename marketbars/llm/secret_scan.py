@@ -48,7 +48,7 @@ RULES = (
     Rule("web_token", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+", 40),
     Rule("hosting_token", r"gh[pousr]_[A-Za-z0-9]+", 40),
     Rule("chat_token", r"xox[abprs]-[A-Za-z0-9-]+", 20),
-    Rule("url_login", r"[a-z][a-z0-9+.-]{1,20}://[^\s/:@]{1,64}:[^\s/:@]{3,64}@", 12),
+    Rule("url_login", r"[a-z][a-z0-9+.-]{1,20}://[^\s/:@]+:[^\s/:@]{3,}@", 12),
 )
 
 SCHEMA = "doc_id long, spans array<struct<kind: string, start: long, end: long, base: boolean>>"
