@@ -12,13 +12,16 @@ from pyspark.sql import functions as F
 from marketbars.llm.byte_pairs import encode_texts, vocabulary
 from marketbars.llm.line_rules import clean_lines
 from marketbars.llm.language_model import score_texts
+from marketbars.llm.manifest import row_digest, with_proofs
 from marketbars.llm.mixing import SAMPLE_RATE, with_mix
+from marketbars.llm.packing import english_vocabulary, pack_documents
 from marketbars.llm.repeated_passages import drop_repeated_passages
 from marketbars.llm.secret_scan import find_secrets
 from marketbars.llm.similar_documents import group_similar
 from marketbars.llm.similar_lines import drop_repeated_lines
 from marketbars.llm.similar_vectors import link_vectors
 from marketbars.llm.toxicity import fit_toxicity, score_toxicity
+from marketbars.llm.whitening import fit_whitening, whiten
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -98,3 +101,28 @@ def text_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Links and groups of embeddings of one label with a cosine of 0.93 or more."""
     return link_vectors(table(spark, tables_dir, "embeddings"), least=0.93)
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each document, or each piece of a long one, stands in training sequences of 2048 tokens."""
+    return pack_documents(table(spark, tables_dir, "documents"), english_vocabulary())
+
+
+def dataset_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's proof of membership, and whether it holds for what is found now.
+
+    To show that changes are noticed, half of the documents are checked without their line breaks.
+    """
+    docs = table(spark, tables_dir, "documents")
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    found = F.when(id_remainder(2) == 0, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    leaves = docs.select(F.col("doc_id").alias("id"), F.col("source").alias("part"), row_digest([*fields, F.col("text")]).alias("leaf"), row_digest([*fields, found]).alias("claimed"))
+    return with_proofs(leaves).withColumnRenamed("id", "doc_id").withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The four leading components of each embedding, whitened, with how well the fit holds."""
+    vectors = table(spark, tables_dir, "embeddings")
+    fits = fit_whitening(vectors)
+    error = max((fit.error for fit in fits.values()), default=0.0)
+    return whiten(vectors, fits).withColumns({"deviation": F.col("deviation").cast("long"), "identity_error": F.lit(error)})
