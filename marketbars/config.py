@@ -49,20 +49,28 @@ class IndicatorConfig:
 
 @dataclass(frozen=True)
 class RegimeConfig:
+    """``input_mode`` is the mode in which the feature layer was written: only appended layers hold several versions of a key."""
+
     benchmark_symbol: str = "SPY"
     write_mode: str = "upsert_latest"
+    input_mode: str = "upsert_latest"
 
     def __post_init__(self) -> None:
         check_write_mode(self.write_mode)
+        check_write_mode(self.input_mode)
 
 
 @dataclass(frozen=True)
 class TrendConfig:
+    """``input_mode`` is the mode in which the layers read were written, as in :class:`RegimeConfig`."""
+
     write_mode: str = "upsert_latest"
+    input_mode: str = "upsert_latest"
     per_symbol_fallback: bool = False
 
     def __post_init__(self) -> None:
         check_write_mode(self.write_mode)
+        check_write_mode(self.input_mode)
 
 
 @dataclass(frozen=True)
@@ -82,6 +90,9 @@ class StrategyConfig:
     slippage_bps: float = 2.0
     commission: float = 0.0
     notional: float = 10000.0
+    weight_cap: float = 0.15
+    target_volatility: float = 0.10
+    volatility_sessions: int = 63
     sessions_per_year: int = 252
     benchmark_symbol: str = "SPY"
 

@@ -91,7 +91,9 @@ def ingest_bars(bars: DataFrame, requests: DataFrame, cfg: IngestConfig | None =
     return ingest_typed(typed_feed_rows(bars, requests), cfg, keep_order)
 
 
-def ingest_typed(typed: DataFrame, cfg: IngestConfig | None = None, keep_order: bool = False) -> DataFrame:
+def ingest_typed(
+    typed: DataFrame, cfg: IngestConfig | None = None, keep_order: bool = False, mark_adjusted: bool = False
+) -> DataFrame:
     """:func:`ingest_bars` from already typed rows (see :func:`typed_feed_rows`).
 
     Both feeds are shuffled once by ``(symbol, run_id)``, which also spreads a
@@ -99,7 +101,8 @@ def ingest_typed(typed: DataFrame, cfg: IngestConfig | None = None, keep_order:
     same-date range frame finds the adjusted close (latest pull, then last read;
     repeated adjusted dates collapse there and cannot multiply trade rows), and
     a whole-partition frame tells whether any trade date of the run matched.
-    One scan and one exchange, no join.
+    One scan and one exchange, no join. ``mark_adjusted`` adds ``from_adjusted_feed``:
+    whether a row's adjusted close came from that feed.
     """
     cfg = cfg or IngestConfig()
     kept = kept_rows(typed).where(F.col("what_to_show").isin(cfg.trades_feed, cfg.adjusted_feed))
@@ -126,6 +129,8 @@ def ingest_typed(typed: DataFrame, cfg: IngestConfig | None = None, keep_order:
     cols = list(INGESTED_COLUMNS)
     if keep_order:
         cols += ["run_id", "file_name", "row_no"]
+    if mark_adjusted:
+        cols.append(F.col("adjusted_close").isNotNull().alias("from_adjusted_feed"))
     return out.select(*cols)
 
 

@@ -91,7 +91,8 @@ def holding_changes(held: DataFrame, sessions: DataFrame) -> DataFrame:
 def position_returns(held: DataFrame, trades: DataFrame, marks: DataFrame, sessions: DataFrame) -> DataFrame:
     """Daily return of each held trade: from the entry fill to the first close, then
     close to close (a gap day returns 0), plus the exit leg from the last close to
-    the exit fill on the exit's session, at the last held weight."""
+    the exit fill on the exit's session, at the last held weight. A return on a price of
+    zero is null and counts as none."""
     t = trades.select("symbol", "signal_date", "entry_price", "exit_date", "exit_price")
     rows = held.select("date", "symbol", "signal_date", "weight").join(t, ["symbol", "signal_date"]).join(
         marks, ["symbol", "date"], "left"
@@ -100,7 +101,7 @@ def position_returns(held: DataFrame, trades: DataFrame, marks: DataFrame, sessi
     mark = F.coalesce(F.last("adj_close", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0)), F.col("entry_price"))
     rows = rows.withColumn("_mark", mark)
     rows = rows.withColumn("_prev", F.coalesce(F.lag("_mark").over(w), F.col("entry_price")))
-    daily = rows.select("date", "symbol", "signal_date", "weight", (F.col("_mark") / F.col("_prev") - 1.0).alias("ret"))
+    daily = rows.select("date", "symbol", "signal_date", "weight", (F.try_divide("_mark", "_prev") - 1.0).alias("ret"))
     last = rows.groupBy("symbol", "signal_date").agg(F.max_by(F.struct("_mark", "weight"), "date").alias("_l"))
     exits = (
         t.where(F.col("exit_price").isNotNull())
@@ -109,7 +110,7 @@ def position_returns(held: DataFrame, trades: DataFrame, marks: DataFrame, sessi
         .select(
             F.col("session_date").alias("date"), "symbol", "signal_date",
             F.col("_l.weight").alias("weight"),
-            (F.col("exit_price") / F.col("_l._mark") - 1.0).alias("ret"),
+            (F.try_divide("exit_price", "_l._mark") - 1.0).alias("ret"),
         )
     )
     return daily.unionByName(exits)

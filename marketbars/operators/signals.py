@@ -9,6 +9,8 @@ forking the full feature plan.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +19,11 @@ from marketbars.functions.windows import series_window, trailing
 from marketbars.operators.indicators import gap_row
 
 
+def regime_is_on() -> Column:
+    """Whether the benchmark closes above its long average; false if either is unknown."""
+    return F.coalesce(F.col("adj_close") > F.col("sma200"), F.lit(False))
+
+
 def regime_table(benchmark_features: DataFrame) -> DataFrame:
     """One row per benchmark feature row: values deciding the regime and its state.
 
@@ -29,7 +36,7 @@ def regime_table(benchmark_features: DataFrame) -> DataFrame:
         F.col("adj_close").alias("benchmark_adj_close"),
         F.col("sma200").alias("benchmark_sma200"),
         known.alias("regime_known"),
-        (known & (F.col("adj_close") > F.col("sma200"))).alias("regime_on"),
+        regime_is_on().alias("regime_on"),
     )
 
 
@@ -89,11 +96,11 @@ def rate_of_change(df: DataFrame, n: int = 63, name: str = "roc63") -> DataFrame
     return df.withColumn(name, F.try_divide(F.col("adj_close"), earlier) - 1.0)
 
 
-def rank_candidates(entries: DataFrame, k: int = 10, score: str = "roc63") -> DataFrame:
-    """Keep the ``k`` best entries per date by ``score`` descending, nulls last, ties by
+def rank_candidates(entries: DataFrame, k: int = 10, score: str = "roc63", within: Sequence[str] = ()) -> DataFrame:
+    """Keep the ``k`` best entries per date (and ``within`` columns) by ``score`` descending, nulls last, ties by
     symbol. ``row_number() <= k`` is planned as a group limit, so each task keeps at
     most ``k`` rows per date before the shuffle."""
-    w = Window.partitionBy("date").orderBy(F.col(score).desc_nulls_last(), F.col("symbol").asc())
+    w = Window.partitionBy(*within, "date").orderBy(F.col(score).desc_nulls_last(), F.col("symbol").asc())
     ranked = entries.withColumn("rank", F.row_number().over(w).cast("int"))
     return ranked.where(F.col("rank") <= k)
 

@@ -95,7 +95,10 @@ def first_exit(fills: DataFrame, sessions: DataFrame, cfg: StrategyConfig | None
 
 
 def apply_costs(exits: DataFrame, fills: DataFrame, cfg: StrategyConfig | None = None) -> DataFrame:
-    """Slippage on both legs and a per-leg commission against a fixed notional."""
+    """Slippage on both legs and a per-leg commission against a fixed notional.
+
+    Returns on a fill price of zero are null.
+    """
     cfg = cfg or StrategyConfig()
     s = cfg.slippage_bps / 10000.0
     df = exits.where(F.col("exit_price").isNotNull()).join(fills, ["symbol", "signal_date"])
@@ -106,8 +109,8 @@ def apply_costs(exits: DataFrame, fills: DataFrame, cfg: StrategyConfig | None =
         "signal_date",
         buy.alias("buy_price"),
         sell.alias("sell_price"),
-        (F.col("exit_price") / F.col("fill_price") - 1.0).alias("gross_return"),
-        (sell / buy - 1.0 - 2.0 * cfg.commission / cfg.notional).alias("net_return"),
+        (F.try_divide("exit_price", "fill_price") - 1.0).alias("gross_return"),
+        (F.try_divide(sell, buy) - 1.0 - 2.0 * cfg.commission / cfg.notional).alias("net_return"),
     )
 
 

@@ -6,6 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketbars.plans import compaction as KJ
 from marketbars.plans import feed_jobs as FJ
 from marketbars.plans import panel_jobs as PJ
 from marketbars.plans import stage_jobs as DJ
@@ -13,6 +14,7 @@ from marketbars.plans import storage_jobs as WJ
 from marketbars.plans import stream_jobs as TJ
 from marketbars.plans import strategy_jobs as SJ
 from marketbars.plans import universe_jobs as UJ
+from marketbars.plans import updates as NJ
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -92,6 +94,18 @@ JOBS: dict[str, Job] = {
     "ingest_commit_log": WJ.ingest_commit_log,
     "stream_latest_bars": TJ.stream_latest_bars,
     "stream_run_counts": TJ.stream_run_counts,
+    # sizing and studies of the signals
+    "atr_position_sizes": SJ.atr_position_sizes,
+    "volatility_target": SJ.volatility_target,
+    "sector_strength": SJ.sector_strength,
+    "signal_forward_returns": SJ.signal_forward_returns,
+    "walk_forward_validation": SJ.walk_forward_validation,
+    "signal_revisions": PJ.signal_revisions,
+    # upkeep of the layers
+    "nightly_update": NJ.nightly_update,
+    "withdraw_run": NJ.withdraw_run,
+    "compact_cleaned_layer": KJ.compact_cleaned_layer,
+    "rebase_adjusted_history": WJ.rebase_adjusted_history,
 }
 
 KEYS: dict[str, list[str]] = {
@@ -165,4 +179,14 @@ KEYS: dict[str, list[str]] = {
     "stream_latest_bars": ["symbol", "date"],
     "stream_run_counts": ["run_id", "what_to_show"],
     "restart_ingest_after_stop": ["row_id"],
+    "atr_position_sizes": ["date", "symbol", "signal_date"],
+    "volatility_target": ["date"],
+    "sector_strength": ["date", "sector"],
+    "signal_forward_returns": ["horizon", "regime", "signal"],
+    "walk_forward_validation": ["test_year"],
+    "signal_revisions": ["symbol", "date", "signal", "known_on"],
+    "nightly_update": ["symbol"],
+    "withdraw_run": ["symbol", "date"],
+    "compact_cleaned_layer": ["symbol"],
+    "rebase_adjusted_history": ["row_id"],
 }

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from marketbars.config import IndicatorConfig, StrategyConfig
 from marketbars.operators import panel as P
+from marketbars.operators import revisions as RV
 from marketbars.operators.indicators import compute_features, feature_layer, indicator_summary
 from marketbars.operators.signals import (
     apply_regime,
@@ -22,6 +23,7 @@ from marketbars.operators.signals import (
     setup_flags,
     trend_flags,
 )
+from marketbars.session import checkpoint_root
 from marketbars.sources.tables import read_table
 
 BAR_COLUMNS = [
@@ -296,3 +298,9 @@ def daily_signal_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return latest.select(
         "symbol", "date", "s.adj_close", "s.regime_on", "s.trend_eligible", "s.is_setup", "s.is_entry", "s.roc63"
     )
+
+
+def signal_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Setups and entries that later pulls or corrections added or removed, day by day."""
+    checkpoint_root(spark)
+    return RV.signal_revisions(read_table(spark, tables_dir, "panel_bars"))

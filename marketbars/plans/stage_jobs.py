@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from marketbars.operators import ingest as I
 from marketbars.operators.quality import CLEANED_COLUMNS
 from marketbars.plans import stages as S
-from marketbars.plans.feed_jobs import load_ingested, requested_symbols
+from marketbars.plans.feed_jobs import load_cleaning, load_ingested, requested_symbols
 from marketbars.session import run_folder
 from marketbars.sources.layers import read_layer, read_stored
+from marketbars.sources.reports import new_run_id, write_report
 from marketbars.sources.tables import read_whole_table
 
 REGIME_COLUMNS = [
@@ -57,8 +58,10 @@ def clean_daily_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Counts of a cleaning run, from its written report."""
-    return spark.read.schema(QUALITY_REPORT).json(_clean(spark, tables_dir, "quality_report").report)
+    """Counts of a cleaning run, from the report that it writes; no layer is written for it."""
+    summary = load_cleaning(spark, tables_dir).summary()
+    report = write_report(summary, f"{run_folder(spark, 'quality_report')}/reports", new_run_id(), "normalization_report")
+    return spark.read.schema(QUALITY_REPORT).json(report)
 
 
 def _features(spark: SparkSession, tables_dir: str, name: str) -> S.Layout:

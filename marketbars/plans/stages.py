@@ -187,7 +187,8 @@ def ingest_stage(
         "row_id", "what_to_show", F.col("drop_reason").alias("reason"), "file_name", F.lit(run).alias("ingest_run")
     )
     append_layer(quarantined, layout.quarantine, [])
-    normalized = I.ingest_typed(typed, cfg, keep_order=True).select(*NORMALIZED_SCHEMA.fieldNames())
+    # The layer and the report both need the adjusted rows.
+    normalized = I.ingest_typed(typed, cfg, keep_order=True).select(*NORMALIZED_SCHEMA.fieldNames()).checkpoint(eager=True)
     append_layer(normalized, layout.normalized, parts)
     per_symbol = I.run_symbol_report(normalized, typed, requests, cfg)
     report = write_report(per_symbol, layout.reports, run, "ingestion_symbols")
@@ -331,11 +332,14 @@ def _read_versions(spark: SparkSession, path: str, schema: T.StructType | None,
     return layer.select("*", F.col("_metadata.file_path").alias("_f"), F.col("_metadata.row_index").alias("_r"))
 
 
-def _latest_rows(df: DataFrame) -> DataFrame:
+def _latest_rows(df: DataFrame, input_mode: str) -> DataFrame:
     """One row per key: latest pull (null loses), ties to the last file and row read.
 
-    ``df`` needs the ``_f`` and ``_r`` columns of :func:`_read_versions`.
+    Only a layer written in append mode has several rows of a key to pick from. ``df``
+    needs the ``_f`` and ``_r`` columns of :func:`_read_versions`.
     """
+    if input_mode != "append":
+        return df.drop("_f", "_r")
     order = nulls_lose("pulled_at_utc") + [F.col("_f"), F.col("_r")]
     keep = [c for c in df.columns if c not in ("symbol", "date", "_f", "_r")]
     return pick_max(df, ["symbol", "date"], order, keep)
@@ -356,11 +360,11 @@ def regime_stage(
     parts = list(layout.partition_cols)
     _require_stored(spark, layout.features, parts, ["symbol", "date", "adj_close", "sma200"], "feature layer")
     features = _read_versions(spark, layout.features, FEATURES_SCHEMA, parts)
-    bench = _latest_rows(features.where(F.col("symbol") == cfg.benchmark_symbol))
+    bench = _latest_rows(features.where(F.col("symbol") == cfg.benchmark_symbol), cfg.input_mode)
     regime = regime_table(bench)
     if regime.isEmpty():
         raise ValueError(f"benchmark {cfg.benchmark_symbol} has no feature rows")
-    targets = _latest_rows(_only(features, wanted))
+    targets = _latest_rows(_only(features, wanted), cfg.input_mode)
     annotated = apply_regime(targets, regime, cfg.benchmark_symbol)
     replace_partitions(annotated, layout.regime, parts, cfg.write_mode)
     written = _only(read_stored(spark, layout.regime, list(layout.partition_cols)), wanted)
@@ -402,7 +406,7 @@ def trend_stage(
     require_columns(source, needed, "trend input")
     if source.isEmpty():
         raise ValueError("no feature or regime rows for the requested symbols")
-    flagged = trend_flags(_latest_rows(source))
+    flagged = trend_flags(_latest_rows(source, cfg.input_mode))
     replace_partitions(flagged, layout.trend, parts, cfg.write_mode)
     written = _only(read_stored(spark, layout.trend, list(layout.partition_cols)), wanted)
     counts = {
@@ -443,6 +447,13 @@ def resolve_universe_files(
     return U.resolve_universe(read_list_files(spark, files))
 
 
+# Tickers are read back as written, whatever quotes, edge spaces or line breaks a rejected one holds.
+SNAPSHOT_CSV = {
+    "header": True, "multiLine": True, "quoteAll": True, "escape": '"', "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+}
+
+
 def write_universe_snapshot(spark: SparkSession, lines: DataFrame, folder: str) -> DataFrame:
     """Write ticker, reject and metadata sections as CSV under ``folder`` and return the
     ticker and reject sections read back.
@@ -451,7 +462,7 @@ def write_universe_snapshot(spark: SparkSession, lines: DataFrame, folder: str)
     """
     statuses = U.resolve_universe(lines)
     sections = U.snapshot_sections(statuses)
-    sections.write.mode("errorifexists").option("header", True).partitionBy("section").csv(f"{folder}/sections")
+    sections.write.mode("errorifexists").options(**SNAPSHOT_CSV).partitionBy("section").csv(f"{folder}/sections")
     summary = U.universe_summary(lines)
     files = lines.groupBy("file_name").agg(F.first("list_role").alias("list_role"))
     metadata = (
@@ -471,7 +482,7 @@ def write_universe_snapshot(spark: SparkSession, lines: DataFrame, folder: str)
         .unionByName(files.select(F.concat(F.lit("file:"), F.col("list_role")).alias("key"), F.col("file_name").alias("value")))
     )
     metadata.coalesce(1).write.mode("errorifexists").option("header", True).csv(f"{folder}/metadata")
-    back = spark.read.schema("ticker string, ordinal bigint, section string").option("header", True).csv(f"{folder}/sections")
+    back = spark.read.schema("ticker string, ordinal bigint, section string").options(**SNAPSHOT_CSV).csv(f"{folder}/sections")
     return back.select("section", "ticker", "ordinal")
 
 

@@ -17,15 +17,19 @@ from pyspark.sql import functions as F
 
 from marketbars.config import StrategyConfig
 from marketbars.operators import portfolio as PF
+from marketbars.operators import research as RS
+from marketbars.operators import sizing as SZ
 from marketbars.operators import trades as TR
 from marketbars.operators.signals import rank_candidates as rank_top
+from marketbars.operators.universe import sector_members
 from marketbars.plans.panel_jobs import load_regime, load_signals
 from marketbars.session import checkpoint_root, run_folder
 from marketbars.sources.layers import append_layer, read_layer
 from marketbars.sources.reports import new_run_id
+from marketbars.sources.tables import read_table
 
 SIGNAL_COLUMNS = [
-    "symbol", "date", "open", "close", "adj_close", "is_missing_bar", "ema20", "rsi14",
+    "symbol", "date", "open", "close", "adj_close", "is_missing_bar", "ema20", "rsi14", "atr14",
     "regime_on", "trend_eligible", "is_setup", "is_entry", "roc63",
 ]
 
@@ -139,3 +143,65 @@ def trade_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Win rate, profit factor, mean holding period and trades per year."""
     run = run_strategy(spark, tables_dir)
     return PF.trade_metrics(run.trades, run.bench_sessions, run.cfg.sessions_per_year)
+
+
+def atr_position_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Held positions sized so that each carries similar risk, capped and without leverage."""
+    run = run_strategy(spark, tables_dir)
+    return SZ.risk_weights(PF.holdings(run.trades, run.bench_sessions, run.cfg), run.signals, run.cfg)
+
+
+def volatility_target(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
+    """The scale that brings each date's holdings to the target volatility. The scaled weight of
+    every held trade is written to ``table``, by default a new folder below the shared checkpoint folder."""
+    run = run_strategy(spark, tables_dir)
+    held = PF.holdings(run.trades, run.bench_sessions, run.cfg).checkpoint(eager=True)
+    scales = SZ.volatility_scale(held, run.signals, run.bench_sessions, run.cfg).checkpoint(eager=True)
+    weights = held.join(scales.select("date", "scale"), "date").withColumn("scaled_weight", F.col("weight") * F.col("scale"))
+    append_layer(weights.drop("session_no", "cash_share"), table or f"{run_folder(spark, 'volatility_target')}/weights", [])
+    return scales
+
+
+# -- studies of the signals ----------------------------------------------------
+
+def sector_strength(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sectors ranked by momentum on every session, with their uptrends and entries."""
+    members = sector_members(read_table(spark, tables_dir, "ticker_lines"))
+    return RS.sector_strength(load_signals(spark, tables_dir), members)
+
+
+def signal_forward_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Returns after entries, setups and ordinary days over two to eight weeks, by market regime."""
+    cfg = StrategyConfig()
+    return RS.forward_returns(load_signals(spark, tables_dir, cfg), benchmark=cfg.benchmark_symbol)
+
+
+THRESHOLDS = [(below, reclaim) for below in (30, 35, 40) for reclaim in (45, 50)]
+
+
+def walk_forward_validation(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
+    """RSI thresholds chosen on trades closed before each year, and their trades of that year.
+
+    The trades of every pair of thresholds are written to ``table``, by default a new folder below
+    the shared checkpoint folder. Fills and exits don't depend on the thresholds: each
+    symbol and date is followed once.
+    """
+    cfg = StrategyConfig()
+    checkpoint_root(spark)
+    signals = load_signals(spark, tables_dir, cfg).select(*SIGNAL_COLUMNS).checkpoint(eager=True)
+    sessions = TR.real_sessions(signals).checkpoint(eager=True)
+    pair = ["rsi_below", "rsi_reclaim"]
+    entries = RS.threshold_entries(signals, THRESHOLDS, cfg)
+    chosen = rank_top(entries, cfg.max_new_signals, within=pair).select(*pair, "symbol", "date").checkpoint(eager=True)
+    candidates = chosen.select("symbol", "date").distinct()
+    fills = TR.next_open_fill(candidates, sessions)
+    exits = TR.first_exit(fills, sessions, cfg)
+    trades = TR.trade_log(candidates, fills, exits, TR.apply_costs(exits, fills, cfg))
+    every = chosen.withColumnRenamed("date", "signal_date").join(trades, ["symbol", "signal_date"])
+    path = table or f"{run_folder(spark, 'walk_forward_validation')}/trades"
+    append_layer(every, path, pair)
+    stored = spark.read.schema(every.schema).parquet(path)
+    years = load_regime(spark, tables_dir, cfg.benchmark_symbol).select(F.year("date").alias("test_year")).distinct()
+    later = years.where(F.col("test_year") > years.select(F.min("test_year")).scalar())
+    closed = stored.where((F.col("status") == "closed") & F.col("net_return").isNotNull())
+    return RS.choose_on_past(closed, later, THRESHOLDS, (int(cfg.rsi_below), int(cfg.rsi_reclaim)))

@@ -44,25 +44,22 @@ def append_layer(df: DataFrame, path: str, partition_cols: list[str]) -> None:
     _balanced(df, partition_cols).write.mode("append").partitionBy(*partition_cols).parquet(path)
 
 
-def _reads_from(df: DataFrame, path: str) -> bool:
-    prefix = path.rstrip("/").removeprefix("file:")
-    return any(f.removeprefix("file:").startswith(prefix + "/") for f in df.inputFiles())
-
-
-def replace_partitions(df: DataFrame, path: str, partition_cols: list[str], write_mode: str = "upsert_latest") -> None:
+def replace_partitions(
+    df: DataFrame, path: str, partition_cols: list[str], write_mode: str = "upsert_latest", rewrites_input: bool = False
+) -> None:
     """Write ``df`` so that each partition present in it is replaced whole and every
     other partition is kept (``upsert_latest``), or append (``append``).
 
     Unknown modes are rejected. Replacement is a dynamic partition overwrite, so
     the job commit swaps touched partitions only and a failed write leaves the
-    layer as it was. When ``df`` reads the layer it rewrites, it is first
-    checkpointed so the overwrite cannot remove its own input.
+    layer as it was. Say so (``rewrites_input``) when ``df`` reads the layer at ``path``:
+    it is then checkpointed first, so the overwrite cannot remove its own input.
     """
     mode = check_write_mode(write_mode)
     if mode == "append":
         append_layer(df, path, partition_cols)
         return
-    if _reads_from(df, path):
+    if rewrites_input:
         checkpoint_root(df.sparkSession)
         df = df.checkpoint(eager=True)
     (
@@ -105,3 +102,21 @@ def layer_exists(spark: SparkSession, path: str) -> bool:
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(conf).exists(p)
+
+
+# -- versions of a whole layer ----------------------------------------------------
+
+VERSIONS = "version string, finished_at string"
+
+
+def publish_version(spark: SparkSession, base: str, version: str, finished_at: str) -> None:
+    """Make ``<base>/<version>`` the layer's current version. One small file is added, so readers see the old version or the new one."""
+    spark.createDataFrame([(version, finished_at)], VERSIONS).coalesce(1).write.mode("append").json(f"{base}/_versions")
+
+
+def current_version(spark: SparkSession, base: str) -> str | None:
+    """The folder of the version published last; None before the first one."""
+    if not layer_exists(spark, f"{base}/_versions"):
+        return None
+    last = spark.read.schema(VERSIONS).json(f"{base}/_versions").orderBy(F.desc("finished_at"), F.desc("version")).first()
+    return f"{base}/{last['version']}" if last else None

@@ -21,11 +21,11 @@ def utc_now_iso() -> str:
 
 
 def write_report(report: DataFrame, reports_dir: str, run_id: str, name: str) -> str:
-    """Write a small report as JSON under ``<reports_dir>/<run_id>/<name>``.
+    """Write a report as JSON under ``<reports_dir>/<run_id>/<name>``.
 
-    Reports hold one row or one row per symbol, so a single file is written.
+    Adaptive execution writes small reports as one file, and large ones, of many symbols and runs, in parallel.
     An existing report is never replaced: reusing a run id fails instead.
     """
     path = f"{reports_dir.rstrip('/')}/{run_id}/{name}"
-    report.coalesce(1).write.mode("errorifexists").json(path)
+    report.write.mode("errorifexists").json(path)
     return path

@@ -40,7 +40,7 @@ def upsert_batch(
             merged = kept.unionByName(changed)
         else:
             merged = changed
-        replace_partitions(merged, target, partition_cols)
+        replace_partitions(merged, target, partition_cols, rewrites_input=True)
         changed.unpersist()
 
     return run

@@ -21,22 +21,20 @@ def requests_frame(spark, rows):
 def bars_frame(spark, rows):
     """rows: (row_id, request_id, symbol, feed, bar_date, close[, open, high, low, volume, pulled, file, row_no]).
 
-    Missing prices follow the standard bar: open c-1, high c+1, low c-2, volume 1000.
+    Missing prices lie around the close: it opens 1% lower, in a range from 3% below to 2% above. Each row has a volume of its own.
     """
     full = []
     for r in rows:
         row_id, req, sym, feed, day, close = r[:6]
         rest = list(r[6:]) + [None] * (7 - len(r[6:]))
         o, h, lo, v, pulled, file_name, row_no = rest
-        c = close
+        around = lambda price, share: price if price is not None or close is None else close * share
         full.append(
             (
                 row_id, req, sym, feed, day,
-                o if o is not None else (c - 1 if c is not None else None),
-                h if h is not None else (c + 1 if c is not None else None),
-                lo if lo is not None else (c - 2 if c is not None else None),
-                c,
-                v if v is not None else 1000,
+                around(o, 0.99), around(h, 1.02), around(lo, 0.97),
+                None if close is None else float(close),
+                v if v is not None else 300 + row_id % 100,
                 "SMART", "USD",
                 pulled if pulled is not None else PULL,
                 file_name or f"landing/{feed}/{sym}.csv",

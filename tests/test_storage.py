@@ -56,7 +56,7 @@ def test_replace_of_the_layer_being_read(spark):
     path = scratch() + "/layer"
     replace_partitions(spark.createDataFrame([("A", dt.date(2026, 1, 1), 1.0)], ROWS_DDL), path, ["symbol"])
     again = spark.read.parquet(path).withColumn("v", F.col("v") + 1)
-    replace_partitions(again, path, ["symbol"])
+    replace_partitions(again, path, ["symbol"], rewrites_input=True)
     assert [r["v"] for r in spark.read.parquet(path).collect()] == [2.0]
 
 
