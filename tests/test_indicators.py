@@ -1,9 +1,11 @@
-"""Indicator values on a hand-computed series, and the smoother against a plain loop."""
+"""Indicators against plain loops."""
 
 from __future__ import annotations
 
 import datetime as dt
 import math
+import random
+import statistics
 
 import pytest
 from pyspark.sql import functions as F
@@ -17,33 +19,20 @@ PANEL_DDL = (
     "volume bigint, is_missing_bar boolean, pulled_at_utc timestamp"
 )
 
-# Row 6 is a gap; every period is 4. Values worked out by hand from the formulas.
-CLOSES = [10, 11, 13, 12, 14, None, 15, 13, 16, 17]
-EXPECTED = {
-    # row: (sma, ema, rsi, tr, atr, rolling_high, ready)
-    1: (None, None, None, 3, None, None, False),
-    2: (None, None, None, 3, None, None, False),
-    3: (None, None, None, 3, None, None, False),
-    4: (11.5, 11.664, None, 3, 3, 14, False),
-    5: (12.5, 12.5984, 86.516854, 3, 3, 15, True),
-    6: (None, None, None, None, None, None, False),
-    7: (None, 13.8624, 86.516854, 3, 3, None, False),
-    8: (None, 13.51744, 46.708605, 4, 3.25, None, False),
-    9: (None, 14.510464, 67.069277, 4, 3.4375, None, False),
-    10: (15.25, 15.506278, 71.84941, 3, 3.328125, 18, True),
-}
+DAY = dt.date(2025, 8, 1)
 
 
-def standard_bar(symbol, day, close):
-    """A bar with close c: open c-1, high c+1, low c-2, adjusted close c, volume 1000."""
-    if close is None:
-        return (symbol, day, None, None, None, None, None, None, True, None)
-    return (symbol, day, close - 1.0, close + 1.0, close - 2.0, float(close), float(close), 1000, False, None)
-
-
-def series(spark, closes, symbol="TEST", start=dt.date(2026, 2, 2)):
-    rows = [standard_bar(symbol, start + dt.timedelta(days=i), c) for i, c in enumerate(closes)]
-    return spark.createDataFrame(rows, PANEL_DDL)
+def random_bars(seed, n):
+    """Bars whose ranges, volumes and adjustments vary freely; every ninth session is a gap."""
+    rng, rows = random.Random(seed), []
+    for i in range(n):
+        if i % 9 == 7:
+            rows.append(("TEST", DAY + dt.timedelta(days=i), *[None] * 6, True, None))
+            continue
+        low, high = sorted(rng.uniform(30, 60) for _ in range(2))
+        close = rng.uniform(low, high)
+        rows.append(("TEST", DAY + dt.timedelta(days=i), rng.uniform(low, high), high, low, close, close * rng.choice([1, 0.5]), rng.randint(1, 900), False, None))
+    return rows
 
 
 def close_to(a, b, tol=1e-6):
@@ -52,25 +41,47 @@ def close_to(a, b, tol=1e-6):
     return math.isclose(a, b, rel_tol=0, abs_tol=tol)
 
 
-def test_worked_example_with_a_gap(spark):
-    cfg = IndicatorConfig(sma_long=4, sma_short=4, ema=4, rsi=4, atr=4, rolling_high=4, volume_sma=4)
-    out = compute_features(series(spark, CLOSES), cfg, need={"indicator_ready", "tr"}).orderBy("date").collect()
-    for i, row in enumerate(out, start=1):
-        sma, ema, rsi, tr, atr, high, ready = EXPECTED[i]
-        assert close_to(row["sma200"], sma), (i, "sma", row["sma200"])
-        assert close_to(row["sma50"], sma), (i, "sma50", row["sma50"])
-        assert close_to(row["ema20"], ema), (i, "ema", row["ema20"])
-        assert close_to(row["rsi14"], rsi), (i, "rsi", row["rsi14"])
-        assert close_to(row["tr"], tr), (i, "tr", row["tr"])
-        assert close_to(row["atr14"], atr), (i, "atr", row["atr14"])
-        assert close_to(row["rolling_high_20"], high), (i, "rolling high", row["rolling_high_20"])
-        assert row["indicator_ready"] is ready, (i, "ready")
-
-
-def test_flat_series_has_rsi_100(spark):
-    cfg = IndicatorConfig(sma_long=4, sma_short=4, ema=4, rsi=4, atr=4, rolling_high=4, volume_sma=4)
-    out = compute_features(series(spark, [20] * 8), cfg, need={"rsi14"}).orderBy("date").collect()
-    assert [r["rsi14"] for r in out][4:] == [100.0] * 4
+def test_indicators_equal_plain_loops(spark):
+    rows = random_bars(3, 40)
+    cfg = IndicatorConfig(sma_long=5, sma_short=3, ema=4, rsi=3, atr=6, rolling_high=2, volume_sma=4)
+    got = compute_features(spark.createDataFrame(rows, PANEL_DDL), cfg, need={"indicator_ready", "tr"}).orderBy("date").collect()
+
+    closes, volumes = [r[6] for r in rows], [r[7] for r in rows]
+    ratio = [None if r[8] else r[6] / r[5] for r in rows]
+    highs, lows = ([None if q is None else r[at] * q for r, q in zip(rows, ratio)] for at in (3, 4))
+
+    def over(values, n, combine):
+        """``combine`` of the last ``n`` rows where all of them have a value."""
+        windows = [values[max(0, i + 1 - n) : i + 1] for i in range(len(values))]
+        return [combine(w) if len(w) == n and None not in w else None for w in windows]
+
+    before = [None, *closes[:-1]]
+    moves = [None if None in (c, p) else c - p for c, p in zip(closes, before)]
+    gains = smooth_loop([m if m is None else max(m, 0) for m in moves], 1 / 3, 3)
+    losses = smooth_loop([m if m is None else max(-m, 0) for m in moves], 1 / 3, 3)
+    ranges = [None if h is None else h - lo if p is None else max(h - lo, abs(h - p), abs(lo - p)) for h, lo, p in zip(highs, lows, before)]
+    want = {
+        "sma200": over(closes, 5, statistics.fmean),
+        "sma50": over(closes, 3, statistics.fmean),
+        "ema20": smooth_loop(closes, 2 / 5, 4),
+        "rsi14": [None if g is None else 100 * g / (g + x) for g, x in zip(gains, losses)],
+        "atr14": smooth_loop(ranges, 1 / 6, 6),
+        "rolling_high_20": over(highs, 2, max),
+        "volume_sma50": over(volumes, 4, statistics.fmean),
+    }
+    for i, row in enumerate(got):
+        assert close_to(row["tr"], ranges[i])
+        values = {name: None if row["is_missing_bar"] else column[i] for name, column in want.items()}
+        for name, value in values.items():
+            assert close_to(row[name], value), (i, name, row[name], value)
+        assert row["indicator_ready"] is (None not in values.values())
+    assert any(r["indicator_ready"] for r in got)
+
+
+def test_prices_that_never_fall_have_an_rsi_of_100(spark):
+    rows = [("TEST", DAY + dt.timedelta(days=i), 7.0, 8.0, 6.0, 7.5, 7.5, 3, False, None) for i in range(5)]
+    out = compute_features(spark.createDataFrame(rows, PANEL_DDL), IndicatorConfig(rsi=2), need={"rsi14"}).orderBy("date").collect()
+    assert [r["rsi14"] for r in out] == [None, None, 100.0, 100.0, 100.0]
 
 
 def test_zero_close_uses_factor_one(spark):
@@ -81,7 +92,7 @@ def test_zero_close_uses_factor_one(spark):
 
 def test_volume_sma_disabled_gives_null_column(spark):
     cfg = IndicatorConfig(volume_sma=2, include_volume_sma50=False)
-    out = compute_features(series(spark, [1, 2, 3]), cfg, need={"volume_sma50"})
+    out = compute_features(spark.createDataFrame(random_bars(1, 3), PANEL_DDL), cfg, need={"volume_sma50"})
     assert out.where(F.col("volume_sma50").isNotNull()).count() == 0
     assert "volume_sma50" in out.columns
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 from pyspark.sql import functions as F
 
@@ -62,48 +63,38 @@ def test_bad_rows_are_quarantined_with_first_reason(spark):
     assert [(r["row_id"], r["date"]) for r in kept] == [(5, dt.date(2026, 2, 26))]
 
 
-def test_keep_last_read_then_validate(spark):
-    ingested = ingest(spark, [
-        (1, 1, "SPY", "TRADES", "20260224", 100.0, None, None, None, None, None, "f.csv", 1),
-        (2, 1, "SPY", "TRADES", "20260224", 101.0, None, None, None, None, None, "f.csv", 2),
-        (3, 1, "SPY", "TRADES", "20260225", -1.0),
-    ])
-    cleaning = Q.Cleaning(ingested, ingested.select("symbol").distinct())
-    summary = cleaning.summary().first()
-    assert summary["duplicate_rows_removed"] == 1 and summary["invalid_rows_removed"] == 1
-    aligned = cleaning.aligned().collect()
-    assert len(aligned) == 1 and aligned[0]["close"] == 101.0
-
-
-def test_invalid_last_row_removes_the_key(spark):
-    ingested = ingest(spark, [
-        (1, 1, "SPY", "TRADES", "20260224", 100.0, None, None, None, None, None, "f.csv", 1),
-        (2, 1, "SPY", "TRADES", "20260224", 101.0, None, 90.0, None, None, None, "f.csv", 2),
-    ])
-    cleaning = Q.Cleaning(ingested, ingested.select("symbol").distinct())
-    assert cleaning.aligned().count() == 0
-
-
-def test_alignment_marks_missing_bars(spark):
-    reqs = REQS + [(3, 10, "AAPL", "TRADES", "ok")]
-    ingested = ingest(spark, [
-        (1, 1, "SPY", "TRADES", "20260224", 100.0), (2, 1, "SPY", "TRADES", "20260225", 101.0),
-        (3, 3, "AAPL", "TRADES", "20260224", 50.0),
-    ], reqs)
-    requested = requests_frame(spark, reqs).select("symbol").distinct()
-    aligned = Q.Cleaning(ingested, requested).aligned()
-    missing = [(r["symbol"], r["date"]) for r in aligned.where("is_missing_bar").collect()]
-    assert missing == [("AAPL", dt.date(2026, 2, 25))]
-    gap = aligned.where("is_missing_bar").first()
-    assert gap["close"] is None and gap["daily_return"] is None and gap["is_outlier_jump"] is None
-
-
-def test_outlier_flag_and_report(spark):
-    ingested = ingest(spark, [(1, 1, "SPY", "TRADES", "20260224", 100.0), (2, 1, "SPY", "TRADES", "20260225", 150.0)])
-    cleaning = Q.Cleaning(ingested, ingested.select("symbol").distinct())
-    flags = [r["is_outlier_jump"] for r in cleaning.aligned().orderBy("date").collect()]
-    assert flags == [False, True]
-    assert cleaning.summary().first()["outlier_rows_flagged"] == 1
+def test_cleaning_equals_a_plain_loop(spark):
+    """Several reads of a key, some of them invalid, over symbols of which one was never asked for."""
+    rng, bars, row = random.Random(7), [], 0
+    symbols = {"K9": 1, "QQ": 3, "STRAY": 4}
+    for file_no in rng.sample(range(30), 30):
+        for row_no in range(8):
+            row += 1
+            symbol, day = rng.choice(list(symbols)), rng.choice([3, 4, 5, 6, 9])
+            close = rng.choice([rng.uniform(20, 24), rng.uniform(20, 40), -1.0])
+            low = close * 1.5 if rng.random() < 0.1 else None
+            bars.append((row, symbols[symbol], symbol, "TRADES", f"2025060{day}", close, None, None, low, None, None, f"{file_no:02d}.csv", row_no))
+    reqs = [(1, 10, "K9", "TRADES", "ok"), (3, 10, "QQ", "TRADES", "ok"), (5, 10, "NONE", "TRADES", "empty")]
+    cleaning = Q.Cleaning(ingest(spark, bars, reqs), requests_frame(spark, reqs).select("symbol"))
+
+    last = {(b[2], dt.date(2025, 6, int(b[4][-1]))): b for b in sorted(bars, key=lambda b: (b[11], b[12], b[0]))}
+    valid = {key: b[5] for key, b in last.items() if b[5] > 0 and b[8] is None}
+    want, jumps = {}, 0
+    for symbol in ("K9", "QQ", "NONE", "STRAY"):
+        before = None
+        for date in sorted({date for _, date in valid}):
+            close = valid.get((symbol, date))
+            change = close / before - 1 if close and before else None
+            jump = None if close is None else change is not None and abs(change) > 0.2
+            jumps += bool(jump)
+            if symbol != "STRAY":
+                want[symbol, date] = (close is None, close, change and round(change, 9), jump)
+            before = close or before
+    got = {(r.symbol, r.date): (r.is_missing_bar, r.close, r.daily_return and round(r.daily_return, 9), r.is_outlier_jump) for r in cleaning.aligned().collect()}
+    assert got == want
+    report = cleaning.summary().first()
+    assert (report.source_rows, report.duplicate_rows_removed) == (len(bars), len(bars) - len(last))
+    assert (report.invalid_rows_removed, report.outlier_rows_flagged, report.aligned_rows) == (len(last) - len(valid), jumps, len(want))
 
 
 def test_quality_law_on_landed_tables(spark, tables_dir):

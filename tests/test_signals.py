@@ -17,7 +17,7 @@ D = dt.date(2026, 2, 10)
 def stored(pid, symbol, close, pulled, file_name="f", row_no=1, gap=False, day=D):
     if gap:
         return (pid, symbol, day, None, None, None, None, None, None, True, pulled, file_name, row_no)
-    return (pid, symbol, day, close - 1, close + 1, close - 2, close, close, 1000, False, pulled, file_name, row_no)
+    return (pid, symbol, day, close * 0.98, close * 1.03, close * 0.96, close, close, 10 * pid, False, pulled, file_name, row_no)
 
 
 def test_latest_pull_wins_whatever_the_file_order(spark):
