@@ -2,8 +2,8 @@
 
 A line is the set of its word runs (with a ``size`` of 1, of its words), ordered by how rare they are in the corpus. A line
 goes if an earlier one, by document id and place, has a similar set. Lines whose rarest
-runs meet form candidate groups, where prefix, length and position filters leave few
-pairs to verify, and a line is done with its first match.
+members meet are first compared by length, position and a few bits of their sets, before any text is
+fetched. This leaves few pairs to verify, and a line is done with its first match.
 
 Lines without words are always kept. Null texts, and rows without an id, stay as they
 are. Rows that repeat an id count as one document: equal rows don't remove each other's
@@ -15,15 +15,17 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from marketbars.llm.components import in_blocks
 from marketbars.llm.rarity import count_buckets
-from marketbars.llm.shingles import candidate_groups, shingle_sets, shingles, signatures
-from marketbars.llm.storage import broadcast_if_small, written
+from marketbars.llm.shingles import shingle_sets, shingles, signatures
+from marketbars.llm.storage import written
 from marketbars.llm.words import text_chunks
 
 # Lines of one candidate group that are compared in one task.
@@ -54,17 +56,28 @@ def repeated_lines(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
                 members, bounds = shingle_sets(lines, size)
                 ids, prefixes = signatures(members, bounds, rarity, percent)
                 worded = pa.array(np.diff(bounds) > 0)
-                columns = [batch["doc_id"].slice(at, len(texts)).take(pa.array(row)), pa.array(number), pa.array(ids), prefixes]
-                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "line_no", "set_id", "prefix"]).filter(worded)
+                short = pa.ListArray.from_arrays(prefixes.offsets, pa.array((prefixes.values.to_numpy() >> 32).astype(np.int32)))
+                columns = [batch["doc_id"].slice(at, len(texts)).take(pa.array(row)), pa.array(number), pa.array(ids), short]
+                columns += [pa.array(np.diff(bounds)), *map(pa.array, _parities(members, bounds))]
+                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "line_no", "set_id", "prefix", "length", "parity", "half"]).filter(worded)
 
-    lines = written(docs.mapInArrow(sign, "doc_id long, line_no long, set_id long, prefix array<long>"), "line-sets")
+    schema = "doc_id long, line_no long, set_id long, prefix array<int>, length long, parity long, half long"
+    lines = written(docs.mapInArrow(sign, schema), "line-sets")
     first = lines.groupBy("set_id").agg(F.min(F.struct("doc_id", "line_no")).alias("first"))
-    groups = written(candidate_groups(lines).join(first, "set_id").select("leader", "set_id", "first.*"), "line-groups")
+
+    # Each set once for each member of its prefix. The upper half of a member's hash tells it well enough apart.
+    facts = F.struct("length", "parity", "half", "prefix")
+    sets = lines.groupBy("set_id").agg(F.first(facts).alias("s")).select("set_id", "s.length", "s.parity", "s.half", F.posexplode("s.prefix").alias("place", "member"))
+    crowded = lines.select(F.explode("prefix").alias("member")).groupBy("member").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")).where("blocks > 1")
+    postings = _in_few_blocks(sets, crowded)
+    group = ["member", "left", "right"]
+    dealt = postings.repartition(*group).sortWithinPartitions(*group, "length")
+    near = dealt.mapInArrow(lambda batches: near_sets(batches, percent), "leader long, set_id long").distinct()
+    groups = written(near.join(first, "set_id").select("leader", "set_id", "first.*"), "line-groups")
 
     # Fetch the first occurrence of each candidate line.
     place = ["doc_id", "line_no"]
     texts = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line")).withColumn("line_no", F.col("line_no").cast("long"))
-    texts = texts.join(broadcast_if_small(groups.select(place).distinct(), 1_000_000), place, "left_semi")
     found = texts.join(groups, place).select("leader", "set_id", *place, "line")
     members = in_blocks(found, ["leader"], "set_id", BLOCK)
 
@@ -78,6 +91,76 @@ def repeated_lines(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     return judged.where("later or first <> struct(doc_id, line_no)").select("doc_id", "line_no").distinct()
 
 
+def _in_few_blocks(postings: DataFrame, crowded: DataFrame) -> DataFrame:
+    """``postings`` with the blocks (``left``, ``right``) that meet: one for most members, pairs of blocks for ``crowded`` ones."""
+    met = postings.join(crowded, "member", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+    met = met.withColumn("block", F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    return met.select(*postings.columns, F.least("block", "other").alias("left"), F.greatest("block", "other").alias("right"))
+
+
+def _parities(members: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each set, whether each of 64 buckets holds an odd number of members, and the same for the first 64 of 128 buckets.
+
+    Where bits of two sets differ, at least as many members do. The second half of the 128
+    follows from both. Sets of up to 64 members do without it, to send less.
+    """
+    owner = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+    bits = np.zeros((len(bounds) - 1, 128), np.uint8)
+    np.bitwise_xor.at(bits, (owner, (members & np.uint64(127)).astype(np.int64)), 1)
+    first, second = (np.packbits(x, axis=1, bitorder="little").view("<i8").ravel() for x in (bits[:, :64], bits[:, 64:]))
+    return first ^ second, np.where(np.diff(bounds) > 64, first, 0)
+
+
+POSTING = ("member", "left", "right", "length", "place", "set_id", "parity", "half")
+ROWS = 100_000  # postings that are compared at once
+
+
+def near_sets(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Sets that another set of their group may be similar to, with the smallest of these sets as ``leader``.
+
+    Rows come sorted by group (``member``, ``left``, ``right``) and length. Neighbours at
+    growing distances are compared for all groups at once, as long as lengths allow.
+    """
+    held: list[tuple[np.ndarray, ...]] = []
+
+    def compare(rows: tuple[np.ndarray, ...], last: bool) -> pa.RecordBatch:
+        """Compare the whole groups of ``rows``; the last group is held back, as more of it may follow."""
+        new = np.ones(len(rows[0]), bool)
+        new[1:] = np.any([x[1:] != x[:-1] for x in rows[:3]], axis=0)
+        starts = np.flatnonzero(new)
+        held[:] = [] if last else [tuple(x[starts[-1] :] for x in rows)]
+        if not last:
+            rows, new, starts = tuple(x[: starts[-1]] for x in rows), new[: starts[-1]], starts[:-1]
+        _, _, _, length, place, set_id, parity, half = rows
+        end = np.repeat(np.append(starts[1:], len(new)), np.diff(np.append(starts, len(new))))
+        near = np.zeros(len(new), bool)
+        i, step = np.arange(len(new)), 1
+        while len(i):
+            i = i[i + step < end[i]]
+            i = i[percent * length[i + step] <= 100 * length[i]]
+            j = i + step
+            both = length[i] + length[j]
+            folded = (parity[i] ^ parity[j]).view(np.uint64)  # of signed numbers, only absolute values would be counted
+            one = (half[i] ^ half[j]).view(np.uint64)
+            differ = np.where(length[i] > 64, np.bitwise_count(one).astype(int) + np.bitwise_count(one ^ folded), np.bitwise_count(folded))
+            # In the group of the first member in common, no more can follow than what is left of the shorter rest.
+            rest = np.minimum(length[i] - place[i], length[j] - place[j])
+            found = ((100 + percent) * differ <= (100 - percent) * both) & ((100 + percent) * rest >= percent * both) & (set_id[i] != set_id[j])
+            near[i[found]] = near[j[found]] = True
+            step += 1
+        leader = np.minimum.reduceat(np.where(near, set_id, np.iinfo(np.int64).max), starts) if len(starts) else set_id
+        leaders = np.repeat(leader, np.diff(np.append(starts, len(new))))
+        return pa.RecordBatch.from_pydict({"leader": pa.array(leaders[near]), "set_id": pa.array(set_id[near])})
+
+    for batch in batches:
+        if len(batch):
+            held.append(tuple(batch[c].to_numpy() for c in POSTING))
+        if sum(len(x[0]) for x in held) >= ROWS:
+            yield compare(tuple(map(np.concatenate, zip(*held, strict=True))), last=False)
+    if held:
+        yield compare(tuple(map(np.concatenate, zip(*held, strict=True))), last=True)
+
+
 def later_matches(batches: Iterator[pa.RecordBatch], size: int, percent: int, rarity: np.ndarray) -> Iterator[pa.RecordBatch]:
     """The ``set_id`` of each line that is similar to an earlier one of its group.
 
@@ -137,9 +220,21 @@ class _Earlier:
         return False
 
 
+@F.pandas_udf(StringType())
+def _without_lines(texts: pd.Series, gone: pd.Series) -> pd.Series:
+    """Each text less the lines at the places ``gone``."""
+
+    def left(text: str, places: set[int]) -> str:
+        return "\n".join(line for i, line in enumerate(text.split("\n")) if i not in places)
+
+    return pd.Series([text if places is None else left(text, set(places)) for text, places in zip(texts, gone, strict=True)], dtype=object)
+
+
 def drop_repeated_lines(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` without lines that are similar to an earlier line, and without documents that this leaves empty."""
-    gone = written(repeated_lines(docs, size, percent).groupBy(F.col("doc_id").alias("_of")).agg(F.collect_set(F.col("line_no").cast("int")).alias("_gone")), "repeated-lines")
-    left = F.array_join(F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("_gone", i)), "\n")
-    joined = docs.join(gone, F.col("doc_id") == F.col("_of"), "left").withColumn("text", F.when(F.col("_gone").isNull(), F.col("text")).otherwise(left))
-    return joined.where(F.col("_gone").isNull() | F.col("text").rlike(r"[^\x20\x09-\x0D]")).drop("_of", "_gone")
+    repeated = repeated_lines(docs, size, percent).groupBy("doc_id").agg(F.collect_set(F.col("line_no").cast("int")).alias("lines"))
+    gone = written(repeated, "repeated-lines")
+    # As one struct, columns of any name pass the join untouched.
+    joined = docs.select(F.struct("*").alias("doc")).join(gone, F.col("doc.doc_id") == F.col("doc_id"), "left")
+    cut = joined.withColumn("left", _without_lines("doc.text", "lines")).where(F.col("lines").isNull() | F.col("left").rlike(r"[^\x20\x09-\x0D]"))
+    return cut.select(*[(F.col("left") if c == "text" else F.col("doc")[c]).alias(c) for c in docs.columns])
