@@ -15,7 +15,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -25,7 +24,7 @@ from pyspark.sql.types import StringType
 from marketbars.llm.components import in_blocks
 from marketbars.llm.rarity import count_buckets
 from marketbars.llm.shingles import shingle_sets, shingles, signatures
-from marketbars.llm.storage import written
+from marketbars.llm.storage import broadcast_if_small, written
 from marketbars.llm.words import text_chunks
 
 # Lines of one candidate group that are compared in one task.
@@ -69,7 +68,7 @@ def repeated_lines(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     facts = F.struct("length", "parity", "half", "prefix")
     sets = lines.groupBy("set_id").agg(F.first(facts).alias("s")).select("set_id", "s.length", "s.parity", "s.half", F.posexplode("s.prefix").alias("place", "member"))
     crowded = lines.select(F.explode("prefix").alias("member")).groupBy("member").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")).where("blocks > 1")
-    postings = _in_few_blocks(sets, crowded)
+    postings = _in_few_blocks(sets, broadcast_if_small(written(crowded, "crowded-members")))
     group = ["member", "left", "right"]
     dealt = postings.repartition(*group).sortWithinPartitions(*group, "length")
     near = dealt.mapInArrow(lambda batches: near_sets(batches, percent), "leader long, set_id long").distinct()
@@ -78,6 +77,7 @@ def repeated_lines(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     # Fetch the first occurrence of each candidate line.
     place = ["doc_id", "line_no"]
     texts = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line")).withColumn("line_no", F.col("line_no").cast("long"))
+    texts = texts.join(broadcast_if_small(groups.select(place).distinct(), 1_000_000), place, "left_semi")
     found = texts.join(groups, place).select("leader", "set_id", *place, "line")
     members = in_blocks(found, ["leader"], "set_id", BLOCK)
 
@@ -220,20 +220,21 @@ class _Earlier:
         return False
 
 
-@F.pandas_udf(StringType())
-def _without_lines(texts: pd.Series, gone: pd.Series) -> pd.Series:
-    """Each text less the lines at the places ``gone``."""
-
-    def left(text: str, places: set[int]) -> str:
-        return "\n".join(line for i, line in enumerate(text.split("\n")) if i not in places)
-
-    return pd.Series([text if places is None else left(text, set(places)) for text, places in zip(texts, gone, strict=True)], dtype=object)
+@F.arrow_udf(StringType())
+def _without_lines(texts: pa.Array, gone: pa.Array) -> pa.Array:
+    """Each text less the lines at the places ``gone``; the others stay as they are."""
+    cut = gone.is_valid()
+    left = []
+    for text, places in zip(texts.filter(cut), gone.filter(cut), strict=True):
+        places = set(places.as_py())
+        left.append("\n".join(line for i, line in enumerate(text.as_py().split("\n")) if i not in places))
+    return pc.replace_with_mask(texts, cut, pa.array(left, texts.type))
 
 
 def drop_repeated_lines(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` without lines that are similar to an earlier line, and without documents that this leaves empty."""
     repeated = repeated_lines(docs, size, percent).groupBy("doc_id").agg(F.collect_set(F.col("line_no").cast("int")).alias("lines"))
-    gone = written(repeated, "repeated-lines")
+    gone = broadcast_if_small(written(repeated, "repeated-lines"))
     # As one struct, columns of any name pass the join untouched.
     joined = docs.select(F.struct("*").alias("doc")).join(gone, F.col("doc.doc_id") == F.col("doc_id"), "left")
     cut = joined.withColumn("left", _without_lines("doc.text", "lines")).where(F.col("lines").isNull() | F.col("left").rlike(r"[^\x20\x09-\x0D]"))
