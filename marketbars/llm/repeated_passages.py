@@ -25,20 +25,26 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketbars.llm.storage import written
 from marketbars.llm.words import Words, covered, hash_windows, hash_words, joined, mix, split_words, text_chunks
 
 BLOCK_BYTES = 6 << 20
 SHARD_RUNS = 2_000_000
 CELL_BITS = 24
 ROWS = 2
+# Kinds of answers to a block: below ROWS, a row of cells; ROWS, runs that stand earlier elsewhere; SENT, which runs these are about.
+SENT = ROWS + 1
 
 SCHEMA = "doc_id long, n_words long, n_removed long, text string"
 
 
 class _Runs:
-    """The distinct runs of words in a block of documents, and the smallest id that has each."""
+    """The distinct runs of words in a block of documents, and the smallest id that has each.
 
-    def __init__(self, table: pa.Table, size: int) -> None:
+    ``checked`` adds a second hash to each run.
+    """
+
+    def __init__(self, table: pa.Table, size: int, checked: bool = False) -> None:
         self.size = size
         self.ids = table["doc_id"].combine_chunks()
         self.keys = self.ids.fill_null(np.iinfo(np.int64).max).to_numpy(zero_copy_only=False)
@@ -48,7 +54,8 @@ class _Runs:
             words = split_words(texts)
             values = hash_words(words)
             runs, begin = hash_windows(values, words.first, size)
-            checks.append((hash_windows(values, words.first, size, factor=0xC2B2AE3D27D4EB4F)[0] >> np.uint64(32)).astype(np.uint32))
+            if checked:
+                checks.append((hash_windows(values, words.first, size, factor=0xC2B2AE3D27D4EB4F)[0] >> np.uint64(32)).astype(np.uint32))
             hashes.append(runs)
             keys.append(self.keys[at + np.searchsorted(words.first, begin, side="right") - 1])
             self.chunks.append((at, words, begin))
@@ -57,13 +64,14 @@ class _Runs:
         ordered = self.all[order]
         begin = np.flatnonzero(np.concatenate([ordered[:1] == ordered[:1], ordered[1:] != ordered[:-1]]))
         self.hashes = ordered[begin]
-        self.checks = np.concatenate(checks)[order][begin]
+        self.checks = np.concatenate(checks)[order][begin] if checked else None
         self.first = np.minimum.reduceat(self.of[order], begin) if len(begin) else self.of
         self.place = np.empty(len(order), np.int64)  # of each run among the distinct ones
         self.place[order] = np.repeat(np.arange(len(begin)), np.diff(np.append(begin, len(order))))
 
-    def cells(self, row: int, shard_bits: int) -> np.ndarray:
-        return (mix(self.hashes + np.uint64(row + 1)) >> np.uint64(64 - CELL_BITS - shard_bits)).astype(np.int64)
+
+def _cells(hashes: np.ndarray, row: int, shard_bits: int) -> np.ndarray:
+    return (mix(hashes + np.uint64(row + 1)) >> np.uint64(64 - CELL_BITS - shard_bits)).astype(np.int64)
 
 
 def _slices(sorted_shards: np.ndarray, shards: int) -> np.ndarray:
@@ -97,12 +105,15 @@ def drop_repeated_passages(docs: DataFrame, size: int = 13, block_bytes: int = B
     answer = "block long, kind int, shard int, bits binary, n long"
 
     def sketch(key: tuple, table: pa.Table) -> pa.Table:
-        runs = _Runs(table, size)
-        out = []
+        hashes = [np.empty(0, np.uint64)]
+        for _, texts in text_chunks(table["text"]):
+            words = split_words(texts)
+            hashes.append(hash_windows(hash_words(words), words.first, size)[0])
+        runs, out = np.concatenate(hashes), []
         for row in range(ROWS):
-            cells = np.unique(runs.cells(row, shard_bits))
+            cells = np.unique(_cells(runs, row, shard_bits))
             bounds = _slices(cells >> CELL_BITS, shards)
-            for s in range(shards):
+            for s in np.flatnonzero(np.diff(bounds)).tolist():
                 part = cells[bounds[s] : bounds[s + 1]]
                 tops = np.bincount(part >> 16 & 255, minlength=256).astype(np.uint32)
                 out.append((key[0].as_py(), row, s, tops.tobytes() + (part & 0xFFFF).astype(np.uint16).tobytes()))
@@ -120,25 +131,26 @@ def drop_repeated_passages(docs: DataFrame, size: int = 13, block_bytes: int = B
         return table.drop_columns(["cells"]).append_column("bits", pa.array(bits, pa.binary())).append_column("n", pa.array([len(x) for x in blocks], pa.int64()))
 
     def suspects(runs: _Runs, answers: pa.Table) -> np.ndarray:
-        """The distinct runs that every row of cells estimates to be in several blocks."""
+        """Whether every row of cells estimates each distinct run to be in several blocks."""
         rows = list(zip(*(answers[c].to_pylist() for c in ("kind", "shard", "bits", "n")), strict=True))
         several = np.ones(len(runs.hashes), bool)
         for row in range(ROWS):
-            cells = runs.cells(row, shard_bits)
+            cells = _cells(runs.hashes, row, shard_bits)
             several &= _flags(rows, row)[np.searchsorted(np.unique(cells), cells)] if len(cells) else True
-        return np.flatnonzero(several)
+        return several
 
     def send(key: tuple, table: pa.Table, answers: pa.Table) -> pa.Table:
         if not len(table):
             return _table([], ("block", "shard", "runs", "checks", "first"))
-        runs = _Runs(table, size)
-        some = suspects(runs, answers)
+        runs = _Runs(table, size, checked=True)
+        several = suspects(runs, answers)
+        some = np.flatnonzero(several)
         bounds = _slices((runs.hashes[some] >> np.uint64(1)).astype(np.int64) >> (63 - shard_bits), shards)
-        out = []
-        for s in range(shards):
+        # The block itself is told which runs it sent.
+        out = [(key[0].as_py(), -1, np.packbits(several).tobytes(), b"", b"")]
+        for s in np.flatnonzero(np.diff(bounds)).tolist():
             part = some[bounds[s] : bounds[s + 1]]
-            if len(part):
-                out.append((key[0].as_py(), s, _planes(runs.hashes[part]), _planes(runs.checks[part]), _planes(runs.first[part])))
+            out.append((key[0].as_py(), s, _planes(runs.hashes[part]), _planes(runs.checks[part]), _planes(runs.first[part])))
         return _table(out, ("block", "shard", "runs", "checks", "first"))
 
     def compare(table: pa.Table) -> pa.Table:
@@ -162,8 +174,9 @@ def drop_repeated_passages(docs: DataFrame, size: int = 13, block_bytes: int = B
             return pa.table({"doc_id": pa.array([], pa.int64()), "n_words": pa.array([], pa.int64()), "n_removed": pa.array([], pa.int64()), "text": pa.array([], pa.string())})
         runs = _Runs(table, size)
         rows = list(zip(*(answers[c].to_pylist() for c in ("kind", "shard", "bits", "n")), strict=True))
-        elsewhere = np.zeros(len(runs.hashes), bool)
-        elsewhere[suspects(runs, answers)] = _flags(rows, ROWS)
+        sent = next(bits for kind, _, bits, _ in rows if kind == SENT)
+        elsewhere = np.unpackbits(np.frombuffer(sent, np.uint8), count=len(runs.hashes)).astype(bool)
+        elsewhere[elsewhere] = _flags(rows, ROWS)
         repeated = elsewhere[runs.place] | (runs.of > runs.first[runs.place])
         out, done = [], 0
         for at, words, begin in runs.chunks:
@@ -177,8 +190,10 @@ def drop_repeated_passages(docs: DataFrame, size: int = 13, block_bytes: int = B
     cells = blocks.applyInArrow(sketch, "block long, kind int, shard int, cells binary")
     counted = cells.groupBy("kind", "shard").applyInArrow(merge, answer)
     sent = blocks.cogroup(counted.groupBy("block")).applyInArrow(send, "block long, shard int, runs binary, checks binary, first binary")
-    compared = sent.groupBy("shard").applyInArrow(compare, answer)
-    return blocks.cogroup(counted.union(compared).groupBy("block")).applyInArrow(strip, SCHEMA)
+    sent = written(sent, "repeated-runs")
+    compared = sent.where("shard >= 0").groupBy("shard").applyInArrow(compare, answer)
+    own = sent.where("shard < 0").select("block", F.lit(SENT).alias("kind"), "shard", F.col("runs").alias("bits"), F.lit(0).cast("long").alias("n"))
+    return blocks.cogroup(own.union(compared).groupBy("block")).applyInArrow(strip, SCHEMA)
 
 
 def _table(rows: list[tuple], names: tuple[str, ...]) -> pa.Table:
