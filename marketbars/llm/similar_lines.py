@@ -17,9 +17,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from marketbars.llm.components import in_blocks
 from marketbars.llm.rarity import count_buckets
@@ -220,22 +219,24 @@ class _Earlier:
         return False
 
 
-@F.arrow_udf(StringType())
-def _without_lines(texts: pa.Array, gone: pa.Array) -> pa.Array:
-    """Each text less the lines at the places ``gone``; the others stay as they are."""
-    cut = gone.is_valid()
-    left = []
-    for text, places in zip(texts.filter(cut), gone.filter(cut), strict=True):
-        places = set(places.as_py())
-        left.append("\n".join(line for i, line in enumerate(text.as_py().split("\n")) if i not in places))
-    return pc.replace_with_mask(texts, cut, pa.array(left, texts.type))
+def _without_lines(text: Column, gone: Column) -> Column:
+    """``text`` less the lines at the places ``gone``, which rise: all stretches of lines between them."""
+
+    def kept(lines: Column) -> Column:
+        begins = F.concat(F.array(F.lit(0)), F.transform(gone, lambda i: i + 1))
+        stretches = F.zip_with(begins, F.concat(gone, F.array(F.size(lines))), lambda a, b: F.slice(lines, a + 1, b - a))
+        return F.array_join(F.flatten(stretches), "\n")
+
+    # Bound to a name of its own, the text is split only once.
+    return F.transform(F.array(F.split(text, "\n")), kept)[0]
 
 
 def drop_repeated_lines(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` without lines that are similar to an earlier line, and without documents that this leaves empty."""
-    repeated = repeated_lines(docs, size, percent).groupBy("doc_id").agg(F.collect_set(F.col("line_no").cast("int")).alias("lines"))
+    repeated = repeated_lines(docs, size, percent).groupBy("doc_id").agg(F.sort_array(F.collect_set(F.col("line_no").cast("int"))).alias("lines"))
     gone = broadcast_if_small(written(repeated, "repeated-lines"))
     # As one struct, columns of any name pass the join untouched.
     joined = docs.select(F.struct("*").alias("doc")).join(gone, F.col("doc.doc_id") == F.col("doc_id"), "left")
-    cut = joined.withColumn("left", _without_lines("doc.text", "lines")).where(F.col("lines").isNull() | F.col("left").rlike(r"[^\x20\x09-\x0D]"))
+    left = F.when(F.col("lines").isNull(), F.col("doc.text")).otherwise(_without_lines(F.col("doc.text"), F.col("lines")))
+    cut = joined.withColumn("left", left).where(F.col("lines").isNull() | F.col("left").rlike(r"[^\x20\x09-\x0D]"))
     return cut.select(*[(F.col("left") if c == "text" else F.col("doc")[c]).alias(c) for c in docs.columns])
