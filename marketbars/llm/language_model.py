@@ -1,47 +1,62 @@
-"""Score texts with an interpolated modified Kneser-Ney model of word pairs.
+"""Count runs of words into a stored model, and score texts with it: interpolated modified Kneser-Ney.
 
-The model grows with the corpus, so it never lies on one machine. It is kept as arrays
-of sorted hashes in shards, which tasks read in place, and the pairs to be scored travel
-to the shard that has them:
+The model grows with the corpus, so it never lies on one machine. Its runs are stored as
+arrays of sorted hashes, a row for each shard, which tasks read in place. A run's shard
+follows from its last two words, so it holds all that ends in them:
 
-1. Documents, in batches, send their word pairs to the pair's shard.
-2. Each shard counts its pairs over the training documents and sends what they add to
-   the counts of single words to the words' shards, which send the totals back.
-3. Each shard knows all about its pairs then, and sends sums of logarithms for each
+1. Documents, in batches, send their runs to the runs' shards.
+2. Each shard counts its runs over the model and sends what they add to the totals of
+   single words and contexts to the shards of those, which send the totals back.
+3. Each shard knows all about its runs then, and sends sums of logarithms for each
    document back to the document's batch.
 
 The words that follow a frequent word are spread over several shards.
 
 Null and empty texts have one token, the end. Rows are scored by their own text, so
-repeated rows count as often as they occur. A null ``train`` is false. A corpus without
-training documents gives every token the probability of an unknown word.
+repeated rows count as often as they occur; other columns are ignored. A model of no
+texts gives every token the probability of an unknown word, and no texts give no rows. A
+text of any length is scored whole.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketbars.llm.storage import written
 from marketbars.llm.words import hash_words, mix, split_words, text_chunks
 
 BATCH_BYTES = 6 << 20
-SHARD_TOKENS = 1_200_000
+SHARD_TOKENS = 600_000
 SPREAD_BITS = 3  # shards for the words that follow one word: 2 to this power
-WORD_BYTES = 6  # of a word's hash
 BEGIN, END = np.uint64(1), np.uint64(2)
+FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
+RUNS = "shard int, batch long, ids binary, n_docs int, vocabulary binary, runs binary, times binary, docs binary"
+COLUMNS = tuple(column.split()[0] for column in RUNS.split(", "))
 SCHEMA = "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-WORD_COUNTS = 6  # as predicted word: tokens, distinct words before; as first word: tokens, pairs seen once, twice, more often
+COUNTS = 6  # of a word: tokens, distinct words before; of a context: what follows in all, once, twice, more often
+
+
+@dataclass(frozen=True)
+class LanguageModel:
+    """Counted runs of ``order`` words, a row for each of 2 to the power of ``shard_bits`` shards."""
+
+    runs: DataFrame
+    order: int
+    shard_bits: int
 
 
 def _pack(values: np.ndarray, width: int) -> bytes:
     """The low bytes of numbers, bytes of equal weight together, so that small numbers compress to little."""
-    return np.ascontiguousarray(values).view(np.uint8).reshape(len(values), values.itemsize)[:, :width].T.tobytes()
+    values = np.ascontiguousarray(values, np.uint64)
+    return values.view(np.uint8).reshape(len(values), 8)[:, :width].T.tobytes()
 
 
 def _unpack(data: bytes, width: int) -> np.ndarray:
@@ -51,10 +66,10 @@ def _unpack(data: bytes, width: int) -> np.ndarray:
     return out.view(np.uint64).ravel()
 
 
-def _starts(*columns: np.ndarray) -> np.ndarray:
+def _starts(columns: np.ndarray) -> np.ndarray:
     """Where a new combination begins in sorted columns."""
-    new = np.ones(len(columns[0]), bool)
-    new[1:] = np.logical_or.reduce([c[1:] != c[:-1] for c in columns])
+    new = np.ones(columns.shape[1], bool)
+    new[1:] = (columns[:, 1:] != columns[:, :-1]).any(axis=0)
     return np.flatnonzero(new)
 
 
@@ -65,113 +80,204 @@ def _discounts(seen: np.ndarray) -> np.ndarray:
     return np.array([0, *np.clip([1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3], 0.05, [0.95, 1.95, 2.95])])
 
 
-class _Pairs:
-    """All pairs that reached a shard: for each batch and pair the documents it occurs in."""
-
-    def __init__(self, table: pa.Table) -> None:
-        self.batches = table["batch"].to_pylist()
-        self.trains = [np.frombuffer(x, bool) for x in table["train"].to_pylist()]
-        unpack = lambda name, width: [_unpack(x, width) for x in table[name].to_pylist()]
-        heads, fans = unpack("heads", WORD_BYTES), unpack("fans", 4)
-        self.head = np.concatenate([np.repeat(h, n.astype(np.int64)) for h, n in zip(heads, fans, strict=True)])
-        words, times = unpack("words", WORD_BYTES), unpack("times", 4)
-        self.lengths = [len(x) for x in words]
-        self.word, times = np.concatenate(words), np.concatenate(times).astype(np.int64)
-        self.docs = [x.astype(np.int64) for x in unpack("docs", 4)]
-        self.row = np.repeat(np.arange(len(times)), times)  # of each occurrence, among (batch, pair)
-        train = np.concatenate([t[d] for t, d in zip(self.trains, self.docs, strict=True)])
-        counts = np.bincount(self.row, weights=train, minlength=len(times)).astype(np.int64)
-        order = np.lexsort((self.word, self.head))
-        begin = _starts(self.head[order], self.word[order])
-        self.heads, self.words = self.head[order][begin], self.word[order][begin]
-        self.counts = np.add.reduceat(counts[order], begin)
-        self.pair = np.empty(len(order), np.int64)
-        self.pair[order] = np.repeat(np.arange(len(begin)), np.diff(np.append(begin, len(order))))
+def _seen(counts: np.ndarray) -> list[int]:
+    return [int((counts == k).sum()) for k in range(1, 5)]
 
-    def names(self) -> np.ndarray:
-        return np.unique(np.concatenate([self.heads, self.words]))
 
+def _coded(words: np.ndarray) -> tuple[bytes, bytes]:
+    """Runs (a row for each place) as a vocabulary of hashes and numbers into it."""
+    names, codes = np.unique(words, return_inverse=True)
+    return _pack(names, 8), _pack(codes.ravel(), 4)
 
-def _word_shards(names: np.ndarray, shards: int) -> np.ndarray:
-    """The bounds of each shard in sorted word hashes."""
-    return np.searchsorted(names, (np.arange(shards + 1, dtype=np.uint64) * np.uint64((1 << 8 * WORD_BYTES) // shards)))
 
+def _decoded(rows: list[dict], order: int) -> np.ndarray:
+    return np.concatenate([_unpack(r["vocabulary"], 8)[_unpack(r["runs"], 4).astype(np.int64)].reshape(order, -1) for r in rows], axis=1)
 
-def score_texts(docs: DataFrame, train: Column, shard_tokens: int = SHARD_TOKENS) -> DataFrame:
-    """Log10 probabilities of each text of ``docs`` (``doc_id``, ``text``) by a model of those where ``train`` holds.
 
-    ``base_score`` is that of single words with one added to each count. Letters A to Z
-    are lower-cased.
-    """
-    rows = docs.select("doc_id", "text", F.coalesce(train, F.lit(False)).alias("train"))
-    tokens = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shard_bits = SPREAD_BITS + int(tokens // 6 // shard_tokens >> SPREAD_BITS).bit_length()
-    shards = 1 << shard_bits
+def _shards(names: np.ndarray, codes: np.ndarray, shard_bits: int) -> np.ndarray:
+    """The shard of each run, given as numbers into ``names``: by the word before the last, then by the last."""
+    spread = mix(names) >> np.uint64(64 - SPREAD_BITS)
+    group = mix(names ^ FACTOR) >> np.uint64(1) >> np.uint64(63 - shard_bits + SPREAD_BITS)
+    return (group[codes[1]] << np.uint64(SPREAD_BITS) | spread[codes[0]]).astype(np.int64)
+
+
+def _shard_bits(docs: DataFrame, shard_tokens: int) -> int:
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return SPREAD_BITS + int(size // 6 // shard_tokens >> SPREAD_BITS).bit_length()
+
+
+@dataclass
+class _Level:
+    """The distinct runs of one length, sorted by hash; ``shorter`` is each one's place among those without its first word."""
+
+    counts: np.ndarray
+    context: np.ndarray
+    word: np.ndarray
+    shorter: np.ndarray | None = None
+
+
+class _Shard:
+    """All that reached a shard: runs of the model with their counts, and those of each batch with their documents."""
+
+    def __init__(self, table: pa.Table, order: int) -> None:
+        rows = table.select(["batch", "ids", "n_docs", "vocabulary", "runs", "times", "docs"]).to_pylist()
+        words = _decoded(rows, order)
+        times = [_unpack(r["times"], 5).astype(np.int64) for r in rows]
+        counted = np.concatenate([t if r["docs"] is None else np.zeros(len(t), np.int64) for r, t in zip(rows, times, strict=True)])
+        ends = np.cumsum([len(t) for t in times])
+
+        # Hashes of each run's ends of two words and more, and of what stands before the last word.
+        word, context = words[0], words[1]
+        contexts, runs = [context], [mix(mix(context) * FACTOR + word)]
+        for earlier in words[2:]:
+            context = mix(context * FACTOR + earlier)
+            contexts.append(context)
+            runs.append(mix(mix(context) * FACTOR + word))
+        _, first, place = np.unique(runs[-1], return_index=True, return_inverse=True)
+        counts = np.bincount(place, weights=counted, minlength=len(first)).astype(np.int64)
+        self.levels = [_Level(counts, contexts[-1][first], word[first])]
+        self.batches = []  # of each batch: its number, ids, number of documents, and each token's run and document
+        for row, n, end in zip(rows, times, ends, strict=True):
+            if row["docs"] is not None:
+                self.batches.append((row["batch"], row["ids"], row["n_docs"], np.repeat(place[end - len(n) : end], n), _unpack(row["docs"], 4).astype(np.int64)))
+        for run, context in zip(runs[-2::-1], contexts[-2::-1], strict=True):  # shorter runs count the words before them
+            _, at, place = np.unique(run[first], return_index=True, return_inverse=True)
+            self.levels[0].shorter = place
+            first = first[at]
+            counts = np.bincount(place, weights=self.levels[0].counts > 0, minlength=len(at)).astype(np.int64)
+            self.levels.insert(0, _Level(counts, context[first], word[first]))
+
+    def names(self) -> np.ndarray:
+        """Hashes of all words and contexts here."""
+        return np.unique(np.concatenate([self.levels[0].word, *(level.context for level in self.levels)]))
+
+
+def _bounds(names: np.ndarray, shards: int) -> np.ndarray:
+    """The bounds of each shard in sorted hashes."""
+    inner = np.arange(1, shards, dtype=np.uint64) * np.uint64((1 << 64) // shards)
+    return np.concatenate([[0], np.searchsorted(names, inner), [len(names)]])
+
+
+def _sent(docs: DataFrame, order: int, shard_bits: int) -> DataFrame:
+    """The runs of all documents, a row for each batch and shard."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32  # the same again if the task is repeated
         for batch in batches:
             for at, texts in text_chunks(batch["text"], BATCH_BYTES):
                 number += 1
-                yield from _send(number, batch["doc_id"].slice(at, len(texts)), texts, batch["train"].slice(at, len(texts)), shard_bits)
+                yield from _send(number, batch["doc_id"].slice(at, len(texts)), texts, order, shard_bits)
+
+    return docs.select("doc_id", "text").mapInArrow(send, RUNS)
+
+
+def fit_language_model(docs: DataFrame, order: int = 3, shard_tokens: int = SHARD_TOKENS) -> LanguageModel:
+    """Count the runs of ``order`` words (2 or more) in ``text`` and store them. Letters A to Z are lower-cased."""
+    if order < 2:
+        raise ValueError("a model needs runs of two words or more")
+    shard_bits = _shard_bits(docs, shard_tokens)
 
-    columns = "shard int, batch long, ids binary, train binary, heads binary, fans binary, words binary, times binary, docs binary"
-    pairs = rows.mapInArrow(send, columns).groupBy("shard")
+    def merge(key: tuple, table: pa.Table) -> pa.Table:
+        rows = table.select(["vocabulary", "runs", "times"]).to_pylist()
+        words = _decoded(rows, order)
+        times = np.concatenate([_unpack(r["times"], 5) for r in rows])
+        by = np.lexsort((words[0], *words[:1:-1], words[1]))
+        words = words[:, by]
+        first = _starts(words)
+        row = (key[0].as_py(), None, None, None, *_coded(words[:, first]), _pack(np.add.reduceat(times[by], first), 5), None)
+        return _table([row], COLUMNS)
+
+    counted = _sent(docs, order, shard_bits).withColumns({"docs": F.lit(None).cast("binary"), "ids": F.lit(None).cast("binary")})
+    return LanguageModel(written(counted.groupBy("shard").applyInArrow(merge, RUNS), "word-runs"), order, shard_bits)
+
+
+def _finer(model: LanguageModel, shard_bits: int) -> DataFrame:
+    """The model's runs in more shards than it was stored in."""
+    order = model.order
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                words, times = _decoded([row], order), _unpack(row["times"], 5)
+                names, codes = np.unique(words, return_inverse=True)
+                shard = _shards(names, codes.reshape(words.shape), shard_bits)
+                parts = [(s, shard == s) for s in np.unique(shard).tolist()]
+                yield from _table([(s, None, None, None, *_coded(words[:, mine]), _pack(times[mine], 5), None) for s, mine in parts], COLUMNS).to_batches()
+
+    return model.runs.mapInArrow(split, RUNS)
+
+
+def score_texts(docs: DataFrame, model: LanguageModel, shard_tokens: int = SHARD_TOKENS) -> DataFrame:
+    """Log10 probabilities of each text of ``docs`` (``doc_id``, ``text``) by ``model``.
+
+    ``base_score`` is that of single words with one added to each count.
+    """
+    order, shard_bits = model.order, max(model.shard_bits, _shard_bits(docs, shard_tokens))
+    shards = 1 << shard_bits
+    counted = model.runs if shard_bits == model.shard_bits else _finer(model, shard_bits)
+    runs = _sent(docs, order, shard_bits).unionByName(counted).groupBy("shard")
 
     def add_up(key: tuple, table: pa.Table) -> pa.Table:
-        """For each shard of words: the words of this shard and what its pairs add to their counts."""
-        found = _Pairs(table)
+        """For each shard of names: the words and contexts of this shard and what its runs add to their counts."""
+        found = _Shard(table, order)
         names = found.names()
-        counts = np.zeros((WORD_COUNTS, len(names)), np.uint64)
-        word, head, n = np.searchsorted(names, found.words), np.searchsorted(names, found.heads), found.counts
-        for k, (of, what) in enumerate(((word, n), (word, n > 0), (head, n), (head, n == 1), (head, n == 2), (head, n > 2))):
-            counts[k] = np.bincount(of, weights=what, minlength=len(names)).astype(np.uint64)
-        seen = np.array([(n == k).sum() for k in range(1, 5)], np.int64).tobytes()
-        bounds = _word_shards(names, shards)
-        out = [(s, key[0].as_py(), _pack(names[a:b], WORD_BYTES), _pack(counts[:, a:b].ravel(), 5), seen) for s, (a, b) in enumerate(zip(bounds, bounds[1:], strict=False))]
-        return _table(out, ("word_shard", "shard", "words", "counts", "seen"))
+        counts = np.zeros((COUNTS, len(names)), np.int64)
+        add = lambda row, of, what: np.add(counts[row], np.bincount(of, weights=what, minlength=len(names)).astype(np.int64), out=counts[row])
+        top, pairs = found.levels[-1], found.levels[0]
+        add(0, np.searchsorted(names, top.word), top.counts)
+        add(1, np.searchsorted(names, pairs.word), pairs.counts > 0)
+        for level in found.levels:
+            of, n = np.searchsorted(names, level.context), level.counts
+            for row, what in enumerate((n, n == 1, n == 2, n > 2), start=2):
+                add(row, of, what)
+        seen = np.array([_seen(level.counts) for level in found.levels], np.int64).tobytes()
+        bounds = _bounds(names, shards)
+        out = [(s, key[0].as_py(), _pack(names[a:b], 8), _pack(counts[:, a:b].ravel(), 5), seen) for s, (a, b) in enumerate(zip(bounds, bounds[1:], strict=False))]
+        return _table(out, ("name_shard", "shard", "names", "counts", "seen"))
 
     def total(key: tuple, table: pa.Table) -> pa.Table:
-        """Sum the counts of words, and send each shard those of its own words."""
-        words = [_unpack(x, WORD_BYTES) for x in table["words"].to_pylist()]
-        names, of = np.unique(np.concatenate(words), return_inverse=True)
-        parts = [_unpack(x, 5).reshape(WORD_COUNTS, -1) for x in table["counts"].to_pylist()]
-        sums = np.stack([np.bincount(of, weights=c, minlength=len(names)) for c in np.concatenate(parts, axis=1)]).astype(np.uint64)
-        before = sums[1]
+        """Sum the counts of words and contexts, and send each shard those of its own."""
+        parts = [_unpack(x, 8) for x in table["names"].to_pylist()]
+        names, of = np.unique(np.concatenate(parts), return_inverse=True)
+        sums = np.zeros((COUNTS, len(names)), np.int64)
+        ends = np.cumsum([len(x) for x in parts])
+        mine = np.split(of, ends[:-1])
+        for places, counts in zip(mine, table["counts"].to_pylist(), strict=True):  # a shard names each only once
+            sums[:, places] += _unpack(counts, 5).reshape(COUNTS, -1).astype(np.int64)
         seen = np.sum([np.frombuffer(x, np.int64) for x in table["seen"].to_pylist()], axis=0)
-        totals = [sums[0].sum(), (sums[0] > 0).sum(), before.sum(), *((before == k).sum() for k in range(1, 5)), (before > 2).sum()]
-        totals = np.array([*totals, *seen], np.float64).tobytes()
-        out = []
-        for shard, mine in zip(table["shard"].to_pylist(), np.split(of, np.cumsum([len(x) for x in words])[:-1]), strict=True):
-            out.append((shard, key[0].as_py(), _pack(sums[:, mine].ravel(), 5), totals))
-        return _table(out, ("shard", "word_shard", "counts", "totals"))
+        totals = np.array([sums[0].sum(), (sums[0] > 0).sum(), sums[1].sum(), (sums[1] > 2).sum(), *_seen(sums[1]), *seen], np.float64).tobytes()
+        out = [(shard, key[0].as_py(), _pack(sums[:, places].ravel(), 5), totals) for shard, places in zip(table["shard"].to_pylist(), mine, strict=True)]
+        return _table(out, ("shard", "name_shard", "counts", "totals"))
 
     def score(table: pa.Table, answers: pa.Table) -> pa.Table:
-        found = _Pairs(table)
-        answers = answers.sort_by("word_shard")
-        counts = np.concatenate([_unpack(x, 5).reshape(WORD_COUNTS, -1) for x in answers["counts"].to_pylist()], axis=1).astype(np.float64)
+        found = _Shard(table, order)
+        answers = answers.sort_by("name_shard")
+        counts = np.concatenate([_unpack(x, 5).reshape(COUNTS, -1) for x in answers["counts"].to_pylist()], axis=1).astype(np.float64)
         totals = np.array([np.frombuffer(x, np.float64) for x in answers["totals"].to_pylist()])
-        tokens, vocabulary, kinds, m1, m2, m3, m4, more = totals[:, :8].sum(axis=0)
+        tokens, vocabulary, kinds, more, *single = totals[:, :8].sum(axis=0)
+        seen = totals[0, 8:].reshape(order - 1, 4)  # the same in all answers
         names = found.names()
-        word, head = counts[:, np.searchsorted(names, found.words)], counts[:, np.searchsorted(names, found.heads)]
 
         # How many different words a word follows, smoothed with an even share for all words and one unknown.
-        off = _discounts(np.array([m1, m2, m3, m4]))
-        kept = word[1] - off[np.minimum(word[1], 3).astype(np.int64)]
-        left = off[1] * m1 + off[2] * m2 + off[3] * more
-        single = (kept + left / (vocabulary + 1)) / kinds if kinds else np.full(len(found.words), 1 / (vocabulary + 1))
-        off = _discounts(totals[0, 8:])
-        kept = found.counts - off[np.minimum(found.counts, 3)]
-        left = off[1] * head[3] + off[2] * head[4] + off[3] * head[5]
-        chance = np.where(head[2] > 0, (kept + left * single) / np.maximum(head[2], 1), single)
-        values = np.stack([np.log10(chance), np.log10((word[0] + 1) / (tokens + vocabulary + 1)), word[0] > 0])[:, found.pair[found.row]]
-
-        out, at = [], 0
-        for batch, ids, train, docs in zip(found.batches, table["ids"].to_pylist(), found.trains, found.docs, strict=True):
-            sums = [np.bincount(docs, weights=v[at : at + len(docs)], minlength=len(train)) for v in values]
-            at += len(docs)
-            n = np.bincount(docs, minlength=len(train)).astype(np.uint64)
-            out.append((batch, ids, int(tokens), sums[0].tobytes(), sums[1].tobytes(), _pack(sums[2].astype(np.uint64), 4), _pack(n, 4)))
+        word = counts[:, np.searchsorted(names, found.levels[0].word)]
+        off = _discounts(single)
+        left = off[1] * single[0] + off[2] * single[1] + off[3] * more
+        chance = (word[1] - off[np.minimum(word[1], 3).astype(np.int64)] + left / (vocabulary + 1)) / kinds if kinds else np.full(word.shape[1], 1 / (vocabulary + 1))
+        for level, some in zip(found.levels, seen, strict=True):
+            if level.shorter is not None:
+                chance = chance[level.shorter]
+            context = counts[:, np.searchsorted(names, level.context)]
+            off = _discounts(some)
+            left = off[1] * context[3] + off[2] * context[4] + off[3] * context[5]
+            chance = np.where(context[2] > 0, (level.counts - off[np.minimum(level.counts, 3)] + left * chance) / np.maximum(context[2], 1), chance)
+        known = counts[0, np.searchsorted(names, found.levels[-1].word)]
+        values = np.stack([np.log10(chance), np.log10((known + 1) / (tokens + vocabulary + 1)), known > 0])
+
+        out = []
+        for batch, ids, n_docs, run, doc in found.batches:
+            sums = [np.bincount(doc, weights=v[run], minlength=n_docs) for v in values]
+            n = np.bincount(doc, minlength=n_docs)
+            out.append((batch, ids, int(tokens), sums[0].tobytes(), sums[1].tobytes(), _pack(sums[2], 4), _pack(n, 4)))
         return _table(out, ("batch", "ids", "total", "score", "base", "known", "tokens"))
 
     def gather(table: pa.Table) -> pa.Table:
@@ -181,58 +287,50 @@ def score_texts(docs: DataFrame, train: Column, shard_tokens: int = SHARD_TOKENS
         total = np.full(len(ids), table["total"][0].as_py())
         return pa.table({"doc_id": ids, "n_tokens": whole("tokens"), "n_known": whole("known"), "train_tokens": total, "base_score": real("base"), "score": real("score")})
 
-    added = pairs.applyInArrow(add_up, "word_shard int, shard int, words binary, counts binary, seen binary")
-    answers = added.groupBy("word_shard").applyInArrow(total, "shard int, word_shard int, counts binary, totals binary")
-    sums = pairs.cogroup(answers.groupBy("shard")).applyInArrow(score, "batch long, ids binary, total long, score binary, base binary, known binary, tokens binary")
+    added = runs.applyInArrow(add_up, "name_shard int, shard int, names binary, counts binary, seen binary")
+    answers = added.groupBy("name_shard").applyInArrow(total, "shard int, name_shard int, counts binary, totals binary")
+    sums = runs.cogroup(answers.groupBy("shard")).applyInArrow(score, "batch long, ids binary, total long, score binary, base binary, known binary, tokens binary")
     return sums.groupBy("batch").applyInArrow(gather, SCHEMA)
 
 
-def _send(number: int, ids: pa.Array, texts: pa.Array, train: pa.Array, shard_bits: int) -> Iterator[pa.RecordBatch]:
-    """The word pairs of a batch of documents, a row for each shard; the ids go with one of them."""
-    heads, words, docs = [], [], []
+def _send(number: int, ids: pa.Array, texts: pa.Array, order: int, shard_bits: int) -> Iterator[pa.RecordBatch]:
+    """The runs of a batch of documents, a row for each shard; the ids go with one of them."""
+    tokens, places, docs = [], [], []
     for at, part in text_chunks(texts):
         found = split_words(part, lower=True)
-        n = found.counts()
-        place = found.first[1:] + np.arange(len(n))  # of each text's end, among words and ends
-        tokens = np.full(len(found.start) + len(n), END)
-        inner = np.ones(len(tokens), bool)
-        inner[place] = False
-        tokens[inner] = hash_words(found) >> np.uint64(64 - 8 * WORD_BYTES)
-        before = np.concatenate([[BEGIN], tokens[:-1]])
-        before[place - n] = BEGIN
-        heads.append(before)
-        words.append(tokens)
-        docs.append(at + np.repeat(np.arange(len(n)), n + 1))
-    head, word, doc = np.concatenate(heads), np.concatenate(words), np.concatenate(docs)
-    high = np.uint64(64 - shard_bits + SPREAD_BITS)
-    group = mix(head) >> high if shard_bits > SPREAD_BITS else np.zeros(len(head), np.uint64)
-    shard = (group << np.uint64(SPREAD_BITS) | mix(word) >> np.uint64(64 - SPREAD_BITS)).astype(np.int64)
-    order = np.argsort(mix(head ^ mix(word)))  # equal pairs together
-    order = order[np.argsort(head[order], kind="stable")]
-    order = order[np.argsort(shard[order].astype(np.uint16 if shard_bits < 16 else np.int64), kind="stable")]
-    head, word, doc, shard = head[order], word[order], doc[order], shard[order]
+        n = found.counts() + 1
+        ends = np.cumsum(n)  # each text's words and its end
+        some = np.full(ends[-1], END)
+        inner = np.ones(len(some), bool)
+        inner[ends - 1] = False
+        some[inner] = hash_words(found)
+        tokens.append(some)
+        places.append(np.arange(len(some)) - np.repeat(ends - n, n))
+        docs.append(at + np.repeat(np.arange(len(n)), n))
+    place, doc = np.concatenate(places), np.concatenate(docs)
+    names, codes = np.unique(np.concatenate([[BEGIN], *tokens]), return_inverse=True)
+    begin, codes = codes[0], codes[1:].astype(np.int32)
+    codes = np.stack([np.where(place >= k, np.roll(codes, k), begin) for k in range(order)])
+    shard = _shards(names, codes, shard_bits)
+    by = np.lexsort((codes[0], *codes[:1:-1], codes[1], shard))
+    codes, doc, shard = codes[:, by], doc[by], shard[by]
     bounds = np.searchsorted(shard, np.arange((1 << shard_bits) + 1))
-    flags = train.to_numpy(zero_copy_only=False).astype(bool).tobytes()
     sink = pa.BufferOutputStream()
     listed = pa.table({"doc_id": ids})
     with pa.ipc.new_stream(sink, listed.schema) as out:
         out.write_table(listed)
     stored = sink.getvalue().to_pybytes()
-    rows, sent = [], False
+    rows = []
     for s, (a, b) in enumerate(zip(bounds, bounds[1:], strict=False)):
         if a == b:
             continue
-        pair = _starts(head[a:b], word[a:b])
-        first = _starts(head[a:b][pair])
-        count = lambda begin, n: _pack(np.diff(np.append(begin, n)).astype(np.uint64), 4)
-        packed = (_pack(head[a:b][pair][first], WORD_BYTES), count(first, len(pair)), _pack(word[a:b][pair], WORD_BYTES), count(pair, b - a), _pack(doc[a:b].astype(np.uint64), 4))
-        rows.append((s, number, None if sent else stored, flags, *packed))
-        sent = True
-    names = ("shard", "batch", "ids", "train", "heads", "fans", "words", "times", "docs")
-    yield from _table(rows, names).to_batches()
+        first = _starts(codes[:, a:b])
+        times = np.diff(np.append(first, b - a))
+        rows.append((s, number, None if rows else stored, len(ids), *_coded(names[codes[:, a:b][:, first]]), _pack(times, 5), _pack(doc[a:b], 4)))
+    yield from _table(rows, COLUMNS).to_batches()
 
 
 def _table(rows: list[tuple], names: tuple[str, ...]) -> pa.Table:
-    kinds = {"shard": pa.int32(), "word_shard": pa.int32(), "batch": pa.int64(), "total": pa.int64()}
+    kinds = {"shard": pa.int32(), "name_shard": pa.int32(), "n_docs": pa.int32(), "batch": pa.int64(), "total": pa.int64()}
     columns = list(zip(*rows, strict=True)) if rows else [()] * len(names)
     return pa.table({name: pa.array(column, kinds.get(name, pa.binary())) for name, column in zip(names, columns, strict=True)})

@@ -83,34 +83,30 @@ def similar_documents(docs: list[tuple[int, str | None]], size: int = 4, percent
     return {i: (len(s), of[i]) for i, s in sets.items()}
 
 
-def likelihoods(docs: list[tuple[int, str | None]], train: set[int]) -> dict[int, tuple[int, int, int, float, float]]:
-    """Tokens, known tokens, training tokens, and the log10 probabilities of single words and of the pair model."""
+def likelihoods(docs: list[tuple[int, str | None]], train: set[int], order: int) -> dict[int, tuple[int, int, int, float, float]]:
+    """Tokens, known tokens, training tokens, and the log10 probabilities of single words and of the model."""
     texts = {i: [*WORD.findall(re.sub("[A-Z]+", lambda m: m[0].lower(), t or "")), None] for i, t in docs}
-    pairs = Counter(p for i in train for p in zip(["^"] + texts[i], texts[i]))
+    runs = lambda words: [tuple((["^"] * order + words)[k + 1 : k + order + 1]) for k in range(len(words))]
     single = Counter(w for i in train for w in texts[i])
-    before, after = Counter(w for _, w in pairs), defaultdict(Counter)
-    heads = Counter()
-    for (v, _), n in pairs.items():
-        after[v][min(n, 3)] += 1
-        heads[v] += n
-
-    def discounts(counts: Counter) -> list[float]:
-        n = [max(sum(c == k for c in counts.values()), 0.5) for k in range(1, 5)]
-        y = n[0] / (n[0] + 2 * n[1])
-        return [0, *(min(max(k - (k + 1) * y * n[k] / n[k - 1], 0.05), k - 0.05) for k in (1, 2, 3))]
-
-    low, high = discounts(before), discounts(pairs)
-    rest = sum(low[min(n, 3)] for n in before.values())
-    n_tokens, n_kinds = single.total(), before.total()
-    out = {}
-    for i, words in texts.items():
-        base = sum(math.log10((single[w] + 1) / (n_tokens + len(single) + 1)) for w in words)
-        score = 0.0
-        for v, w in zip(["^"] + words, words):
-            p = (before[w] - low[min(before[w], 3)] + rest / (len(single) + 1)) / n_kinds
-            if heads[v]:
-                n = pairs[v, w]
-                p = (n - high[min(n, 3)] + sum(high[k] * after[v][k] for k in (1, 2, 3)) * p) / heads[v]
-            score += math.log10(p)
-        out[i] = len(words), sum(single[w] > 0 for w in words), n_tokens, base, score
-    return out
+    counts = {order: Counter(r for i in train for r in runs(texts[i]))}
+    for n in range(order - 1, 0, -1):
+        counts[n] = Counter(r[1:] for r in counts[n + 1])
+
+    off, after = {}, {n: defaultdict(Counter) for n in counts}
+    for n, found in counts.items():
+        seen = [max(sum(c == k for c in found.values()), 0.5) for k in range(1, 5)]
+        y = seen[0] / (seen[0] + 2 * seen[1])
+        off[n] = [0, *(min(max(k - (k + 1) * y * seen[k] / seen[k - 1], 0.05), k - 0.05) for k in (1, 2, 3))]
+        for r, c in found.items():
+            after[n][r[:-1]][min(c, 3)] += 1
+            after[n][r[:-1]]["all"] += c
+
+    def chance(run: tuple) -> float:
+        n, context = len(run), after[len(run)][run[:-1]]
+        shorter = chance(run[1:]) if n > 1 else 1 / (len(single) + 1)
+        c = counts[n][run]
+        return (c - off[n][min(c, 3)] + sum(off[n][k] * context[k] for k in (1, 2, 3)) * shorter) / context["all"] if context["all"] else shorter
+
+    n_tokens = single.total()
+    base = lambda words: sum(math.log10((single[w] + 1) / (n_tokens + len(single) + 1)) for w in words)
+    return {i: (len(t), sum(single[w] > 0 for w in t), n_tokens, base(t), sum(math.log10(chance(r)) for r in runs(t))) for i, t in texts.items()}
