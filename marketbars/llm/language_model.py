@@ -26,7 +26,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketbars.llm.storage import written
@@ -38,7 +38,7 @@ SPREAD_BITS = 3  # shards for the words that follow one word: 2 to this power
 BEGIN, END = np.uint64(1), np.uint64(2)
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
-RUNS = "shard int, batch long, ids binary, n_docs int, vocabulary binary, runs binary, times binary, docs binary"
+RUNS = "shard int, batch long, ids binary, train binary, vocabulary binary, runs binary, times binary, docs binary"
 COLUMNS = tuple(column.split()[0] for column in RUNS.split(", "))
 SCHEMA = "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 COUNTS = 6  # of a word: tokens, distinct words before; of a context: what follows in all, once, twice, more often
@@ -120,10 +120,12 @@ class _Shard:
     """All that reached a shard: runs of the model with their counts, and those of each batch with their documents."""
 
     def __init__(self, table: pa.Table, order: int) -> None:
-        rows = table.select(["batch", "ids", "n_docs", "vocabulary", "runs", "times", "docs"]).to_pylist()
+        rows = table.select(["batch", "ids", "train", "vocabulary", "runs", "times", "docs"]).to_pylist()
         words = _decoded(rows, order)
         times = [_unpack(r["times"], 5).astype(np.int64) for r in rows]
-        counted = np.concatenate([t if r["docs"] is None else np.zeros(len(t), np.int64) for r, t in zip(rows, times, strict=True)])
+        docs = [None if r["docs"] is None else _unpack(r["docs"], 4).astype(np.int64) for r in rows]
+        train = [None if r["train"] is None else np.frombuffer(r["train"], bool) for r in rows]
+        counted = np.concatenate([t if d is None else np.add.reduceat(f[d], np.cumsum(t) - t, dtype=np.int64) for t, d, f in zip(times, docs, train, strict=True)])
         ends = np.cumsum([len(t) for t in times])
 
         # Hashes of each run's ends of two words and more, and of what stands before the last word.
@@ -137,9 +139,9 @@ class _Shard:
         counts = np.bincount(place, weights=counted, minlength=len(first)).astype(np.int64)
         self.levels = [_Level(counts, contexts[-1][first], word[first])]
         self.batches = []  # of each batch: its number, ids, number of documents, and each token's run and document
-        for row, n, end in zip(rows, times, ends, strict=True):
-            if row["docs"] is not None:
-                self.batches.append((row["batch"], row["ids"], row["n_docs"], np.repeat(place[end - len(n) : end], n), _unpack(row["docs"], 4).astype(np.int64)))
+        for row, n, end, doc, flags in zip(rows, times, ends, docs, train, strict=True):
+            if doc is not None:
+                self.batches.append((row["batch"], row["ids"], len(flags), np.repeat(place[end - len(n) : end], n), doc))
         for run, context in zip(runs[-2::-1], contexts[-2::-1], strict=True):  # shorter runs count the words before them
             _, at, place = np.unique(run[first], return_index=True, return_inverse=True)
             self.levels[0].shorter = place
@@ -158,17 +160,17 @@ def _bounds(names: np.ndarray, shards: int) -> np.ndarray:
     return np.concatenate([[0], np.searchsorted(names, inner), [len(names)]])
 
 
-def _sent(docs: DataFrame, order: int, shard_bits: int) -> DataFrame:
-    """The runs of all documents, a row for each batch and shard."""
+def _sent(docs: DataFrame, train: Column, order: int, shard_bits: int) -> DataFrame:
+    """The runs of all documents, a row for each batch and shard; those where ``train`` holds count for the model."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32  # the same again if the task is repeated
         for batch in batches:
             for at, texts in text_chunks(batch["text"], BATCH_BYTES):
                 number += 1
-                yield from _send(number, batch["doc_id"].slice(at, len(texts)), texts, order, shard_bits)
+                yield from _send(number, batch["doc_id"].slice(at, len(texts)), texts, batch["train"].slice(at, len(texts)), order, shard_bits)
 
-    return docs.select("doc_id", "text").mapInArrow(send, RUNS)
+    return docs.select("doc_id", "text", F.coalesce(train, F.lit(False)).alias("train")).mapInArrow(send, RUNS)
 
 
 def fit_language_model(docs: DataFrame, order: int = 3, shard_tokens: int = SHARD_TOKENS) -> LanguageModel:
@@ -187,7 +189,8 @@ def fit_language_model(docs: DataFrame, order: int = 3, shard_tokens: int = SHAR
         row = (key[0].as_py(), None, None, None, *_coded(words[:, first]), _pack(np.add.reduceat(times[by], first), 5), None)
         return _table([row], COLUMNS)
 
-    counted = _sent(docs, order, shard_bits).withColumns({"docs": F.lit(None).cast("binary"), "ids": F.lit(None).cast("binary")})
+    unused = F.lit(None).cast("binary")
+    counted = _sent(docs, F.lit(True), order, shard_bits).withColumns({"docs": unused, "ids": unused, "train": unused})
     return LanguageModel(written(counted.groupBy("shard").applyInArrow(merge, RUNS), "word-runs"), order, shard_bits)
 
 
@@ -212,10 +215,22 @@ def score_texts(docs: DataFrame, model: LanguageModel, shard_tokens: int = SHARD
 
     ``base_score`` is that of single words with one added to each count.
     """
-    order, shard_bits = model.order, max(model.shard_bits, _shard_bits(docs, shard_tokens))
-    shards = 1 << shard_bits
+    shard_bits = max(model.shard_bits, _shard_bits(docs, shard_tokens))
     counted = model.runs if shard_bits == model.shard_bits else _finer(model, shard_bits)
-    runs = _sent(docs, order, shard_bits).unionByName(counted).groupBy("shard")
+    return _scored(_sent(docs, F.lit(False), model.order, shard_bits).unionByName(counted), model.order, shard_bits)
+
+
+def score_corpus(docs: DataFrame, train: Column, order: int = 3, shard_tokens: int = SHARD_TOKENS) -> DataFrame:
+    """Score all texts like :func:`score_texts`, by a model of those where ``train`` holds (null: false).
+
+    The model is counted where its runs are looked up, so texts travel once and nothing is stored.
+    """
+    shard_bits = _shard_bits(docs, shard_tokens)
+    return _scored(_sent(docs, train, order, shard_bits), order, shard_bits)
+
+
+def _scored(runs: DataFrame, order: int, shard_bits: int) -> DataFrame:
+    runs, shards = runs.groupBy("shard"), 1 << shard_bits
 
     def add_up(key: tuple, table: pa.Table) -> pa.Table:
         """For each shard of names: the words and contexts of this shard and what its runs add to their counts."""
@@ -293,7 +308,7 @@ def score_texts(docs: DataFrame, model: LanguageModel, shard_tokens: int = SHARD
     return sums.groupBy("batch").applyInArrow(gather, SCHEMA)
 
 
-def _send(number: int, ids: pa.Array, texts: pa.Array, order: int, shard_bits: int) -> Iterator[pa.RecordBatch]:
+def _send(number: int, ids: pa.Array, texts: pa.Array, train: pa.Array, order: int, shard_bits: int) -> Iterator[pa.RecordBatch]:
     """The runs of a batch of documents, a row for each shard; the ids go with one of them."""
     tokens, places, docs = [], [], []
     for at, part in text_chunks(texts):
@@ -320,17 +335,18 @@ def _send(number: int, ids: pa.Array, texts: pa.Array, order: int, shard_bits: i
     with pa.ipc.new_stream(sink, listed.schema) as out:
         out.write_table(listed)
     stored = sink.getvalue().to_pybytes()
+    flags = train.to_numpy(zero_copy_only=False).astype(bool).tobytes()
     rows = []
     for s, (a, b) in enumerate(zip(bounds, bounds[1:], strict=False)):
         if a == b:
             continue
         first = _starts(codes[:, a:b])
         times = np.diff(np.append(first, b - a))
-        rows.append((s, number, None if rows else stored, len(ids), *_coded(names[codes[:, a:b][:, first]]), _pack(times, 5), _pack(doc[a:b], 4)))
+        rows.append((s, number, None if rows else stored, flags, *_coded(names[codes[:, a:b][:, first]]), _pack(times, 5), _pack(doc[a:b], 4)))
     yield from _table(rows, COLUMNS).to_batches()
 
 
 def _table(rows: list[tuple], names: tuple[str, ...]) -> pa.Table:
-    kinds = {"shard": pa.int32(), "name_shard": pa.int32(), "n_docs": pa.int32(), "batch": pa.int64(), "total": pa.int64()}
+    kinds = {"shard": pa.int32(), "name_shard": pa.int32(), "batch": pa.int64(), "total": pa.int64()}
     columns = list(zip(*rows, strict=True)) if rows else [()] * len(names)
     return pa.table({name: pa.array(column, kinds.get(name, pa.binary())) for name, column in zip(names, columns, strict=True)})

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from marketbars.llm.byte_pairs import encode_texts, vocabulary
 from marketbars.llm.line_rules import clean_lines
-from marketbars.llm.language_model import fit_language_model, score_texts
+from marketbars.llm.language_model import score_corpus
 from marketbars.llm.manifest import row_digest, with_proofs
 from marketbars.llm.mixing import SAMPLE_RATE, with_mix
 from marketbars.llm.packing import english_vocabulary, pack_documents
@@ -94,8 +94,7 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def text_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How likely a model of three-word runs finds each document; a seventh of them is held out from learning."""
     held_out = F.coalesce(id_remainder(7) == 2, F.lit(False))
-    docs = table(spark, tables_dir, "documents")
-    scores = score_texts(docs, fit_language_model(docs.where(~held_out), order=3))
+    scores = score_corpus(table(spark, tables_dir, "documents"), train=~held_out, order=3)
     return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
