@@ -2,16 +2,15 @@
 
 The model grows with the corpus, so it never lies on one machine. Its runs are stored as
 arrays of sorted hashes, a row for each shard, which tasks read in place. A run's shard
-follows from its last two words, so it holds all that ends in them:
+follows from the word before its last one, so it holds all that follows in that context.
+What follows very frequent words is spread over all shards:
 
 1. Documents, in batches, send their runs to the runs' shards.
 2. Each shard counts its runs over the model and sends what they add to the totals of
-   single words and contexts to the shards of those, which send the totals back.
+   single words and spread contexts to the shards of those, which send the totals back.
 3. Each shard knows all about its runs then, and sends sums of logarithms for each
    document back to the document's batch.
 
-The words that follow a frequent word are spread over several shards.
-
 Null and empty texts have one token, the end. Rows are scored by their own text, so
 repeated rows count as often as they occur; other columns are ignored. A model of no
 texts gives every token the probability of an unknown word, and no texts give no rows. A
@@ -33,24 +32,37 @@ from marketbars.llm.storage import written
 from marketbars.llm.words import hash_words, mix, split_words, text_chunks
 
 BATCH_BYTES = 6 << 20
-SHARD_TOKENS = 600_000
-SPREAD_BITS = 3  # shards for the words that follow one word: 2 to this power
+SHARD_TOKENS = 1_000_000
+MOST_SPREAD = 20_000  # a word is spread if it is more than a shard's tokens, and more than this part of all
+EARLIER = np.uint64((1 << 40) - 1)  # of the hashes of words before the last two
 BEGIN, END = np.uint64(1), np.uint64(2)
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
-RUNS = "shard int, batch long, ids binary, train binary, vocabulary binary, runs binary, times binary, docs binary"
+RUNS = "shard int, batch long, ids binary, train binary, words binary, fans binary, times binary, docs binary"
 COLUMNS = tuple(column.split()[0] for column in RUNS.split(", "))
 SCHEMA = "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 COUNTS = 6  # of a word: tokens, distinct words before; of a context: what follows in all, once, twice, more often
 
 
+@dataclass(frozen=True)
+class Layout:
+    """How runs are dealt: over 2 to the power of ``bits`` shards, and which words' followers are spread (sorted hashes)."""
+
+    bits: int
+    spread: np.ndarray
+
+    def shards(self, head: np.ndarray, word: np.ndarray) -> np.ndarray:
+        key = np.where(np.isin(head, self.spread), mix(head * FACTOR + word), mix(head ^ FACTOR))
+        return (key >> np.uint64(1) >> np.uint64(63 - self.bits)).astype(np.int64)
+
+
 @dataclass(frozen=True)
 class LanguageModel:
-    """Counted runs of ``order`` words, a row for each of 2 to the power of ``shard_bits`` shards."""
+    """Counted runs of ``order`` words, a row for each shard."""
 
     runs: DataFrame
     order: int
-    shard_bits: int
+    layout: Layout
 
 
 def _pack(values: np.ndarray, width: int) -> bytes:
@@ -85,25 +97,61 @@ def _seen(counts: np.ndarray) -> list[int]:
 
 
 def _coded(words: np.ndarray) -> tuple[bytes, bytes]:
-    """Runs (a row for each place) as a vocabulary of hashes and numbers into it."""
-    names, codes = np.unique(words, return_inverse=True)
-    return _pack(names, 8), _pack(codes.ravel(), 4)
+    """Runs sorted by context, last word and earlier words, as a tree: each level's words, and how many branches each has."""
+    columns = words[[1, 0, *range(2, len(words))]]
+    starts = [_starts(columns[: k + 1]) for k in range(len(columns))]
+    fans = [np.diff(np.append(np.searchsorted(lower, upper), len(lower))) for upper, lower in zip(starts, starts[1:], strict=False)]
+    packed = [_pack(column[at], 8 if k < 2 else 5) for k, (column, at) in enumerate(zip(columns, starts, strict=True))]
+    return _joined(packed), _joined([_pack(x, 4) for x in fans])
 
 
-def _decoded(rows: list[dict], order: int) -> np.ndarray:
-    return np.concatenate([_unpack(r["vocabulary"], 8)[_unpack(r["runs"], 4).astype(np.int64)].reshape(order, -1) for r in rows], axis=1)
+def _joined(parts: list[bytes]) -> bytes:
+    return np.array([len(parts), *map(len, parts)], np.int64).tobytes() + b"".join(parts)
+
+
+def _parted(data: bytes) -> list[bytes]:
+    n = int(np.frombuffer(data, np.int64, 1)[0])
+    ends = 8 * (n + 1) + np.cumsum(np.frombuffer(data, np.int64, n + 1)[1:])
+    return [data[a:b] for a, b in zip([8 * (n + 1), *ends[:-1]], ends, strict=True)]
 
 
-def _shards(names: np.ndarray, codes: np.ndarray, shard_bits: int) -> np.ndarray:
-    """The shard of each run, given as numbers into ``names``: by the word before the last, then by the last."""
-    spread = mix(names) >> np.uint64(64 - SPREAD_BITS)
-    group = mix(names ^ FACTOR) >> np.uint64(1) >> np.uint64(63 - shard_bits + SPREAD_BITS)
-    return (group[codes[1]] << np.uint64(SPREAD_BITS) | spread[codes[0]]).astype(np.int64)
+def _decoded(rows: list[dict], order: int) -> np.ndarray:
+    """All runs of some rows: the last words, those before them, and so on."""
+    out = []
+    for row in rows:
+        columns = []
+        for k, (part, fans) in enumerate(zip(_parted(row["words"]), [None, *_parted(row["fans"])], strict=True)):
+            if fans is not None:
+                times = _unpack(fans, 4).astype(np.int64)
+                columns = [np.repeat(column, times) for column in columns]
+            columns.append(_unpack(part, 8 if k < 2 else 5))
+        out.append(np.stack([columns[1], columns[0], *columns[2:]]))
+    return np.concatenate(out, axis=1) if out else np.empty((order, 0), np.uint64)
+
+
+def _layout(docs: DataFrame, shard_tokens: int) -> Layout:
+    """Count tokens, and the words that are frequent somewhere."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, part in text_chunks(batch["text"], BATCH_BYTES):
+                found = split_words(part, lower=True)
+                names, n = np.unique(hash_words(found), return_counts=True)
+                total = len(found.start) + len(part)
+                often = n >= total / MOST_SPREAD / 2
+                words = np.concatenate([[np.uint64(0), BEGIN], names[often]]).view(np.int64)  # 0: all tokens
+                yield pa.record_batch({"word": words, "n": np.concatenate([[total, len(part)], n[often]])})
+
+    counts = docs.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    found = counts.where((F.col("word") == 0) | (F.col("n") >= shard_tokens)).orderBy(F.desc("n")).limit(MOST_SPREAD + 1).collect()
+    tokens = next((row.n for row in found if row.word == 0), 0)
+    often = [row.word for row in found if row.word != 0]
+    return Layout((tokens // shard_tokens).bit_length(), np.sort(np.array(often, np.int64).view(np.uint64)))
 
 
-def _shard_bits(docs: DataFrame, shard_tokens: int) -> int:
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    return SPREAD_BITS + int(size // 6 // shard_tokens >> SPREAD_BITS).bit_length()
+def _following(of: np.ndarray, counts: np.ndarray, size: int) -> np.ndarray:
+    """For each of ``size`` contexts: how often anything follows, and how many runs do so once, twice and more often."""
+    return np.stack([np.bincount(of, weights=x, minlength=size) for x in (counts, counts == 1, counts == 2, counts > 2)])
 
 
 @dataclass
@@ -113,14 +161,15 @@ class _Level:
     counts: np.ndarray
     context: np.ndarray
     word: np.ndarray
+    spread: np.ndarray  # whether the context's other runs may be in other shards
     shorter: np.ndarray | None = None
 
 
 class _Shard:
     """All that reached a shard: runs of the model with their counts, and those of each batch with their documents."""
 
-    def __init__(self, table: pa.Table, order: int) -> None:
-        rows = table.select(["batch", "ids", "train", "vocabulary", "runs", "times", "docs"]).to_pylist()
+    def __init__(self, table: pa.Table, order: int, layout: Layout) -> None:
+        rows = table.select(["batch", "ids", "train", "words", "fans", "times", "docs"]).to_pylist()
         words = _decoded(rows, order)
         times = [_unpack(r["times"], 5).astype(np.int64) for r in rows]
         docs = [None if r["docs"] is None else _unpack(r["docs"], 4).astype(np.int64) for r in rows]
@@ -137,7 +186,8 @@ class _Shard:
             runs.append(mix(mix(context) * FACTOR + word))
         _, first, place = np.unique(runs[-1], return_index=True, return_inverse=True)
         counts = np.bincount(place, weights=counted, minlength=len(first)).astype(np.int64)
-        self.levels = [_Level(counts, contexts[-1][first], word[first])]
+        spread = np.isin(words[1], layout.spread)
+        self.levels = [_Level(counts, contexts[-1][first], word[first], spread[first])]
         self.batches = []  # of each batch: its number, ids, number of documents, and each token's run and document
         for row, n, end, doc, flags in zip(rows, times, ends, docs, train, strict=True):
             if doc is not None:
@@ -147,20 +197,20 @@ class _Shard:
             self.levels[0].shorter = place
             first = first[at]
             counts = np.bincount(place, weights=self.levels[0].counts > 0, minlength=len(at)).astype(np.int64)
-            self.levels.insert(0, _Level(counts, context[first], word[first]))
+            self.levels.insert(0, _Level(counts, context[first], word[first], spread[first]))
 
     def names(self) -> np.ndarray:
-        """Hashes of all words and contexts here."""
-        return np.unique(np.concatenate([self.levels[0].word, *(level.context for level in self.levels)]))
+        """Hashes of all words here and of spread contexts."""
+        return np.unique(np.concatenate([self.levels[0].word, *(level.context[level.spread] for level in self.levels)]))
 
 
 def _bounds(names: np.ndarray, shards: int) -> np.ndarray:
     """The bounds of each shard in sorted hashes."""
-    inner = np.arange(1, shards, dtype=np.uint64) * np.uint64((1 << 64) // shards)
+    inner = np.arange(1, shards, dtype=np.uint64) * np.uint64(((1 << 64) - 1) // shards)
     return np.concatenate([[0], np.searchsorted(names, inner), [len(names)]])
 
 
-def _sent(docs: DataFrame, train: Column, order: int, shard_bits: int) -> DataFrame:
+def _sent(docs: DataFrame, train: Column, order: int, layout: Layout) -> DataFrame:
     """The runs of all documents, a row for each batch and shard; those where ``train`` holds count for the model."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -168,7 +218,7 @@ def _sent(docs: DataFrame, train: Column, order: int, shard_bits: int) -> DataFr
         for batch in batches:
             for at, texts in text_chunks(batch["text"], BATCH_BYTES):
                 number += 1
-                yield from _send(number, batch["doc_id"].slice(at, len(texts)), texts, batch["train"].slice(at, len(texts)), order, shard_bits)
+                yield from _send(number, batch["doc_id"].slice(at, len(texts)), texts, batch["train"].slice(at, len(texts)), order, layout)
 
     return docs.select("doc_id", "text", F.coalesce(train, F.lit(False)).alias("train")).mapInArrow(send, RUNS)
 
@@ -177,33 +227,32 @@ def fit_language_model(docs: DataFrame, order: int = 3, shard_tokens: int = SHAR
     """Count the runs of ``order`` words (2 or more) in ``text`` and store them. Letters A to Z are lower-cased."""
     if order < 2:
         raise ValueError("a model needs runs of two words or more")
-    shard_bits = _shard_bits(docs, shard_tokens)
+    layout = _layout(docs, shard_tokens)
 
     def merge(key: tuple, table: pa.Table) -> pa.Table:
-        rows = table.select(["vocabulary", "runs", "times"]).to_pylist()
+        rows = table.select(["words", "fans", "times"]).to_pylist()
         words = _decoded(rows, order)
         times = np.concatenate([_unpack(r["times"], 5) for r in rows])
-        by = np.lexsort((words[0], *words[:1:-1], words[1]))
+        by = np.lexsort((*words[:1:-1], words[0], words[1]))
         words = words[:, by]
         first = _starts(words)
         row = (key[0].as_py(), None, None, None, *_coded(words[:, first]), _pack(np.add.reduceat(times[by], first), 5), None)
         return _table([row], COLUMNS)
 
     unused = F.lit(None).cast("binary")
-    counted = _sent(docs, F.lit(True), order, shard_bits).withColumns({"docs": unused, "ids": unused, "train": unused})
-    return LanguageModel(written(counted.groupBy("shard").applyInArrow(merge, RUNS), "word-runs"), order, shard_bits)
+    counted = _sent(docs, F.lit(True), order, layout).withColumns({"docs": unused, "ids": unused, "train": unused})
+    return LanguageModel(written(counted.groupBy("shard").applyInArrow(merge, RUNS), "word-runs"), order, layout)
 
 
-def _finer(model: LanguageModel, shard_bits: int) -> DataFrame:
-    """The model's runs in more shards than it was stored in."""
+def _dealt(model: LanguageModel, layout: Layout) -> DataFrame:
+    """The model's runs in another layout than it was stored in."""
     order = model.order
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
                 words, times = _decoded([row], order), _unpack(row["times"], 5)
-                names, codes = np.unique(words, return_inverse=True)
-                shard = _shards(names, codes.reshape(words.shape), shard_bits)
+                shard = layout.shards(words[1], words[0])
                 parts = [(s, shard == s) for s in np.unique(shard).tolist()]
                 yield from _table([(s, None, None, None, *_coded(words[:, mine]), _pack(times[mine], 5), None) for s, mine in parts], COLUMNS).to_batches()
 
@@ -215,9 +264,11 @@ def score_texts(docs: DataFrame, model: LanguageModel, shard_tokens: int = SHARD
 
     ``base_score`` is that of single words with one added to each count.
     """
-    shard_bits = max(model.shard_bits, _shard_bits(docs, shard_tokens))
-    counted = model.runs if shard_bits == model.shard_bits else _finer(model, shard_bits)
-    return _scored(_sent(docs, F.lit(False), model.order, shard_bits).unionByName(counted), model.order, shard_bits)
+    own, new = model.layout, _layout(docs, shard_tokens)
+    layout = Layout(max(own.bits, new.bits), np.union1d(own.spread, new.spread))
+    same = layout.bits == own.bits and len(layout.spread) == len(own.spread)
+    counted = model.runs if same else _dealt(model, layout)
+    return _scored(_sent(docs, F.lit(False), model.order, layout).unionByName(counted), model.order, layout)
 
 
 def score_corpus(docs: DataFrame, train: Column, order: int = 3, shard_tokens: int = SHARD_TOKENS) -> DataFrame:
@@ -225,16 +276,16 @@ def score_corpus(docs: DataFrame, train: Column, order: int = 3, shard_tokens: i
 
     The model is counted where its runs are looked up, so texts travel once and nothing is stored.
     """
-    shard_bits = _shard_bits(docs, shard_tokens)
-    return _scored(_sent(docs, train, order, shard_bits), order, shard_bits)
+    layout = _layout(docs, shard_tokens)
+    return _scored(_sent(docs, train, order, layout), order, layout)
 
 
-def _scored(runs: DataFrame, order: int, shard_bits: int) -> DataFrame:
-    runs, shards = runs.groupBy("shard"), 1 << shard_bits
+def _scored(runs: DataFrame, order: int, layout: Layout) -> DataFrame:
+    runs, shards = runs.groupBy("shard"), 1 << layout.bits
 
     def add_up(key: tuple, table: pa.Table) -> pa.Table:
         """For each shard of names: the words and contexts of this shard and what its runs add to their counts."""
-        found = _Shard(table, order)
+        found = _Shard(table, order, layout)
         names = found.names()
         counts = np.zeros((COUNTS, len(names)), np.int64)
         add = lambda row, of, what: np.add(counts[row], np.bincount(of, weights=what, minlength=len(names)).astype(np.int64), out=counts[row])
@@ -242,9 +293,7 @@ def _scored(runs: DataFrame, order: int, shard_bits: int) -> DataFrame:
         add(0, np.searchsorted(names, top.word), top.counts)
         add(1, np.searchsorted(names, pairs.word), pairs.counts > 0)
         for level in found.levels:
-            of, n = np.searchsorted(names, level.context), level.counts
-            for row, what in enumerate((n, n == 1, n == 2, n > 2), start=2):
-                add(row, of, what)
+            counts[2:] += _following(np.searchsorted(names, level.context[level.spread]), level.counts[level.spread], len(names)).astype(np.int64)
         seen = np.array([_seen(level.counts) for level in found.levels], np.int64).tobytes()
         bounds = _bounds(names, shards)
         out = [(s, key[0].as_py(), _pack(names[a:b], 8), _pack(counts[:, a:b].ravel(), 5), seen) for s, (a, b) in enumerate(zip(bounds, bounds[1:], strict=False))]
@@ -265,7 +314,7 @@ def _scored(runs: DataFrame, order: int, shard_bits: int) -> DataFrame:
         return _table(out, ("shard", "name_shard", "counts", "totals"))
 
     def score(table: pa.Table, answers: pa.Table) -> pa.Table:
-        found = _Shard(table, order)
+        found = _Shard(table, order, layout)
         answers = answers.sort_by("name_shard")
         counts = np.concatenate([_unpack(x, 5).reshape(COUNTS, -1) for x in answers["counts"].to_pylist()], axis=1).astype(np.float64)
         totals = np.array([np.frombuffer(x, np.float64) for x in answers["totals"].to_pylist()])
@@ -281,10 +330,13 @@ def _scored(runs: DataFrame, order: int, shard_bits: int) -> DataFrame:
         for level, some in zip(found.levels, seen, strict=True):
             if level.shorter is not None:
                 chance = chance[level.shorter]
-            context = counts[:, np.searchsorted(names, level.context)]
+            own, of = np.unique(level.context, return_inverse=True)
+            total, once, twice, more = _following(of, level.counts, len(own))[:, of]
+            for mine, everywhere in zip((total, once, twice, more), counts[2:], strict=True):
+                mine[level.spread] = everywhere[np.searchsorted(names, level.context[level.spread])]
             off = _discounts(some)
-            left = off[1] * context[3] + off[2] * context[4] + off[3] * context[5]
-            chance = np.where(context[2] > 0, (level.counts - off[np.minimum(level.counts, 3)] + left * chance) / np.maximum(context[2], 1), chance)
+            left = off[1] * once + off[2] * twice + off[3] * more
+            chance = np.where(total > 0, (level.counts - off[np.minimum(level.counts, 3)] + left * chance) / np.maximum(total, 1), chance)
         known = counts[0, np.searchsorted(names, found.levels[-1].word)]
         values = np.stack([np.log10(chance), np.log10((known + 1) / (tokens + vocabulary + 1)), known > 0])
 
@@ -308,7 +360,7 @@ def _scored(runs: DataFrame, order: int, shard_bits: int) -> DataFrame:
     return sums.groupBy("batch").applyInArrow(gather, SCHEMA)
 
 
-def _send(number: int, ids: pa.Array, texts: pa.Array, train: pa.Array, order: int, shard_bits: int) -> Iterator[pa.RecordBatch]:
+def _send(number: int, ids: pa.Array, texts: pa.Array, train: pa.Array, order: int, layout: Layout) -> Iterator[pa.RecordBatch]:
     """The runs of a batch of documents, a row for each shard; the ids go with one of them."""
     tokens, places, docs = [], [], []
     for at, part in text_chunks(texts):
@@ -326,10 +378,10 @@ def _send(number: int, ids: pa.Array, texts: pa.Array, train: pa.Array, order: i
     names, codes = np.unique(np.concatenate([[BEGIN], *tokens]), return_inverse=True)
     begin, codes = codes[0], codes[1:].astype(np.int32)
     codes = np.stack([np.where(place >= k, np.roll(codes, k), begin) for k in range(order)])
-    shard = _shards(names, codes, shard_bits)
-    by = np.lexsort((codes[0], *codes[:1:-1], codes[1], shard))
+    shard = layout.shards(names[codes[1]], names[codes[0]])
+    by = np.lexsort((*codes[:1:-1], codes[0], codes[1], shard))
     codes, doc, shard = codes[:, by], doc[by], shard[by]
-    bounds = np.searchsorted(shard, np.arange((1 << shard_bits) + 1))
+    bounds = np.searchsorted(shard, np.arange((1 << layout.bits) + 1))
     sink = pa.BufferOutputStream()
     listed = pa.table({"doc_id": ids})
     with pa.ipc.new_stream(sink, listed.schema) as out:
@@ -342,7 +394,9 @@ def _send(number: int, ids: pa.Array, texts: pa.Array, train: pa.Array, order: i
             continue
         first = _starts(codes[:, a:b])
         times = np.diff(np.append(first, b - a))
-        rows.append((s, number, None if rows else stored, flags, *_coded(names[codes[:, a:b][:, first]]), _pack(times, 5), _pack(doc[a:b], 4)))
+        words = names[codes[:, a:b][:, first]]
+        words[2:] &= EARLIER
+        rows.append((s, number, None if rows else stored, flags, *_coded(words), _pack(times, 5), _pack(doc[a:b], 4)))
     yield from _table(rows, COLUMNS).to_batches()
 
 
