@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from marketbars.llm.components import connected, in_blocks
 from marketbars.session import checkpoint_root
 
-PART = 8  # dimensions
+PART = 16  # dimensions
 BLOCK = 2000  # vectors of one cell that are compared in one task
 
 
