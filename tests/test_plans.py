@@ -28,7 +28,7 @@ def test_no_row_at_a_time_python(spark, tables_dir):
 
 def test_flagship_stays_native(spark, tables_dir):
     plan = physical_plan(PJ.regime_uptrend_symbols(spark, tables_dir))
-    assert "FlatMapGroupsInPandas" not in plan
+    assert "FlatMapGroupsIn" not in plan
 
 
 def test_regime_join_is_broadcast_after_execution(spark, tables_dir):
