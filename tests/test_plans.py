@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
+from marketbars.operators.calendar import observed_calendar, symbol_session_grid
 from marketbars.plans import panel_jobs as PJ
 
 
@@ -9,6 +12,18 @@ def physical_plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def broadcast_parts(df) -> list[str]:
+    """What each broadcast of the plan sends: the lines indented below it."""
+    lines = physical_plan(df).splitlines()
+    depth = [len(line) - len(line.lstrip(" :+-")) for line in lines]
+    parts = []
+    for i, line in enumerate(lines):
+        if line.lstrip(" :+-").startswith("BroadcastExchange"):
+            end = next((j for j in range(i + 1, len(lines)) if depth[j] <= depth[i]), len(lines))
+            parts.append("\n".join(lines[i + 1 : end]))
+    return parts
+
+
 def test_benchmark_filter_reaches_the_scan(spark, tables_dir):
     plan = physical_plan(PJ.regime_table(spark, tables_dir))
     assert "EqualTo(symbol,SPY)" in plan
@@ -38,3 +53,14 @@ def test_regime_join_is_broadcast_after_execution(spark, tables_dir):
     df.collect()
     final = physical_plan(df)
     assert "isFinalPlan=true" in final and "BroadcastHashJoin" in final
+
+
+def test_session_grid_is_spread_over_tasks_and_never_broadcast(spark):
+    # Few symbols on many sessions: the grid is large, though what it expands from is small.
+    symbols = spark.range(40).select(F.concat(F.lit("S"), "id").alias("symbol")).distinct()
+    days = spark.range(3000).select(F.lit("S1").alias("symbol"), F.date_add(F.lit("2015-01-01").cast("date"), F.col("id").cast("int")).alias("date"))
+    grid = symbol_session_grid(symbols, observed_calendar(days)).withColumn("task", F.spark_partition_id())
+    rows = grid.collect()
+    assert len({(r.symbol, r.date) for r in rows}) == len(rows) == 40 * 3000
+    assert len({r.task for r in rows}) > 1
+    assert broadcast_parts(grid) and not any("Generate" in part for part in broadcast_parts(grid))
