@@ -64,3 +64,16 @@ def test_session_grid_is_spread_over_tasks_and_never_broadcast(spark):
     assert len({(r.symbol, r.date) for r in rows}) == len(rows) == 40 * 3000
     assert len({r.task for r in rows}) > 1
     assert broadcast_parts(grid) and not any("Generate" in part for part in broadcast_parts(grid))
+
+
+def test_missing_bar_runs_keep_the_grid_off_the_driver(spark, tmp_path):
+    from marketbars.plans.feed_jobs import missing_bar_runs
+    from tests.feeds import bars_frame, requests_frame
+
+    requests_frame(spark, [(i, 1, f"S{i}", "TRADES", "ok") for i in range(30)]).write.parquet(f"{tmp_path}/feed_requests.parquet")
+    # All symbols but one lack the second of three sessions.
+    rows = [(i * 10 + d, i, f"S{i}", "TRADES", f"2026010{d}", 50.0) for i in range(30) for d in (5, 6, 7) if d != 6 or i == 0]
+    bars_frame(spark, rows).write.parquet(f"{tmp_path}/feed_bars.parquet")
+    runs = missing_bar_runs(spark, str(tmp_path))
+    assert sorted((r.symbol, r.sessions, r.position) for r in runs.collect()) == sorted((f"S{i}", 1, "inner") for i in range(1, 30))
+    assert broadcast_parts(runs) and not any("Generate" in part for part in broadcast_parts(runs))
