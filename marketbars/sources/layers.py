@@ -9,6 +9,9 @@ order.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,6 +74,24 @@ def replace_partitions(
     )
 
 
+@contextmanager
+def _listing(spark: SparkSession) -> Iterator[None]:
+    """Settings to open a layer of many partitions with, put back afterwards: a few tasks list all
+    folders, where Spark starts a task for each one, and partition values are read as text."""
+    settings = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(4 * spark.sparkContext.defaultParallelism),
+        "spark.sql.sources.partitionColumnTypeInference.enabled": "false",
+    }
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def read_layer(
     spark: SparkSession, path: str, schema: T.StructType, partition_cols: list[str]
 ) -> DataFrame:
@@ -78,18 +99,22 @@ def read_layer(
     stays ``0700`` and ``month=02`` is not read back as 2."""
     fields = [f for f in schema.fields if f.name not in partition_cols]
     fields += [T.StructField(c, T.StringType()) for c in partition_cols]
-    return spark.read.schema(T.StructType(fields)).parquet(path)
+    with _listing(spark):
+        return spark.read.schema(T.StructType(fields)).parquet(path)
 
 
 def read_stored(spark: SparkSession, path: str, partition_cols: list[str]) -> DataFrame:
     """Read a layer with the columns that its files have; partition values stay text."""
-    return read_layer(spark, path, spark.read.parquet(path).schema, partition_cols)
+    with _listing(spark):
+        layer = spark.read.parquet(path)
+    return layer.select(*[c for c in layer.columns if c not in partition_cols], *partition_cols)
 
 
 def stored_columns(spark: SparkSession, path: str, partition_cols: list[str]) -> list[str] | None:
     """The columns that a layer's files have, partition columns included; None without files."""
     try:
-        return list(dict.fromkeys(spark.read.parquet(path).columns + partition_cols))
+        with _listing(spark):
+            return list(dict.fromkeys(spark.read.parquet(path).columns + partition_cols))
     except AnalysisException as error:
         if error.getCondition() in ("UNABLE_TO_INFER_SCHEMA", "PATH_NOT_FOUND"):
             return None

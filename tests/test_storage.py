@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import tempfile
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from marketbars.config import check_write_mode
 from marketbars.plans import stages as S
 from marketbars.plans import storage_jobs as WJ
 from marketbars.plans.panel_jobs import load_features
-from marketbars.sources.layers import append_layer, read_layer, replace_partitions, with_date_parts
+from marketbars.sources.layers import append_layer, read_layer, read_stored, replace_partitions, with_date_parts
 
 from tests.feeds import bars_frame, requests_frame
 
@@ -181,6 +182,22 @@ def test_a_stop_keeps_committed_groups_of_runs(spark, monkeypatch):
     assert {r.run_id: r.rows for r in WJ.commit_log(spark, layer).collect()} == {1: 1, 2: 1, 3: 1, None: 1}
 
 
+def test_reading_a_layer_lists_its_folders_in_few_tasks(spark):
+    path = scratch()
+    rows = spark.range(100).select(F.format_string("%04d", "id").alias("symbol"), F.lit(dt.date(2026, 1, 5)).alias("date"))
+    append_layer(rows, path, ["symbol"])
+    key = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before = spark.conf.get(key)
+    for read in (lambda: read_stored(spark, path, ["symbol"]), lambda: read_layer(spark, path, rows.schema, ["symbol"])):
+        spark.sparkContext.setJobGroup(group := uuid.uuid4().hex, "open a layer")
+        layer = read()
+        tracker = spark.sparkContext.statusTracker()
+        stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup(group) for s in tracker.getJobInfo(job).stageIds]
+        assert sum(s.numTasks for s in stages) < 50
+        assert {r.symbol for r in layer.collect()} == {f"{i:04d}" for i in range(100)}
+    assert spark.conf.get(key) == before
+
+
 def test_layer_files_are_in_symbol_date_order(spark):
     path = scratch()
     rows = [("B", dt.date(2026, 1, d), float(d)) for d in (5, 2, 9, 1)] + [("A", dt.date(2026, 1, d), 1.0) for d in (3, 1)]
