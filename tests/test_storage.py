@@ -182,6 +182,19 @@ def test_a_stop_keeps_committed_groups_of_runs(spark, monkeypatch):
     assert {r.run_id: r.rows for r in WJ.commit_log(spark, layer).collect()} == {1: 1, 2: 1, 3: 1, None: 1}
 
 
+def test_many_runs_are_ingested_in_few_groups(spark, monkeypatch):
+    ids = range(1, 13)
+    requests = requests_frame(spark, [(i, i, "AAA", "TRADES", "ok") for i in ids])
+    bars = bars_frame(spark, [(i, i, "AAA", "TRADES", "20260224", 50.0 + i) for i in ids])
+    layer = scratch()
+    write = WJ.replace_partitions
+    calls = []
+    monkeypatch.setattr(WJ, "replace_partitions", lambda *args: (calls.append(args), write(*args)))
+    assert WJ.ingest_runs(spark, bars, requests, layer, runs_per_commit=1) == list(ids)
+    assert len(calls) == WJ.MAX_GROUPS
+    assert sorted(r.row_id for r in WJ.read_ingested_runs(spark, layer).collect()) == list(ids)
+
+
 def test_reading_a_layer_lists_its_folders_in_few_tasks(spark):
     path = scratch()
     rows = spark.range(100).select(F.format_string("%04d", "id").alias("symbol"), F.lit(dt.date(2026, 1, 5)).alias("date"))
