@@ -18,7 +18,7 @@ def stream_latest_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     stream = SF.read_landed_stream(spark, f"{tables_dir}/{FEED_PATTERN}")
     SF.run_to_table(
         SF.latest_bars(stream), f"{folder}/table", f"{folder}/checkpoint",
-        ["symbol", "date"], ["symbol", "month"], SF.LATEST_SCHEMA, "stream_latest_bars",
+        ["symbol", "date"], ["month"], SF.LATEST_SCHEMA, "stream_latest_bars",
     )
     return spark.read.schema(SF.LATEST_SCHEMA).parquet(f"{folder}/table").drop("month")
 

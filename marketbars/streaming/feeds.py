@@ -28,7 +28,7 @@ LATEST_SCHEMA = T.StructType(
         T.StructField("close", T.DoubleType()),
         T.StructField("pulled_at_utc", T.TimestampType()),
         T.StructField("versions", T.LongType()),
-        T.StructField("month", T.StringType()),  # keeps a batch from rewriting a symbol's whole history
+        T.StructField("month", T.StringType()),  # the table's partitions: a batch rewrites only months it has bars of, and symbols add no folders
     ]
 )
 

@@ -22,6 +22,11 @@ from pyspark.sql import types as T
 from marketbars.sources.layers import layer_exists, replace_partitions
 
 
+# Most files that a batch writes to a partition. Micro-batches run without adaptive execution,
+# so the layer's rebalancing does nothing for them, and each task would write to each partition.
+FILES_PER_PARTITION = 8
+
+
 def upsert_batch(
     target: str, keys: list[str], partition_cols: list[str], schema: T.StructType
 ) -> Callable[[DataFrame, int], None]:
@@ -30,7 +35,8 @@ def upsert_batch(
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         changed = batch.select(*schema.fieldNames()).persist()  # used three times below
-        if layer_exists(spark, target):
+        exists = layer_exists(spark, target)
+        if exists:
             touched = changed.select(*partition_cols).distinct()
             current = spark.read.schema(schema).parquet(target).join(touched, partition_cols, "left_semi")
             # Null keys are keys too: a null must replace the null stored before.
@@ -40,7 +46,8 @@ def upsert_batch(
             merged = kept.unionByName(changed)
         else:
             merged = changed
-        replace_partitions(merged, target, partition_cols, rewrites_input=True)
+        merged = merged.repartition(*partition_cols, F.pmod(F.xxhash64(*keys), F.lit(FILES_PER_PARTITION)))
+        replace_partitions(merged, target, partition_cols, rewrites_input=exists)
         changed.unpersist()
 
     return run

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import tempfile
 
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from marketbars.operators import ingest as I
 from marketbars.sources.tables import read_table
 from marketbars.streaming import feeds as SF
+from marketbars.streaming.upsert import FILES_PER_PARTITION
 
 
 def land(spark, bars, folder, parts, only=None):
@@ -62,3 +64,18 @@ def test_streams_read_a_table_that_is_a_folder(spark, small_tables_dir, tmp_path
         one, many = job(spark, small_tables_dir), job(spark, str(tmp_path))
         assert one.count() > 0
         assert one.exceptAll(many).count() == 0 and many.exceptAll(one).count() == 0
+
+
+def test_the_latest_bar_table_gets_no_folder_for_each_symbol(spark, tmp_path):
+    from marketbars.plans import stream_jobs as TJ
+    from marketbars.session import checkpoint_root
+    from tests.feeds import bars_frame
+
+    days = [f"2026{month:02d}{day:02d}" for month in (1, 2) for day in range(1, 11)]
+    rows = [(s * 100 + i, s, f"S{s}", "TRADES", day, 50.0) for s in range(30) for i, day in enumerate(days)]
+    bars_frame(spark, rows).write.parquet(f"{tmp_path}/feed_bars.parquet")
+    pattern = f"{checkpoint_root(spark).removeprefix('file:')}/marketbars/stream_latest_bars/*/table/**/*.parquet"
+    before = set(glob.glob(pattern, recursive=True))
+    assert TJ.stream_latest_bars(spark, str(tmp_path)).count() == 600
+    written = set(glob.glob(pattern, recursive=True)) - before
+    assert 0 < len(written) <= 2 * FILES_PER_PARTITION
