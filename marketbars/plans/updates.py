@@ -1,24 +1,25 @@
 """Bring all layers up to date after ingestion runs landed, or were taken back.
 
-A :class:`Layout` folder holds, each partitioned by symbol: the last read row of every
-key (``keyed``), the cleaned panel, the features and the signals. A state log says which
+A :class:`Layout` folder holds, each partitioned by groups of symbols: the last read row of
+every key (``keyed``), the cleaned panel, the features and the signals. A state log says which
 runs these layers reflect, on which calendar and on which market regime they stand.
 
-An update recomputes only what depends on the runs that differ from the state: their
-symbols, or every symbol where a session joined or left the calendar, as each then gains
-or loses a gap row. Signals of every symbol follow a change of the regime. Other
+An update recomputes only what depends on the runs that differ from the state: the groups of
+their symbols, or every group where a session joined or left the calendar, as each symbol then
+gains or loses a gap row. Signals of every symbol follow a change of the regime. Other
 partitions keep their files.
 
 The state is logged last, and every step gives the same result when it is repeated. So
 after a stop the next update does the same work again, and none is lost or counted twice.
 
-Files are never deleted. The partition of a symbol that no remaining run requested is
-replaced by a single row without a date, which :func:`read_updated` leaves out.
+Every partition has a row without a date, which :func:`read_updated` leaves out, so that it is
+also replaced when none of its symbols is left.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,7 +33,7 @@ from marketbars.operators.signals import apply_regime, entry_flags, rate_of_chan
 from marketbars.plans.stages import NORMALIZED_SCHEMA, Layout
 from marketbars.plans.storage_jobs import committed_runs, ingest_runs
 from marketbars.session import checkpoint_root, run_folder
-from marketbars.sources.layers import layer_exists, read_layer, read_stored, replace_partitions
+from marketbars.sources.layers import SYMBOL_GROUP, layer_exists, read_layer, read_stored, replace_partitions, symbol_group
 from marketbars.sources.reports import new_run_id, utc_now_iso, write_report
 from marketbars.sources.tables import read_table
 
@@ -77,7 +78,7 @@ def mark_run(spark: SparkSession, layout: Layout, run_id: int, withdrawn: bool)
 
 def read_updated(spark: SparkSession, layout: Layout, name: str) -> DataFrame:
     """The layer ``name`` (``keyed``, ``cleaned``, ``features`` or ``signals``)."""
-    return read_stored(spark, layout.path(name), ["symbol"]).where(F.col("date").isNotNull())
+    return read_stored(spark, layout.path(name), [SYMBOL_GROUP]).where(F.col("date").isNotNull())
 
 
 def _of_runs(rows: DataFrame, runs: set[int | None]) -> DataFrame:
@@ -86,6 +87,18 @@ def _of_runs(rows: DataFrame, runs: set[int | None]) -> DataFrame:
     return rows.where(known | F.col("run_id").isNull() if None in runs else known)
 
 
+def _groups(*frames: DataFrame) -> DataFrame:
+    """The groups of all symbols in ``frames``; a frame may hold groups already."""
+    parts = [df.select(SYMBOL_GROUP if SYMBOL_GROUP in df.columns else symbol_group().alias(SYMBOL_GROUP)) for df in frames]
+    return reduce(DataFrame.union, parts).distinct().checkpoint(eager=True)
+
+
+def _within(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """Rows of the symbols in these groups."""
+    grouped = rows if SYMBOL_GROUP in rows.columns else rows.withColumn(SYMBOL_GROUP, symbol_group())
+    return grouped.join(groups, SYMBOL_GROUP, "left_semi").drop(SYMBOL_GROUP)
+
+
 def _digest(rows: DataFrame) -> str:
     """A digest of a table of one row for each session, whatever the order of its rows."""
     n, total = rows.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)"))).first()
@@ -99,13 +112,12 @@ class _Update:
         self.spark, self.layout, self.number = spark, layout, number
         self.run = new_run_id()
 
-    def replace(self, name: str, rows: DataFrame, symbols: DataFrame, counts: dict[str, Column]) -> None:
-        """Replace the partitions of ``symbols``, and report what they hold now."""
-        # One row without a date takes the place of a symbol that has no rows left.
-        rows = rows.checkpoint(eager=True)
-        gone = symbols.join(rows.select("symbol").distinct(), "symbol", "left_anti")
-        replace_partitions(rows.unionByName(gone, allowMissingColumns=True), self.layout.path(name), ["symbol"])
-        report = rows.agg(F.count_distinct("symbol").alias("symbols"), F.count(F.lit(1)).alias("rows"), *[c.alias(k) for k, c in counts.items()])
+    def replace(self, name: str, rows: DataFrame, groups: DataFrame, counts: dict[str, Column], rewrites_input: bool = False) -> None:
+        """Replace the partitions of ``groups``, and report what they hold now."""
+        rows = rows.withColumn(SYMBOL_GROUP, symbol_group()).unionByName(groups, allowMissingColumns=True)
+        replace_partitions(rows, self.layout.path(name), [SYMBOL_GROUP], rewrites_input=rewrites_input)
+        written = _within(read_updated(self.spark, self.layout, name), groups)
+        report = written.agg(F.count_distinct("symbol").alias("symbols"), F.count(F.lit(1)).alias("rows"), *[c.alias(k) for k, c in counts.items()])
         stamp = {"update": F.lit(self.number), "created_at_utc": F.lit(utc_now_iso())}
         write_report(report.withColumns(stamp), self.layout.reports, self.run, name)
 
@@ -127,28 +139,29 @@ def update_layers(spark: SparkSession, requests: DataFrame, layout: Layout, cfg:
         return False
     update = _Update(spark, layout, state.update + 1)
     ingested = read_layer(spark, layout.path("ingested/data"), NORMALIZED_SCHEMA, ["run_id"]).withColumn("run_id", F.col("run_id").cast("long"))
-    asked = requests.select("run_id", normalize_symbol("symbol").alias("symbol"))
+    asked = requests.select("run_id", normalize_symbol("symbol").alias("symbol")).where(F.col("symbol").isNotNull())
     requested = _of_runs(asked, runs | {None}).select("symbol").distinct()
     changed = added | removed
-    touched = _of_runs(ingested, changed).select("symbol").union(_of_runs(asked, changed).select("symbol")).distinct().checkpoint(eager=True)
+    touched = _groups(_of_runs(ingested, changed), _of_runs(asked, changed))
 
     # Added rows compete with the last read ones. Rows taken back may have hidden others: then all are read again.
     rows = _of_runs(ingested, runs if removed else added).select(KEYED)
-    if not removed and state.update:
+    from_stored = not removed and state.update > 0
+    if from_stored:
         rows = rows.unionByName(read_updated(spark, layout, "keyed").select(KEYED))
-    last = Q.last_read_per_key(rows.join(touched, "symbol", "left_semi"), keep_order=True).drop("versions")
-    update.replace("keyed", last, touched, {"invalid_rows": F.count_if(F.col("failed_rule").isNotNull())})
+    last = Q.last_read_per_key(_within(rows, touched), keep_order=True).drop("versions")
+    update.replace("keyed", last, touched, {"invalid_rows": F.count_if(F.col("failed_rule").isNotNull())}, rewrites_input=from_stored)
 
     valid = read_updated(spark, layout, "keyed").where(F.col("failed_rule").isNull())
     calendar = observed_calendar(valid).checkpoint(eager=True)
     on_calendar = _digest(calendar.select("date"))
-    every = requested.union(touched).distinct()
+    every = _groups(requested, touched)
     affected = touched if on_calendar == state.calendar else every
-    bars = Q.with_returns(valid.join(affected, "symbol", "left_semi"), cfg.clean.outlier_return_threshold)
-    cleaned = Q.align(bars, requested.join(affected, "symbol", "left_semi"), calendar)
+    bars = Q.with_returns(_within(valid, affected), cfg.clean.outlier_return_threshold)
+    cleaned = Q.align(bars, _within(requested, affected), calendar)
     update.replace("cleaned", cleaned, affected, {"missing_bar_rows": F.count_if("is_missing_bar"), "outlier_rows": F.count_if("is_outlier_jump")})
 
-    panel = read_updated(spark, layout, "cleaned").join(affected, "symbol", "left_semi")
+    panel = _within(read_updated(spark, layout, "cleaned"), affected)
     update.replace("features", feature_layer(panel, cfg.indicators), affected, {"indicator_ready_rows": F.count_if("indicator_ready")})
 
     features = read_updated(spark, layout, "features")
@@ -156,7 +169,7 @@ def update_layers(spark: SparkSession, requests: DataFrame, layout: Layout, cfg:
     in_regime = _digest(regime)
     if in_regime != state.regime:
         affected = every
-    trends = trend_flags(apply_regime(features.join(affected, "symbol", "left_semi"), regime, cfg.regime.benchmark_symbol))
+    trends = trend_flags(apply_regime(_within(features, affected), regime, cfg.regime.benchmark_symbol))
     signals = rate_of_change(entry_flags(setup_flags(trends, cfg.strategy), cfg.strategy), cfg.strategy.roc_period)
     flags = {f"{name}_rows": F.count_if(name) for name in ("regime_on", "trend_eligible", "is_setup", "is_entry")}
     update.replace("signals", signals, affected, flags)

@@ -13,7 +13,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,6 +28,16 @@ def with_date_parts(df: DataFrame, date_col: str = "date") -> DataFrame:
     )
 
 
+SYMBOL_GROUP = "symbol_group"
+SYMBOL_GROUPS = 256
+
+
+def symbol_group(symbol: str = "symbol") -> Column:
+    """The group that a symbol belongs to, as text. A layer partitioned by ``SYMBOL_GROUP`` has
+    at most ``SYMBOL_GROUPS`` folders, where one partitioned by symbol has a small file for each."""
+    return F.lpad(F.pmod(F.xxhash64(symbol), F.lit(SYMBOL_GROUPS)).cast("string"), 3, "0")
+
+
 SORT_COLUMNS = ["symbol", "date"]
 
 
@@ -35,7 +45,10 @@ def _balanced(df: DataFrame, partition_cols: list[str]) -> DataFrame:
     """Rebalance on the partition columns, then sort each task's rows by partition
     columns, symbol and date. The local sort is the one the file writer needs for
     partition columns anyway, extended so every file is in ``(symbol, date)``
-    order and its Parquet statistics let date filters skip row groups."""
+    order and its Parquet statistics let date filters skip row groups. The group of
+    each symbol is added where the layer is partitioned by it."""
+    if SYMBOL_GROUP in partition_cols and SYMBOL_GROUP not in df.columns:
+        df = df.withColumn(SYMBOL_GROUP, symbol_group())
     if partition_cols:
         df = df.hint("rebalance", *partition_cols)
     order = list(partition_cols) + [c for c in SORT_COLUMNS if c in df.columns and c not in partition_cols]

@@ -14,6 +14,7 @@ from marketbars.operators.quality import CLEANED_COLUMNS
 from marketbars.plans import feed_jobs as FJ
 from marketbars.plans import updates as U
 from marketbars.plans.stages import Layout
+from marketbars.sources.layers import SYMBOL_GROUPS, symbol_group
 
 from tests.feeds import bars_frame, requests_frame
 
@@ -113,7 +114,17 @@ def test_a_correction_leaves_other_symbols_alone(spark, landed):
     before = files(to)
     load(spark, kept, to, 1, 2)
     changed = before - files(to)
-    assert changed and all("symbol=UP" in f for f in changed)
+    groups = {r.symbol: r.part for r in requests.select("symbol", symbol_group().alias("part")).distinct().collect()}
+    assert len(set(groups.values())) == len(groups)
+    assert changed and all(f"symbol_group={groups['UP']}" in f for f in changed)
+
+
+def test_layers_of_many_symbols_have_few_files(spark):
+    symbols = spark.range(600).select(F.format_string("S%03d", "id").alias("symbol"), F.lit(dt.date(2025, 6, 2)).alias("date"))
+    groups = U._groups(symbols)
+    U._Update(spark, to := layout(), 1).replace("cleaned", symbols, groups, {})
+    assert U.read_updated(spark, to, "cleaned").count() == 600
+    assert len([f for f in files(to) if "cleaned" in f]) <= SYMBOL_GROUPS
 
 
 def test_kinds_of_changes(spark):
