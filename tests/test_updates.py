@@ -119,6 +119,18 @@ def test_a_correction_leaves_other_symbols_alone(spark, landed):
     assert changed and all(f"symbol_group={groups['UP']}" in f for f in changed)
 
 
+def test_a_withdrawal_leaves_other_symbols_alone(spark, landed):
+    bars, requests = landed
+    kept = bars.where("request_id != 22"), requests.where("request_id != 22")
+    load(spark, kept, to := layout(), 1, 2)
+    before = files(to)
+    U.mark_run(spark, to, 2, withdrawn=True)
+    assert U.update_layers(spark, kept[1], to, CFG)
+    group = requests.where("symbol = 'UP'").select(symbol_group()).first()[0]
+    changed = before - files(to)
+    assert changed and all(f"symbol_group={group}" in f for f in changed)
+
+
 def test_layers_of_many_symbols_have_few_files(spark):
     symbols = spark.range(600).select(F.format_string("S%03d", "id").alias("symbol"), F.lit(dt.date(2025, 6, 2)).alias("date"))
     groups = U._groups(symbols)
