@@ -219,3 +219,11 @@ def test_layer_files_are_in_symbol_date_order(spark):
     for f in files_under(path):
         keys = [(r.symbol, r.date) for r in spark.read.parquet(f).collect()]
         assert keys == sorted(keys)
+
+
+def test_the_daily_chain_keeps_few_folders(spark, small_tables_dir, monkeypatch, tmp_path):
+    monkeypatch.setattr(WJ, "run_folder", lambda *_: str(tmp_path))
+    assert not WJ.daily_bar_chain(spark, small_tables_dir).isEmpty()
+    for layer in ("raw/daily", "normalized/daily", "cleaned/daily", "features/daily", "signals/regime", "signals/trend"):
+        folders = [f for f in os.listdir(tmp_path / layer) if "=" in f]
+        assert folders and all(f.startswith("symbol_group=") for f in folders)
