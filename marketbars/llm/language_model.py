@@ -9,7 +9,7 @@ What follows very frequent words is spread over all shards:
 2. Each shard counts its runs over the model and sends what they add to the totals of
    single words and spread contexts to the shards of those, which send the totals back.
 3. Each shard knows all about its runs then, and sends sums of logarithms for each
-   document back to the document's batch.
+   document back to the document's batch. A task first adds up those of all its shards.
 
 Null and empty texts have one token, the end. Rows are scored by their own text, so
 repeated rows count as often as they occur; other columns are ignored. A model of no
@@ -34,22 +34,27 @@ from marketbars.llm.words import hash_words, mix, split_words, text_chunks
 BATCH_BYTES = 6 << 20
 SHARD_TOKENS = 1_000_000
 MOST_SPREAD = 20_000  # a word is spread if it is more than a shard's tokens, and more than this part of all
-EARLIER = np.uint64((1 << 40) - 1)  # of the hashes of words before the last two
+COMMON = 60_000  # as many frequent words are known to all tasks, which send their places instead of their hashes
 BEGIN, END = np.uint64(1), np.uint64(2)
+PARTS = 1 << 32  # logarithms are added up as whole numbers of such parts
+HELD_BYTES = 64 << 20
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 RUNS = "shard int, batch long, ids binary, train binary, words binary, fans binary, times binary, docs binary"
 COLUMNS = tuple(column.split()[0] for column in RUNS.split(", "))
 SCHEMA = "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+SUMS = ("batch", "ids", "total", "sums")
 COUNTS = 6  # of a word: tokens, distinct words before; of a context: what follows in all, once, twice, more often
 
 
 @dataclass(frozen=True)
 class Layout:
-    """How runs are dealt: over 2 to the power of ``bits`` shards, and which words' followers are spread (sorted hashes)."""
+    """How runs are dealt and sent: over 2 to the power of ``bits`` shards, with the words whose followers are spread
+    and the ``common`` ones that are sent as places in this list (both as sorted hashes)."""
 
     bits: int
     spread: np.ndarray
+    common: np.ndarray
 
     def shards(self, head: np.ndarray, word: np.ndarray) -> np.ndarray:
         key = np.where(np.isin(head, self.spread), mix(head * FACTOR + word), mix(head ^ FACTOR))
@@ -66,13 +71,15 @@ class LanguageModel:
 
 
 def _pack(values: np.ndarray, width: int) -> bytes:
-    """The low bytes of numbers, bytes of equal weight together, so that small numbers compress to little."""
+    """The low bytes of numbers, compressed with bytes of equal weight together, as small numbers have few kinds of them."""
     values = np.ascontiguousarray(values, np.uint64)
-    return values.view(np.uint8).reshape(len(values), 8)[:, :width].T.tobytes()
+    low = values.view(np.uint8).reshape(len(values), 8)[:, :width].T.tobytes()
+    return len(low).to_bytes(8, "little") + pa.compress(low, "zstd", asbytes=True)
 
 
 def _unpack(data: bytes, width: int) -> np.ndarray:
-    parts = np.frombuffer(data, np.uint8).reshape(width, -1)
+    low = pa.decompress(memoryview(data)[8:], int.from_bytes(data[:8], "little"), "zstd")
+    parts = np.frombuffer(low, np.uint8).reshape(width, -1)
     out = np.zeros((parts.shape[1], 8), np.uint8)
     out[:, :width] = parts.T
     return out.view(np.uint64).ravel()
@@ -96,13 +103,44 @@ def _seen(counts: np.ndarray) -> list[int]:
     return [int((counts == k).sum()) for k in range(1, 5)]
 
 
-def _coded(words: np.ndarray) -> tuple[bytes, bytes]:
-    """Runs sorted by context, last word and earlier words, as a tree: each level's words, and how many branches each has."""
-    columns = words[[1, 0, *range(2, len(words))]]
+def _places(names: np.ndarray, common: np.ndarray) -> np.ndarray:
+    """Where sorted hashes stand in ``common``, or behind it in ``names`` themselves."""
+    places = np.minimum(np.searchsorted(common, names), len(common) - 1)
+    return np.where(common[places] == names, places, len(common) + np.arange(len(names)))
+
+
+def _coded(places: np.ndarray, names: np.ndarray, common: np.ndarray) -> tuple[bytes, bytes]:
+    """Runs sorted by context, last word and earlier words, as a tree: each level's words, and how many branches each has.
+
+    Words are places in ``common``, followed by the other words, whose hashes come first.
+    """
+    rare = places >= len(common)
+    others, of = np.unique(places[rare], return_inverse=True)
+    places[rare] = len(common) + of
+    columns = places[[1, 0, *range(2, len(places))]]
     starts = [_starts(columns[: k + 1]) for k in range(len(columns))]
     fans = [np.diff(np.append(np.searchsorted(lower, upper), len(lower))) for upper, lower in zip(starts, starts[1:], strict=False)]
-    packed = [_pack(column[at], 8 if k < 2 else 5) for k, (column, at) in enumerate(zip(columns, starts, strict=True))]
-    return _joined(packed), _joined([_pack(x, 4) for x in fans])
+    packed = [_pack(column[at], 4) for column, at in zip(columns, starts, strict=True)]
+    return _joined([_pack(names[others - len(common)], 8), *packed]), _joined([_pack(x, 4) for x in fans])
+
+
+def _coded_words(words: np.ndarray, common: np.ndarray) -> tuple[bytes, bytes]:
+    """:func:`_coded` for runs of hashes."""
+    names, codes = np.unique(words, return_inverse=True)
+    return _coded(_places(names, common)[codes.reshape(words.shape)], names, common)
+
+
+def _sorted(columns: list[np.ndarray]) -> np.ndarray:
+    """The order of rows by several columns of small numbers, the first one first; as many as fit are compared as one number."""
+    keys, room = [], 0
+    for column in columns:
+        bits = int(column.max(initial=0)).bit_length()
+        if bits > room or not keys:
+            keys.append(np.zeros(len(column), np.uint64))
+            room = 64
+        keys[-1] = keys[-1] << np.uint64(bits) | column.astype(np.uint64)
+        room -= bits
+    return np.lexsort(keys[::-1]) if len(keys) > 1 else np.argsort(keys[0], kind="stable")
 
 
 def _joined(parts: list[bytes]) -> bytes:
@@ -115,16 +153,18 @@ def _parted(data: bytes) -> list[bytes]:
     return [data[a:b] for a, b in zip([8 * (n + 1), *ends[:-1]], ends, strict=True)]
 
 
-def _decoded(rows: list[dict], order: int) -> np.ndarray:
+def _decoded(rows: list[dict], order: int, common: np.ndarray) -> np.ndarray:
     """All runs of some rows: the last words, those before them, and so on."""
     out = []
     for row in rows:
         columns = []
-        for k, (part, fans) in enumerate(zip(_parted(row["words"]), [None, *_parted(row["fans"])], strict=True)):
+        others, *parts = _parted(row["words"])
+        names = np.concatenate([common, _unpack(others, 8)])
+        for part, fans in zip(parts, [None, *_parted(row["fans"])], strict=True):
             if fans is not None:
                 times = _unpack(fans, 4).astype(np.int64)
                 columns = [np.repeat(column, times) for column in columns]
-            columns.append(_unpack(part, 8 if k < 2 else 5))
+            columns.append(names[_unpack(part, 4)])
         out.append(np.stack([columns[1], columns[0], *columns[2:]]))
     return np.concatenate(out, axis=1) if out else np.empty((order, 0), np.uint64)
 
@@ -138,15 +178,16 @@ def _layout(docs: DataFrame, shard_tokens: int) -> Layout:
                 found = split_words(part, lower=True)
                 names, n = np.unique(hash_words(found), return_counts=True)
                 total = len(found.start) + len(part)
-                often = n >= total / MOST_SPREAD / 2
+                often = n >= total / COMMON / 4
                 words = np.concatenate([[np.uint64(0), BEGIN], names[often]]).view(np.int64)  # 0: all tokens
                 yield pa.record_batch({"word": words, "n": np.concatenate([[total, len(part)], n[often]])})
 
     counts = docs.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    found = counts.where((F.col("word") == 0) | (F.col("n") >= shard_tokens)).orderBy(F.desc("n")).limit(MOST_SPREAD + 1).collect()
-    tokens = next((row.n for row in found if row.word == 0), 0)
-    often = [row.word for row in found if row.word != 0]
-    return Layout((tokens // shard_tokens).bit_length(), np.sort(np.array(often, np.int64).view(np.uint64)))
+    found = counts.orderBy(F.desc("n")).limit(COMMON + 1).toArrow()
+    words, n = found["word"].to_numpy().view(np.uint64), found["n"].to_numpy()
+    tokens = int(n[words == 0].sum())
+    words, n = words[words != 0], n[words != 0]
+    return Layout((tokens // shard_tokens).bit_length(), np.sort(words[n >= shard_tokens][:MOST_SPREAD]), np.union1d(words, [BEGIN, END]))
 
 
 def _following(of: np.ndarray, counts: np.ndarray, size: int) -> np.ndarray:
@@ -170,7 +211,7 @@ class _Shard:
 
     def __init__(self, table: pa.Table, order: int, layout: Layout) -> None:
         rows = table.select(["batch", "ids", "train", "words", "fans", "times", "docs"]).to_pylist()
-        words = _decoded(rows, order)
+        words = _decoded(rows, order, layout.common)
         times = [_unpack(r["times"], 5).astype(np.int64) for r in rows]
         docs = [None if r["docs"] is None else _unpack(r["docs"], 4).astype(np.int64) for r in rows]
         train = [None if r["train"] is None else np.frombuffer(r["train"], bool) for r in rows]
@@ -231,12 +272,12 @@ def fit_language_model(docs: DataFrame, order: int = 3, shard_tokens: int = SHAR
 
     def merge(key: tuple, table: pa.Table) -> pa.Table:
         rows = table.select(["words", "fans", "times"]).to_pylist()
-        words = _decoded(rows, order)
+        words = _decoded(rows, order, layout.common)
         times = np.concatenate([_unpack(r["times"], 5) for r in rows])
         by = np.lexsort((*words[:1:-1], words[0], words[1]))
         words = words[:, by]
         first = _starts(words)
-        row = (key[0].as_py(), None, None, None, *_coded(words[:, first]), _pack(np.add.reduceat(times[by], first), 5), None)
+        row = (key[0].as_py(), None, None, None, *_coded_words(words[:, first], layout.common), _pack(np.add.reduceat(times[by], first), 5), None)
         return _table([row], COLUMNS)
 
     unused = F.lit(None).cast("binary")
@@ -251,10 +292,10 @@ def _dealt(model: LanguageModel, layout: Layout) -> DataFrame:
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                words, times = _decoded([row], order), _unpack(row["times"], 5)
+                words, times = _decoded([row], order, layout.common), _unpack(row["times"], 5)
                 shard = layout.shards(words[1], words[0])
                 parts = [(s, shard == s) for s in np.unique(shard).tolist()]
-                yield from _table([(s, None, None, None, *_coded(words[:, mine]), _pack(times[mine], 5), None) for s, mine in parts], COLUMNS).to_batches()
+                yield from _table([(s, None, None, None, *_coded_words(words[:, mine], layout.common), _pack(times[mine], 5), None) for s, mine in parts], COLUMNS).to_batches()
 
     return model.runs.mapInArrow(split, RUNS)
 
@@ -265,7 +306,7 @@ def score_texts(docs: DataFrame, model: LanguageModel, shard_tokens: int = SHARD
     ``base_score`` is that of single words with one added to each count.
     """
     own, new = model.layout, _layout(docs, shard_tokens)
-    layout = Layout(max(own.bits, new.bits), np.union1d(own.spread, new.spread))
+    layout = Layout(max(own.bits, new.bits), np.union1d(own.spread, new.spread), own.common)
     same = layout.bits == own.bits and len(layout.spread) == len(own.spread)
     counted = model.runs if same else _dealt(model, layout)
     return _scored(_sent(docs, F.lit(False), model.order, layout).unionByName(counted), model.order, layout)
@@ -338,26 +379,44 @@ def _scored(runs: DataFrame, order: int, layout: Layout) -> DataFrame:
             left = off[1] * once + off[2] * twice + off[3] * more
             chance = np.where(total > 0, (level.counts - off[np.minimum(level.counts, 3)] + left * chance) / np.maximum(total, 1), chance)
         known = counts[0, np.searchsorted(names, found.levels[-1].word)]
-        values = np.stack([np.log10(chance), np.log10((known + 1) / (tokens + vocabulary + 1)), known > 0])
+        values = np.stack([-np.log10(chance) * PARTS, -np.log10((known + 1) / (tokens + vocabulary + 1)) * PARTS, known > 0])
 
         out = []
         for batch, ids, n_docs, run, doc in found.batches:
-            sums = [np.bincount(doc, weights=v[run], minlength=n_docs) for v in values]
-            n = np.bincount(doc, minlength=n_docs)
-            out.append((batch, ids, int(tokens), sums[0].tobytes(), sums[1].tobytes(), _pack(sums[2], 4), _pack(n, 4)))
-        return _table(out, ("batch", "ids", "total", "score", "base", "known", "tokens"))
+            sums = [np.rint(np.bincount(doc, weights=v[run], minlength=n_docs)) for v in values]
+            sums.append(np.bincount(doc, minlength=n_docs))
+            out.append((batch, ids, int(tokens), _pack(np.concatenate(sums).astype(np.int64), 8)))
+        return _table(out, SUMS)
 
     def gather(table: pa.Table) -> pa.Table:
         ids = next(pa.ipc.open_stream(x).read_all()["doc_id"] for x in table["ids"].to_pylist() if x)
-        real = lambda name: np.sum([np.frombuffer(x, np.float64) for x in table[name].to_pylist()], axis=0)
-        whole = lambda name: np.sum([_unpack(x, 4) for x in table[name].to_pylist()], axis=0).astype(np.int64)
+        score, base, known, n = sum(_unpack(x, 8) for x in table["sums"].to_pylist()).astype(np.int64).reshape(4, -1)
         total = np.full(len(ids), table["total"][0].as_py())
-        return pa.table({"doc_id": ids, "n_tokens": whole("tokens"), "n_known": whole("known"), "train_tokens": total, "base_score": real("base"), "score": real("score")})
+        return pa.table({"doc_id": ids, "n_tokens": n, "n_known": known, "train_tokens": total, "base_score": -base / PARTS, "score": -score / PARTS})
 
     added = runs.applyInArrow(add_up, "name_shard int, shard int, names binary, counts binary, seen binary")
     answers = added.groupBy("name_shard").applyInArrow(total, "shard int, name_shard int, counts binary, totals binary")
-    sums = runs.cogroup(answers.groupBy("shard")).applyInArrow(score, "batch long, ids binary, total long, score binary, base binary, known binary, tokens binary")
-    return sums.groupBy("batch").applyInArrow(gather, SCHEMA)
+    sums = runs.cogroup(answers.groupBy("shard")).applyInArrow(score, "batch long, ids binary, total long, sums binary")
+    return sums.mapInArrow(_added, sums.schema).groupBy("batch").applyInArrow(gather, SCHEMA)
+
+
+def _added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add up what a task's shards found for the same documents, before it is sent; what goes beyond ``HELD_BYTES`` is sent as it is."""
+    held, size = {}, 0
+    for rows in batches:
+        for batch, ids, total, sums in zip(*(rows[name].to_pylist() for name in SUMS), strict=True):
+            if batch not in held and size > HELD_BYTES:
+                yield from _table([(batch, ids, total, sums)], SUMS).to_batches()
+                continue
+            values = _unpack(sums, 8)
+            if batch in held:
+                held[batch][0] = held[batch][0] or ids
+                held[batch][2] += values
+            else:
+                held[batch] = [ids, total, values]
+                size += values.nbytes
+    for batch, (ids, total, values) in held.items():
+        yield from _table([(batch, ids, total, _pack(values, 8))], SUMS).to_batches()
 
 
 def _send(number: int, ids: pa.Array, texts: pa.Array, train: pa.Array, order: int, layout: Layout) -> Iterator[pa.RecordBatch]:
@@ -379,7 +438,7 @@ def _send(number: int, ids: pa.Array, texts: pa.Array, train: pa.Array, order: i
     begin, codes = codes[0], codes[1:].astype(np.int32)
     codes = np.stack([np.where(place >= k, np.roll(codes, k), begin) for k in range(order)])
     shard = layout.shards(names[codes[1]], names[codes[0]])
-    by = np.lexsort((*codes[:1:-1], codes[0], codes[1], shard))
+    by = _sorted([shard, codes[1], codes[0], *codes[2:]])
     codes, doc, shard = codes[:, by], doc[by], shard[by]
     bounds = np.searchsorted(shard, np.arange((1 << layout.bits) + 1))
     sink = pa.BufferOutputStream()
@@ -388,15 +447,14 @@ def _send(number: int, ids: pa.Array, texts: pa.Array, train: pa.Array, order: i
         out.write_table(listed)
     stored = sink.getvalue().to_pybytes()
     flags = train.to_numpy(zero_copy_only=False).astype(bool).tobytes()
-    rows = []
+    places, rows = _places(names, layout.common), []
     for s, (a, b) in enumerate(zip(bounds, bounds[1:], strict=False)):
         if a == b:
             continue
         first = _starts(codes[:, a:b])
         times = np.diff(np.append(first, b - a))
-        words = names[codes[:, a:b][:, first]]
-        words[2:] &= EARLIER
-        rows.append((s, number, None if rows else stored, flags, *_coded(words), _pack(times, 5), _pack(doc[a:b], 4)))
+        words = places[codes[:, a:b][:, first]]
+        rows.append((s, number, None if rows else stored, flags, *_coded(words, names, layout.common), _pack(times, 5), _pack(doc[a:b], 4)))
     yield from _table(rows, COLUMNS).to_batches()
 
 
