@@ -2,9 +2,9 @@
 
 Every window runs per symbol in date order and counts rows, so gap rows take up
 window slots. The plan is ordered to share one hash exchange by symbol: the
-native windows (moving averages, rolling high, lags) come first, then a single
-grouped pandas pass runs the recursive smoothers, whose grouping is already
-satisfied by the windows' partitioning. Values are computed over whole series
+native windows (rolling high, lags) come first, then a single grouped pandas pass
+runs the recursive smoothers, whose grouping is already satisfied by the windows'
+partitioning. Moving averages are taken in that pass too, or by windows without it. Values are computed over whole series
 and only then masked on gap rows, so filtering dates must happen afterwards.
 """
 
@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 
 from marketbars.config import IndicatorConfig
 from marketbars.functions.ratios import safe_ratio
-from marketbars.functions.smoothing import exponential, smooth_per_series, wilder
+from marketbars.functions.smoothing import WindowMean, exponential, smooth_per_series, wilder
 from marketbars.functions.windows import full_window_max, full_window_mean, series_window
 
 INDICATOR_COLUMNS = ["sma200", "sma50", "ema20", "rsi14", "atr14", "rolling_high_20", "volume_sma50"]
+SMOOTHED = {"ema20", "rsi14", "atr14"}
 
 
 def gap_row() -> Column:
@@ -49,20 +50,20 @@ def true_range(prev_close: Column) -> Column:
     return F.greatest(F.abs(h - lo), F.abs(h - prev_close), F.abs(lo - prev_close))
 
 
+def moving_averages(cfg: IndicatorConfig) -> dict[str, tuple[str, int]]:
+    """The source column and number of rows of each moving average."""
+    averages = {"sma200": ("adj_close", cfg.sma_long), "sma50": ("adj_close", cfg.sma_short)}
+    return averages | ({"volume_sma50": ("volume", cfg.volume_sma)} if cfg.include_volume_sma50 else {})
+
+
 def with_native_windows(df: DataFrame, cfg: IndicatorConfig, need: set[str]) -> DataFrame:
     """Add the window indicators in ``need`` plus the inputs of the smoothers."""
     w = series_window()
     cols: dict[str, Column] = {}
-    if "sma200" in need:
-        cols["sma200"] = full_window_mean("adj_close", cfg.sma_long)
-    if "sma50" in need:
-        cols["sma50"] = full_window_mean("adj_close", cfg.sma_short)
-    if "volume_sma50" in need:
-        cols["volume_sma50"] = (
-            full_window_mean("volume", cfg.volume_sma)
-            if cfg.include_volume_sma50
-            else F.lit(None).cast("double")
-        )
+    if not need & SMOOTHED:
+        cols |= {target: full_window_mean(source, size) for target, (source, size) in moving_averages(cfg).items() if target in need}
+    if "volume_sma50" in need and not cfg.include_volume_sma50:
+        cols["volume_sma50"] = F.lit(None).cast("double")
     if "rolling_high_20" in need:
         cols["rolling_high_20"] = full_window_max("adj_high", cfg.rolling_high)
     prev_close = F.lag("adj_close").over(w)
@@ -76,15 +77,16 @@ def with_native_windows(df: DataFrame, cfg: IndicatorConfig, need: set[str]) ->
 
 
 def with_smoothed(df: DataFrame, cfg: IndicatorConfig, need: set[str]) -> DataFrame:
-    """Run the recursive smoothers needed by ``need`` in one grouped pass."""
+    """Run the recursive smoothers and moving averages needed by ``need`` in one grouped pass."""
     specs = []
+    means = [WindowMean(source, target, size) for target, (source, size) in moving_averages(cfg).items() if target in need]
     if "ema20" in need:
         specs.append(exponential("adj_close", "ema20", cfg.ema))
     if "rsi14" in need:
         specs += [wilder("_gain", "_avg_gain", cfg.rsi), wilder("_loss", "_avg_loss", cfg.rsi)]
     if "atr14" in need:
         specs.append(wilder("tr", "atr14", cfg.atr))
-    out = smooth_per_series(df, specs)
+    out = smooth_per_series(df, specs, means)
     if "rsi14" in need:
         g, lo = F.col("_avg_gain"), F.col("_avg_loss")
         rsi = F.when(g.isNull() | lo.isNull(), F.lit(None).cast("double")).when(
@@ -114,7 +116,7 @@ def compute_features(
     if {"high", "low", "close", "adj_close"} <= set(panel.columns):
         df = with_adjusted_range(df)
     df = with_native_windows(df, cfg, need)
-    if need & {"ema20", "rsi14", "atr14"}:
+    if need & SMOOTHED:
         df = with_smoothed(df, cfg, need)
     present = [c for c in INDICATOR_COLUMNS if c in need]
     masked = {c: mask_gaps(F.col(c)) for c in present}

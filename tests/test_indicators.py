@@ -143,3 +143,23 @@ def test_smoothing_passes_other_columns_through_unchanged(spark):
     df = spark.createDataFrame(rows, "symbol string, date date, volume long, pulled_at_utc timestamp, close double")
     out = smooth_per_series(df, [exponential("close", "ema", 1)])
     assert out.drop("ema").exceptAll(df).count() == 0 and df.exceptAll(out.drop("ema")).count() == 0
+
+
+def test_window_means_of_whole_series_equal_windows_to_the_last_bit(spark):
+    from marketbars.functions.smoothing import WindowMean, smooth_per_series
+    from marketbars.functions.windows import full_window_mean
+
+    rng = random.Random(4)
+    rows = [("A", i, None if i in (90, 91, 150) else rng.uniform(1, 900), rng.randrange(1 << 56)) for i in range(300)]
+    rows += [("B", i, rng.uniform(1, 9), None) for i in range(19)] + [("C", i, float("nan") if i == 3 else 0.1 * i, i) for i in range(40)]
+    df = spark.createDataFrame(rows, "symbol string, date int, close double, volume long").repartition(5)
+    sources = {"close20": ("close", 20), "volume7": ("volume", 7)}
+    windows = df.withColumns({name: full_window_mean(*of) for name, of in sources.items()})
+    means = smooth_per_series(df, [], [WindowMean(source, name, size) for name, (source, size) in sources.items()])
+    assert sorted(map(str, means.collect())) == sorted(map(str, windows.collect()))
+
+
+def test_indicators_with_a_smoothed_one_have_no_window_for_each_average(spark):
+    ddl = "symbol string, date date, adj_close double, is_missing_bar boolean"
+    plan = compute_features(spark.createDataFrame([], ddl), need={"sma200", "ema20"})._jdf.queryExecution().toString()
+    assert "specifiedwindowframe(RowFrame, -199" not in plan
