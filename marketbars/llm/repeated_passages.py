@@ -38,6 +38,22 @@ SENT = ROWS + 1
 SCHEMA = "doc_id long, n_words long, n_removed long, text string"
 
 
+def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct ``values`` in rising order, and the place of each value among them.
+
+    Then the order that sorts all values, and where each distinct one begins in it. Most
+    hashes are distinct, and these are sorted many times faster than ``np.unique`` finds them.
+    """
+    order = np.argsort(values)
+    ordered = values[order]
+    new = np.ones(len(order), bool)
+    new[1:] = ordered[1:] != ordered[:-1]
+    place = np.empty(len(order), np.int64)
+    place[order] = np.cumsum(new) - 1
+    begin = np.flatnonzero(new)
+    return ordered[begin], place, order, begin
+
+
 class _Runs:
     """The distinct runs of words in a block of documents, and the smallest id that has each.
 
@@ -60,14 +76,9 @@ class _Runs:
             keys.append(self.keys[at + np.searchsorted(words.first, begin, side="right") - 1])
             self.chunks.append((at, words, begin))
         self.all, self.of = np.concatenate(hashes), np.concatenate(keys)
-        order = np.argsort(self.all)
-        ordered = self.all[order]
-        begin = np.flatnonzero(np.concatenate([ordered[:1] == ordered[:1], ordered[1:] != ordered[:-1]]))
-        self.hashes = ordered[begin]
+        self.hashes, self.place, order, begin = distinct(self.all)
         self.checks = np.concatenate(checks)[order][begin] if checked else None
         self.first = np.minimum.reduceat(self.of[order], begin) if len(begin) else self.of
-        self.place = np.empty(len(order), np.int64)  # of each run among the distinct ones
-        self.place[order] = np.repeat(np.arange(len(begin)), np.diff(np.append(begin, len(order))))
 
 
 def _cells(hashes: np.ndarray, row: int, shard_bits: int) -> np.ndarray:
@@ -111,7 +122,8 @@ def drop_repeated_passages(docs: DataFrame, size: int = 13, block_bytes: int = B
             hashes.append(hash_windows(hash_words(words), words.first, size)[0])
         runs, out = np.concatenate(hashes), []
         for row in range(ROWS):
-            cells = np.unique(_cells(runs, row, shard_bits))
+            cells = np.sort(_cells(runs, row, shard_bits))
+            cells = cells[np.diff(cells, prepend=-1) > 0]
             bounds = _slices(cells >> CELL_BITS, shards)
             for s in np.flatnonzero(np.diff(bounds)).tolist():
                 part = cells[bounds[s] : bounds[s + 1]]
@@ -135,8 +147,7 @@ def drop_repeated_passages(docs: DataFrame, size: int = 13, block_bytes: int = B
         rows = list(zip(*(answers[c].to_pylist() for c in ("kind", "shard", "bits", "n")), strict=True))
         several = np.ones(len(runs.hashes), bool)
         for row in range(ROWS):
-            cells = _cells(runs.hashes, row, shard_bits)
-            several &= _flags(rows, row)[np.searchsorted(np.unique(cells), cells)] if len(cells) else True
+            several &= _flags(rows, row)[distinct(_cells(runs.hashes, row, shard_bits))[1]]
         return several
 
     def send(key: tuple, table: pa.Table, answers: pa.Table) -> pa.Table:
