@@ -41,8 +41,12 @@ class BytePairs:
     def __init__(self, tokens: list[bytes]) -> None:
         self.tokens = tokens
         self.ranks = {t: i for i, t in enumerate(tokens)}
+        self.codes = [i.to_bytes(4, "little") for i in range(len(tokens))]
         self.longest = max(map(len, tokens))
         self.parts = [self._parts(t) for t in tokens]
+        # For everything that a token may begin with: the lengths and ranks of the tokens that it ends with, longest first.
+        begins = {t[:n] for t in tokens for n in range(len(t) + 1)}
+        self.endings = {b: [(len(b) - i, self.ranks[b[i:]]) for i in range(len(b)) if b[i:] in self.ranks] for b in begins}
         self.neighbours: dict[tuple[int, int], bool] = {}
 
     def _parts(self, token: bytes) -> tuple[int, int] | None:
@@ -70,24 +74,29 @@ class BytePairs:
         return known
 
     def _may_follow(self, left: int, right: int) -> bool:
-        limit = len(self.tokens)
+        tokens, ranks, parts = self.tokens, self.ranks, self.parts
+        limit = len(tokens)
         while True:
-            if self.ranks.get(self.tokens[left] + self.tokens[right], limit) < limit:
+            if ranks.get(tokens[left] + tokens[right], limit) < limit:
                 return False
-            if self.parts[left] is None and self.parts[right] is None:
+            before, after = parts[left], parts[right]
+            if before is None and after is None:
                 return True
-            if self.parts[right] is None or (self.parts[left] is not None and left > right):
-                limit, left = left, self.parts[left][1]
+            if after is None or (before is not None and left > right):
+                limit, left = left, before[1]
             else:  # of equal merges the one further left comes first, so the border's goes before this one
-                limit, right = right + 1, self.parts[right][0]
+                limit, right = right + 1, after[0]
 
     def extend(self, last: list[int], text: bytes) -> list[int]:
         """Add the last tokens of the prefixes of ``text`` that ``last`` doesn't cover yet."""
-        ranks, longest = self.ranks, self.longest
+        endings, may_follow = self.endings, self.may_follow
+        # text[start:end] is the longest ending that a token begins with; its start never moves back.
+        start = max(0, len(last) + 1 - self.longest)
         for end in range(len(last) + 1, len(text) + 1):
-            for start in range(max(0, end - longest), end):
-                token = ranks.get(text[start:end])
-                if token is not None and (not start or self.may_follow(last[start - 1], token)):
+            while (tokens := endings.get(text[start:end])) is None:
+                start += 1
+            for length, token in tokens:
+                if length == end or may_follow(last[end - length - 1], token):
                     last.append(token)
                     break
         return last
@@ -108,6 +117,22 @@ class BytePairs:
         token = self.ranks.get(piece)
         return [token] if token is not None else self.walk(self.extend([], piece))
 
+    def encode_pieces(self, pieces: Iterable[bytes]) -> Iterator[tuple[bytes, list[int]]]:
+        """Each piece with its encoding, in byte order: a table is kept as far as the next piece begins alike."""
+        last, before = [], b""
+        for piece in sorted(pieces):
+            token = self.ranks.get(piece)
+            if token is not None:
+                yield piece, [token]
+                continue
+            same = 0
+            for a, b in zip(before, piece, strict=False):
+                if a != b:
+                    break
+                same += 1
+            last, before = self.edit(last, piece, same), piece
+            yield piece, self.walk(last)
+
     def decode(self, ids: np.ndarray) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids.tolist()))
 
@@ -142,14 +167,12 @@ def encode_texts(docs: DataFrame, tokens: list[bytes], pattern: str = SPLIT_PATT
         split = regex.compile(pattern).findall
         for batch in batches:
             for at, texts in text_chunks(batch["text"]):
-                ids = []
-                for text in texts.to_pylist():
-                    pieces = split(text or "")
-                    for piece in set(pieces).difference(cache):
-                        cache[piece] = np.array(pairs.encode_piece(piece.encode()), "<u4").tobytes()
-                    ids.append(b"".join(map(cache.__getitem__, pieces)))
-                    if len(cache) > CACHED_PIECES:
-                        cache.clear()
+                split_texts = [split(text or "") for text in texts.to_pylist()]
+                for piece, tokens in pairs.encode_pieces(map(str.encode, set().union(*split_texts).difference(cache))):
+                    cache[piece.decode()] = b"".join(map(pairs.codes.__getitem__, tokens))
+                ids = [b"".join(map(cache.__getitem__, pieces)) for pieces in split_texts]
+                if len(cache) > CACHED_PIECES:
+                    cache.clear()
                 counts = pa.array([len(x) // 4 for x in ids], pa.int64())
                 decoded = pa.array([pairs.decode(np.frombuffer(x, "<u4")) for x in ids], pa.binary())
                 columns = [batch["doc_id"].slice(at, len(texts)), pa.array(ids, pa.binary()), counts, decoded]
