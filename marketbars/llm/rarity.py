@@ -36,8 +36,7 @@ def count_buckets(docs: DataFrame, hashes: Callable[[pa.Array], np.ndarray]) ->
         for batch in batches:
             for part in batch["counts"]:
                 total += np.frombuffer(part.as_buffer(), np.uint8).reshape(4, -1).T.copy().view(np.uint32)[:, 0]
-        logs = np.round(8 * np.log2(total + 1.0)).astype(np.uint8)
-        yield pa.RecordBatch.from_pydict({"slice": pa.array([key[0].as_py()], pa.int32()), "counts": pa.array([logs.tobytes()], pa.binary())})
+        yield pa.RecordBatch.from_pydict({"slice": pa.array([key[0].as_py()], pa.int32()), "counts": pa.array([log_count(total).tobytes()], pa.binary())})
 
     schema = "slice int, counts binary"
     parts = docs.select("text").mapInArrow(count, schema).groupBy("slice").applyInArrow(merge, schema)
@@ -49,3 +48,8 @@ def count_buckets(docs: DataFrame, hashes: Callable[[pa.Array], np.ndarray]) ->
 
 def bucket(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
+
+
+def log_count(total: np.ndarray | int) -> np.ndarray:
+    """How the table keeps a count; a larger count never has a smaller value."""
+    return np.round(8 * np.log2(np.add(total, 1.0))).astype(np.uint8)

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketbars.llm.components import in_blocks
-from marketbars.llm.rarity import count_buckets
+from marketbars.llm.rarity import bucket, count_buckets, log_count
 from marketbars.llm.shingles import shingle_sets, shingles, signatures
 from marketbars.llm.storage import broadcast_if_small, written
 from marketbars.llm.words import text_chunks
@@ -56,17 +56,17 @@ def repeated_lines(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
                 worded = pa.array(np.diff(bounds) > 0)
                 short = pa.ListArray.from_arrays(prefixes.offsets, pa.array((prefixes.values.to_numpy() >> 32).astype(np.int32)))
                 columns = [batch["doc_id"].slice(at, len(texts)).take(pa.array(row)), pa.array(number), pa.array(ids), short]
-                columns += [pa.array(np.diff(bounds)), *map(pa.array, _parities(members, bounds))]
-                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "line_no", "set_id", "prefix", "length", "parity", "half"]).filter(worded)
+                columns += [pa.array(np.diff(bounds)), *map(pa.array, _parities(members, bounds)), _frequent(prefixes, short, rarity)]
+                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "line_no", "set_id", "prefix", "length", "parity", "half", "frequent"]).filter(worded)
 
-    schema = "doc_id long, line_no long, set_id long, prefix array<int>, length long, parity long, half long"
+    schema = "doc_id long, line_no long, set_id long, prefix array<int>, length long, parity long, half long, frequent array<int>"
     lines = written(docs.mapInArrow(sign, schema), "line-sets")
     first = lines.groupBy("set_id").agg(F.min(F.struct("doc_id", "line_no")).alias("first"))
 
     # Each set once for each member of its prefix. The upper half of a member's hash tells it well enough apart.
     facts = F.struct("length", "parity", "half", "prefix")
     sets = lines.groupBy("set_id").agg(F.first(facts).alias("s")).select("set_id", "s.length", "s.parity", "s.half", F.posexplode("s.prefix").alias("place", "member"))
-    crowded = lines.select(F.explode("prefix").alias("member")).groupBy("member").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")).where("blocks > 1")
+    crowded = lines.select(F.explode("frequent").alias("member")).groupBy("member").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")).where("blocks > 1")
     postings = _in_few_blocks(sets, broadcast_if_small(written(crowded, "crowded-members")))
     group = ["member", "left", "right"]
     dealt = postings.repartition(*group).sortWithinPartitions(*group, "length")
@@ -92,22 +92,37 @@ def repeated_lines(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
 
 def _in_few_blocks(postings: DataFrame, crowded: DataFrame) -> DataFrame:
     """``postings`` with the blocks (``left``, ``right``) that meet: one for most members, pairs of blocks for ``crowded`` ones."""
-    met = postings.join(crowded, "member", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
-    met = met.withColumn("block", F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    met = postings.join(crowded, "member", "left")
+    block = F.when(F.col("blocks").isNull(), 0).otherwise(F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int"))
+    others = F.when(F.col("blocks").isNull(), F.array(F.lit(0))).otherwise(F.sequence(F.lit(0), F.col("blocks") - 1))
+    met = met.withColumn("block", block).withColumn("other", F.explode(others))
     return met.select(*postings.columns, F.least("block", "other").alias("left"), F.greatest("block", "other").alias("right"))
 
 
+def _frequent(prefixes: pa.ListArray, short: pa.ListArray, rarity: np.ndarray) -> pa.ListArray:
+    """Of each of the ``short`` prefixes, the members that more than ``BLOCK`` lines may have.
+
+    A bucket counts at least as many occurrences as any of its members has, so none is missed.
+    """
+    some = rarity[bucket(prefixes.values.to_numpy().view(np.uint64))] >= log_count(BLOCK)
+    offsets = np.concatenate([[0], np.cumsum(some)])[prefixes.offsets.to_numpy()]
+    return pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), short.values.filter(pa.array(some)))
+
+
 def _parities(members: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each set, whether each of 64 buckets holds an odd number of members, and the same for the first 64 of 128 buckets.
 
     Where bits of two sets differ, at least as many members do. The second half of the 128
     follows from both. Sets of up to 64 members do without it, to send less.
     """
-    owner = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-    bits = np.zeros((len(bounds) - 1, 128), np.uint8)
-    np.bitwise_xor.at(bits, (owner, (members & np.uint64(127)).astype(np.int64)), 1)
-    first, second = (np.packbits(x, axis=1, bitorder="little").view("<i8").ravel() for x in (bits[:, :64], bits[:, 64:]))
-    return first ^ second, np.where(np.diff(bounds) > 64, first, 0)
+    lengths = np.diff(bounds)
+    bits = np.uint64(1) << (members & np.uint64(63))
+    folded, first = np.zeros((2, len(lengths)), np.uint64)
+    begins = bounds[:-1][lengths > 0]
+    if len(begins):
+        folded[lengths > 0] = np.bitwise_xor.reduceat(bits, begins)
+        first[lengths > 0] = np.bitwise_xor.reduceat(np.where(members & np.uint64(64), np.uint64(0), bits), begins)
+    return folded.view(np.int64), np.where(lengths > 64, first.view(np.int64), 0)
 
 
 POSTING = ("member", "left", "right", "length", "place", "set_id", "parity", "half")
