withdraw_run: choose layer partitions by their groups instead of joining with them

Symptom: each step of an update shuffled its whole input just to keep the symbols it needed, and read every partition of a layer for it.
Evidence: on 0.008 GB of landed feeds the query had 104 exchanges and shuffled 235 MB. Each semi-join with the table of symbol groups sent all rows by group, though there are at most 256 groups.
Fix: the groups are a short list that filters rows, and so chooses the partitions read. The regime, one row for each session, is broadcast; otherwise its join would shuffle all features by date.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3133 -> 2662 s, shuffle 18.89 -> 13.32 GB, spill 0.00 -> 0.00 GB, read 8.15 -> 6.36 GB, longest task 24 -> 23 s, peak JVM execution memory of a task 1007 -> 336 MB; at 6 GB of input CPU 13742 -> 10961 s, shuffle 115.55 -> 82.30 GB, spill 0.01 -> 0.00 GB, read 44.28 -> 35.48 GB, longest task 34 -> 30 s, peak JVM execution memory of a task 906 -> 571 MB; with hot keys, at 1 GB of input CPU 3055 -> 2840 s, shuffle 16.38 -> 11.66 GB, spill 0.17 -> 0.00 GB, read 7.18 -> 5.77 GB, longest task 27 -> 26 s, peak JVM execution memory of a task 1409 -> 705 MB.

@@ -87,16 +87,16 @@ def _of_runs(rows: DataFrame, runs: set[int | None]) -> DataFrame:
     return rows.where(known | F.col("run_id").isNull() if None in runs else known)
 
 
-def _groups(*frames: DataFrame) -> DataFrame:
-    """The groups of all symbols in ``frames``; a frame may hold groups already."""
-    parts = [df.select(SYMBOL_GROUP if SYMBOL_GROUP in df.columns else symbol_group().alias(SYMBOL_GROUP)) for df in frames]
-    return reduce(DataFrame.union, parts).distinct().checkpoint(eager=True)
+def _groups(*frames: DataFrame) -> list[str]:
+    """The groups of all symbols in ``frames``: ``SYMBOL_GROUPS`` names at most, however many symbols there are."""
+    parts = [df.select(symbol_group().alias(SYMBOL_GROUP)) for df in frames]
+    return sorted(r[SYMBOL_GROUP] for r in reduce(DataFrame.union, parts).distinct().collect())
 
 
-def _within(rows: DataFrame, groups: DataFrame) -> DataFrame:
-    """Rows of the symbols in these groups."""
+def _within(rows: DataFrame, groups: list[str]) -> DataFrame:
+    """Rows of the symbols in these groups; of a stored layer, only their partitions are read."""
     grouped = rows if SYMBOL_GROUP in rows.columns else rows.withColumn(SYMBOL_GROUP, symbol_group())
-    return grouped.join(groups, SYMBOL_GROUP, "left_semi").drop(SYMBOL_GROUP)
+    return grouped.where(F.col(SYMBOL_GROUP).isin(groups)).drop(SYMBOL_GROUP)
 
 
 def _digest(rows: DataFrame) -> str:
@@ -112,9 +112,10 @@ class _Update:
         self.spark, self.layout, self.number = spark, layout, number
         self.run = new_run_id()
 
-    def replace(self, name: str, rows: DataFrame, groups: DataFrame, counts: dict[str, Column], rewrites_input: bool = False) -> None:
+    def replace(self, name: str, rows: DataFrame, groups: list[str], counts: dict[str, Column], rewrites_input: bool = False) -> None:
         """Replace the partitions of ``groups``, and report what they hold now."""
-        rows = rows.withColumn(SYMBOL_GROUP, symbol_group()).unionByName(groups, allowMissingColumns=True)
+        without_date = self.spark.createDataFrame([(g,) for g in groups], f"{SYMBOL_GROUP} string")
+        rows = rows.withColumn(SYMBOL_GROUP, symbol_group()).unionByName(without_date, allowMissingColumns=True)
         replace_partitions(rows, self.layout.path(name), [SYMBOL_GROUP], rewrites_input=rewrites_input)
         written = _within(read_updated(self.spark, self.layout, name), groups)
         report = written.agg(F.count_distinct("symbol").alias("symbols"), F.count(F.lit(1)).alias("rows"), *[c.alias(k) for k, c in counts.items()])
@@ -155,7 +156,7 @@ def update_layers(spark: SparkSession, requests: DataFrame, layout: Layout, cfg:
     valid = read_updated(spark, layout, "keyed").where(F.col("failed_rule").isNull())
     calendar = observed_calendar(valid).checkpoint(eager=True)
     on_calendar = _digest(calendar.select("date"))
-    every = _groups(requested, touched)
+    every = sorted({*_groups(requested), *touched})
     affected = touched if on_calendar == state.calendar else every
     bars = Q.with_returns(_within(valid, affected), cfg.clean.outlier_return_threshold)
     cleaned = Q.align(bars, _within(requested, affected), calendar)
@@ -169,7 +170,8 @@ def update_layers(spark: SparkSession, requests: DataFrame, layout: Layout, cfg:
     in_regime = _digest(regime)
     if in_regime != state.regime:
         affected = every
-    trends = trend_flags(apply_regime(_within(features, affected), regime, cfg.regime.benchmark_symbol))
+    # The regime has one row for each session, so it stays small whatever the number of symbols.
+    trends = trend_flags(apply_regime(_within(features, affected), F.broadcast(regime), cfg.regime.benchmark_symbol))
     signals = rate_of_change(entry_flags(setup_flags(trends, cfg.strategy), cfg.strategy), cfg.strategy.roc_period)
     flags = {f"{name}_rows": F.count_if(name) for name in ("regime_on", "trend_eligible", "is_setup", "is_entry")}
     update.replace("signals", signals, affected, flags)

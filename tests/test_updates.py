@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 import tempfile
 
 import pytest
@@ -131,6 +132,30 @@ def test_a_withdrawal_leaves_other_symbols_alone(spark, landed):
     assert changed and all(f"symbol_group={group}" in f for f in changed)
 
 
+def partition_filters(df) -> list[str]:
+    """Of each scan of a stored layer, the filters that choose its partitions."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return re.findall(r"PartitionFilters: (\[.*?\]), PushedFilters", plan)
+
+
+def test_groups_choose_partitions_without_a_shuffle(spark, landed):
+    load(spark, landed, to := layout(), 1)
+    up = spark.createDataFrame([("UP",)], "symbol string")
+    rows = U._within(U.read_updated(spark, to, "features"), U._groups(up))
+    assert {r.symbol for r in rows.collect()} == {"UP"}
+    assert all("symbol_group" in f for f in partition_filters(rows)) and partition_filters(rows)
+    assert "Exchange" not in rows._jdf.queryExecution().executedPlan().toString()
+
+
+def test_groups_of_repeated_missing_and_no_symbols(spark):
+    symbols = spark.createDataFrame([("A",), ("A",), (None,), ("",)], "symbol string")
+    groups = U._groups(symbols, symbols)
+    assert len(groups) == len(set(groups)) == symbols.select(symbol_group()).distinct().count()
+    assert sorted(U._within(symbols, U._groups(symbols)).collect(), key=str) == sorted(symbols.collect(), key=str)
+    nothing = symbols.limit(0)
+    assert U._within(symbols, U._groups(nothing)).isEmpty()
+
+
 def test_layers_of_many_symbols_have_few_files(spark):
     symbols = spark.range(600).select(F.format_string("S%03d", "id").alias("symbol"), F.lit(dt.date(2025, 6, 2)).alias("date"))
     groups = U._groups(symbols)
