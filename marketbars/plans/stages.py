@@ -27,10 +27,12 @@ from marketbars.operators.panel import current_panel
 from marketbars.operators.signals import apply_regime, entry_flags, rate_of_change, regime_table, setup_flags, trend_flags
 from marketbars.session import checkpoint_root
 from marketbars.sources.layers import (
+    SYMBOL_GROUP,
     append_layer,
     layer_exists,
     read_layer,
     read_stored,
+    rebalanced,
     replace_partitions,
     stored_columns,
     with_date_parts,
@@ -178,18 +180,20 @@ def ingest_stage(
     require_columns(requests, FEED_REQUESTS.fieldNames(), "feed requests")
     run = new_run_id(run_id)
     checkpoint_root(spark)
-    # Typed rows feed four writes and a report; compute them once.
+    # Typed rows feed three writes and a report; compute them once.
     typed = I.typed_feed_rows(bars, requests).checkpoint(eager=True)
     parts = list(layout.partition_cols)
-    raw = I.kept_rows(typed, cfg.trades_feed).drop("drop_reason", "landed_pulled_at_utc")
-    append_layer(with_date_parts(raw), layout.raw, parts)
     quarantined = typed.where(F.col("drop_reason").isNotNull()).select(
         "row_id", "what_to_show", F.col("drop_reason").alias("reason"), "file_name", F.lit(run).alias("ingest_run")
     )
     append_layer(quarantined, layout.quarantine, [])
-    # The layer and the report both need the adjusted rows.
-    normalized = I.ingest_typed(typed, cfg, keep_order=True).select(*NORMALIZED_SCHEMA.fieldNames()).checkpoint(eager=True)
-    append_layer(normalized, layout.normalized, parts)
+    # Both layers hold the same trade rows, so these are sent to their partitions once; the report needs them too.
+    trades = rebalanced(I.ingest_typed(typed, cfg, keep_order=True, keep_request=True), parts).checkpoint(eager=True)
+    partition = [c for c in parts if c == SYMBOL_GROUP]
+    raw = [c for c in typed.columns if c not in ("drop_reason", "landed_pulled_at_utc")]
+    append_layer(with_date_parts(trades.select(*raw, *partition)), layout.raw, parts, rebalance=False)
+    normalized = trades.select(*NORMALIZED_SCHEMA.fieldNames(), *partition)
+    append_layer(normalized, layout.normalized, parts, rebalance=False)
     per_symbol = I.run_symbol_report(normalized, typed, requests, cfg)
     report = write_report(per_symbol, layout.reports, run, "ingestion_symbols")
     # The summaries read the small written report instead of running ingestion again.

@@ -41,23 +41,26 @@ def symbol_group(symbol: str = "symbol") -> Column:
 SORT_COLUMNS = ["symbol", "date"]
 
 
-def _balanced(df: DataFrame, partition_cols: list[str]) -> DataFrame:
-    """Rebalance on the partition columns, then sort each task's rows by partition
-    columns, symbol and date. The local sort is the one the file writer needs for
-    partition columns anyway, extended so every file is in ``(symbol, date)``
-    order and its Parquet statistics let date filters skip row groups. The group of
-    each symbol is added where the layer is partitioned by it."""
+def rebalanced(df: DataFrame, partition_cols: list[str]) -> DataFrame:
+    """Rebalance on the partition columns. The group of each symbol is added where the layer is partitioned by it."""
     if SYMBOL_GROUP in partition_cols and SYMBOL_GROUP not in df.columns:
         df = df.withColumn(SYMBOL_GROUP, symbol_group())
-    if partition_cols:
-        df = df.hint("rebalance", *partition_cols)
+    return df.hint("rebalance", *partition_cols) if partition_cols else df
+
+
+def _sorted(df: DataFrame, partition_cols: list[str]) -> DataFrame:
+    """Sort each task's rows by partition columns, symbol and date. The local sort is the
+    one the file writer needs for partition columns anyway, extended so every file is in
+    ``(symbol, date)`` order and its Parquet statistics let date filters skip row groups."""
     order = list(partition_cols) + [c for c in SORT_COLUMNS if c in df.columns and c not in partition_cols]
     return df.sortWithinPartitions(*order) if order else df
 
 
-def append_layer(df: DataFrame, path: str, partition_cols: list[str]) -> None:
-    """Append ``df`` as new files; existing files are never touched."""
-    _balanced(df, partition_cols).write.mode("append").partitionBy(*partition_cols).parquet(path)
+def append_layer(df: DataFrame, path: str, partition_cols: list[str], rebalance: bool = True) -> None:
+    """Append ``df`` as new files; existing files are never touched. Without ``rebalance``,
+    ``df`` must hold rows that :func:`rebalanced` sent to their partitions already."""
+    df = rebalanced(df, partition_cols) if rebalance else df
+    _sorted(df, partition_cols).write.mode("append").partitionBy(*partition_cols).parquet(path)
 
 
 def replace_partitions(
@@ -79,7 +82,7 @@ def replace_partitions(
         checkpoint_root(df.sparkSession)
         df = df.checkpoint(eager=True)
     (
-        _balanced(df, partition_cols)
+        _sorted(rebalanced(df, partition_cols), partition_cols)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_cols)

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketbars.config import check_write_mode
+from marketbars.operators import ingest as I
 from marketbars.plans import stages as S
 from marketbars.plans import storage_jobs as WJ
 from marketbars.plans.panel_jobs import load_features
@@ -40,6 +41,25 @@ def test_append_keeps_partition_values_as_text(spark):
     assert read_layer(spark, path, df.schema, ["symbol", "year", "month"]).count() == 4
 
 
+def test_ingestion_sends_trade_rows_to_their_partitions_once(spark, monkeypatch):
+    requests = requests_frame(spark, [(1, 10, "SPY", "TRADES", "ok"), (2, 10, "SPY", "ADJUSTED_LAST", "ok"), (3, None, "QQQ", "TRADES", "ok")])
+    bars = bars_frame(spark, [
+        (1, 1, "SPY", "TRADES", "20250602", 40.0), (1, 1, "SPY", "TRADES", "20250602", 40.0), (2, 2, "SPY", "ADJUSTED_LAST", "20250602", 10.0),
+        (3, 3, " qqq", "TRADES", "20250602", 7.0), (4, 99, "IWM", "TRADES", "20250603", 8.0), (5, None, "IWM", "TRADES", "20250604", 8.0),
+        (6, 1, None, "TRADES", "20250602", 9.0), (7, 1, "SPY", None, "20250602", 9.0), (8, 1, "SPY", "TRADES", "20250603", None),
+    ])
+    hint, hints = type(bars).hint, []
+    monkeypatch.setattr(type(bars), "hint", lambda self, name, *columns: hints.append(name) or hint(self, name, *columns))
+    S.ingest_stage(spark, bars, requests, layout := S.Layout(scratch()))
+    assert hints == ["rebalance"]
+    want = I.kept_rows(I.typed_feed_rows(bars, requests), "TRADES").drop("drop_reason", "landed_pulled_at_utc")
+    raw = read_stored(spark, layout.raw, ["symbol"])
+    assert set(raw.columns) == {*want.columns, "year", "month"}
+    same = lambda df: sorted(map(str, df.select(want.columns).collect()))
+    assert same(raw) == same(want) and len(same(want)) == 5
+    assert sorted(r.row_id for r in read_stored(spark, layout.normalized, ["symbol"]).collect()) == [1, 1, 3, 4, 5]
+
+
 def test_replace_touches_only_written_partitions(spark):
     path = scratch() + "/layer"
     first = spark.createDataFrame([("A", dt.date(2026, 1, 1), 1.0), ("B", dt.date(2026, 1, 1), 1.0)], ROWS_DDL)
