@@ -146,11 +146,11 @@ def update_layers(spark: SparkSession, requests: DataFrame, layout: Layout, cfg:
     touched = _groups(_of_runs(ingested, changed), _of_runs(asked, changed))
 
     # Added rows compete with the last read ones. Rows taken back may have hidden others: then all are read again.
-    rows = _of_runs(ingested, runs if removed else added).select(KEYED)
+    rows = _within(_of_runs(ingested, runs if removed else added), touched).select(KEYED)
     from_stored = not removed and state.update > 0
     if from_stored:
-        rows = rows.unionByName(read_updated(spark, layout, "keyed").select(KEYED))
-    last = Q.last_read_per_key(_within(rows, touched), keep_order=True).drop("versions")
+        rows = rows.unionByName(_within(read_updated(spark, layout, "keyed"), touched).select(KEYED))
+    last = Q.last_read_per_key(rows, keep_order=True).drop("versions")
     update.replace("keyed", last, touched, {"invalid_rows": F.count_if(F.col("failed_rule").isNotNull())}, rewrites_input=from_stored)
 
     valid = read_updated(spark, layout, "keyed").where(F.col("failed_rule").isNull())

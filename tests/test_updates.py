@@ -147,6 +147,19 @@ def test_groups_choose_partitions_without_a_shuffle(spark, landed):
     assert "Exchange" not in rows._jdf.queryExecution().executedPlan().toString()
 
 
+def test_an_update_reads_stored_rows_of_its_groups_only(spark, landed, monkeypatch):
+    load(spark, landed, to := layout(), 1)
+    write, filters = U.replace_partitions, {}
+
+    def noted(rows, path, *args, **kwargs):
+        filters[os.path.basename(path)] = partition_filters(rows)
+        write(rows, path, *args, **kwargs)
+
+    monkeypatch.setattr(U, "replace_partitions", noted)
+    load(spark, landed, to, 1, 2)
+    assert any("symbol_group" in f for f in filters["keyed"])
+
+
 def test_groups_of_repeated_missing_and_no_symbols(spark):
     symbols = spark.createDataFrame([("A",), ("A",), (None,), ("",)], "symbol string")
     groups = U._groups(symbols, symbols)
